@@ -7,7 +7,9 @@ because Spark would delete the input before the job finished reading it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curul.session import new_version, warehouse_dir
 
@@ -35,12 +37,46 @@ def replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by
     return target
 
 
+def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder holding every version of table ``name``."""
+    return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
+
+
 def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and return the written
     table read back, so later steps start from durable data rather than from a
-    long lineage. ``root`` defaults to the session's warehouse folder."""
+    long lineage. ``root`` defaults to the session's warehouse folder.
+
+    Versions are folders ``version=v<time>-<random>``; a version only appears
+    once Spark's committer has moved all its files into place."""
     spark = df.sparkSession
-    base = (root or warehouse_dir(spark)).rstrip("/")
-    target = f"{base}/{name}/{new_version()}"
+    target = f"{table_root(spark, name, root)}/version=v{new_version()}"
     replace_table(df, target)
     return spark.read.parquet(target)
+
+
+def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
+    """The newest committed version of table ``name``, or None if it has none."""
+    base = table_root(spark, name, root)
+    try:
+        versions = spark.read.parquet(base)
+    except AnalysisException:
+        return None
+    if "version" not in versions.columns:
+        return None
+    latest = versions.agg(F.max("version")).first()[0]
+    if latest is None:
+        return None
+    return versions.filter(F.col("version") == latest).drop("version")
+
+
+def merge_by_key(df: DataFrame, name: str, key: list[str], root: str | None = None) -> DataFrame:
+    """Merge ``df`` into table ``name`` by key: its rows replace the stored
+    rows with the same key, new keys are inserted, other stored rows are kept.
+    The result is written as a new version, so a run that stops half way
+    leaves the previous version current, and running again is harmless."""
+    current = read_latest(df.sparkSession, name, root)
+    merged = df if current is None else df.unionByName(
+        current.select(*df.columns).join(df.select(*key), key, "left_anti")
+    )
+    return publish_table(merged, name, root)
