@@ -57,56 +57,78 @@ def pagerank(
     vertices: DataFrame | None = None,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_iterations: int = 500,
-    checkpoint_every: int = 10,
+    max_iterations: int = 2000,
+    block: int = 12,
 ) -> DataFrame:
     """Weighted PageRank over directed edges ``(src, dst, weight)``.
 
-    r(v) = (1-d)/N + d * (sum over in-edges r(u) w(u,v)/W(u) + dangling/N),
-    where W(u) is u's total out-weight and ``dangling`` is the rank mass of
-    vertices without out-edges, spread evenly. Iterates until no rank moves
-    by more than ``tol``. Returns ``(id, rank)``; ranks sum to 1.
+    r(v) = (1-d)/N + d * (sum over in-edges r(u) w(u,v)/W(u) + D/N), where
+    W(u) is u's total out-weight and D the rank mass of vertices without
+    out-edges, spread evenly. Returns ``(id, rank)``; ranks sum to 1.
+
+    Each Spark job runs ``block`` iterations (one join and one aggregate
+    each, no action in between) and is checkpointed; convergence is tested
+    once per block, when the largest change between the block's last two
+    iterations is at most ``tol`` and D has settled. Within a block D is
+    held at its value from the previous block; the outer iteration has the
+    same fixed point.
     """
     spark = edges.sparkSession
     shared_dir(spark)
     e = edges.select("src", "dst", F.col("weight").cast("double").alias("weight")).filter(F.col("weight") > 0)
+    e = e.checkpoint(eager=True)
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = e.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
     trans = trans.checkpoint(eager=True)
     ids = e.select(F.col("src").alias("id")).unionByName(e.select(F.col("dst").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(F.col(vertices.columns[0]).alias("id")))
-    ids = ids.distinct()
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
-    nodes = ids.join(has_out, "id", "left").select(
-        "id", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")
-    ).checkpoint(eager=True)
-    n = nodes.count()
+    has_in = trans.select(F.col("dst").alias("id")).distinct().withColumn("has_in", F.lit(True))
+    nodes = (
+        ids.distinct()
+        .join(has_out, "id", "left")
+        .join(has_in, "id", "left")
+        .select(
+            "id",
+            F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out"),
+            F.coalesce(F.col("has_in"), F.lit(False)).alias("has_in"),
+        )
+        .checkpoint(eager=True)
+    )
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_out")).alias("dangling")).first()
+    n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
-    ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
-    cached = None
-    for i in range(max_iterations):
-        base = (1.0 - damping) / n + damping * dangling / n
-        flow = trans.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
+    no_in = nodes.filter(~F.col("has_in")).select("id")
+    dangling_ids = nodes.filter(~F.col("has_out")).select("id", F.lit(True).alias("dangling"))
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
+    mass = stats["dangling"] / n
+
+    def step(r: DataFrame, base: float) -> DataFrame:
+        flow = trans.join(r.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
-        new = ranks.join(flow, ranks["id"] == flow["dst"], "left").select(
-            "id", "has_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("previous"),
-        )
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        stats = new.agg(
+        fed = flow.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(damping) * F.col("inflow")).alias("rank"))
+        return fed.unionByName(no_in.select("id", F.lit(base).alias("rank")))
+
+    done = 0
+    while done < max_iterations:
+        base = (1.0 - damping) / n + damping * mass / n
+        r = ranks
+        for _ in range(block - 1):
+            r = step(r, base)
+        last = step(r, base)
+        compared = last.join(r.select("id", F.col("rank").alias("previous")), "id")
+        compared = compared.checkpoint(eager=True)
+        done += block
+        summary = compared.join(dangling_ids, "id", "left").agg(
             F.max(F.abs(F.col("rank") - F.col("previous"))).alias("delta"),
-            F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
         ).first()
-        if cached is not None:
-            cached.unpersist()
-        cached = new
-        ranks = new.select("id", "has_out", "rank")
-        dangling = stats["dangling"] or 0.0
-        if stats["delta"] is not None and stats["delta"] <= tol:
+        ranks = compared.select("id", "rank")
+        settled = abs(summary["mass"] - mass) <= tol
+        mass = summary["mass"]
+        if summary["delta"] <= tol and settled:
             break
-    return ranks.select("id", "rank")
+    return ranks

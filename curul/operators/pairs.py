@@ -21,12 +21,18 @@ exact.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's functions to Python workers by value, so executors need
+# only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR_SCHEMA = "member_a string, member_b string, common bigint, agree bigint"
 
 
@@ -87,15 +93,15 @@ def co_occurrence(
     both have the same ``value`` (an integer code, 0 meaning none).
 
     Input rows must be one per (member, basket). Block counts are derived
-    from the row and member counts (two small actions).
+    from the row and member counts (one small action).
     """
     items = df.select(
         F.col(member).alias("member"),
         F.col(basket).cast("string").alias("basket"),
         (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("value"),
     )
-    n_rows = items.count()
-    n_members = items.select(F.approx_count_distinct("member")).first()[0] or 1
+    sizes = items.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("member").alias("members")).first()
+    n_rows, n_members = sizes["rows"], sizes["members"] or 1
     row_blocks = max(1, math.ceil(n_members / members_per_block))
     col_blocks = max(1, math.ceil(n_rows * row_blocks / rows_per_tile))
     tagged = items.withColumn("__mb", F.pmod(F.xxhash64("member"), F.lit(row_blocks)).cast("int")).withColumn(
