@@ -22,6 +22,7 @@ from curul.operators.graph import connected_components, pagerank
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
 from curul.plans.sessions import valid_slug
+from curul.session import dataset_tag
 from curul.sinks.tables import merge_by_key, publish_table
 from curul.sources.parquet import read_table
 
@@ -152,7 +153,7 @@ def current_status_frame(bill: DataFrame, tracking: DataFrame) -> DataFrame:
 def bill_current_status(spark: SparkSession, root: str) -> DataFrame:
     """Current status per bill, merged into the bill_status table by id."""
     frame = current_status_frame(read_table(spark, root, "bill"), read_table(spark, root, "bill_tracking"))
-    return merge_by_key(frame, "bill_status", ["id"])
+    return merge_by_key(frame, f"bill_status_{dataset_tag(root)}", ["id"])
 
 
 def committee_workload_frame(tracking: DataFrame) -> DataFrame:

@@ -81,3 +81,11 @@ def new_version() -> str:
 def table_path(root: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside a folder of tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root.rstrip('/')}/{name}.parquet"
+
+
+def dataset_tag(root: str) -> str:
+    """Short stable tag of a dataset folder, used to keep the state tables of
+    jobs run over different datasets apart."""
+    import hashlib
+
+    return hashlib.md5(os.path.abspath(root).encode("utf-8")).hexdigest()[:10]
