@@ -27,24 +27,47 @@ def _manifests(root: str, group: str) -> str:
     return f"{root.rstrip('/')}/{group}/_manifests"
 
 
+class StagedGroup:
+    """Tables of a group written to a new version folder whose manifest is
+    not written yet: invisible to readers until ``commit``."""
+
+    def __init__(self, spark: SparkSession, root: str, group: str, version: str, rows: list[Row]):
+        self.spark, self.root, self.group, self.version, self.rows = spark, root, group, version, rows
+
+    def manifest(self) -> DataFrame:
+        return self.spark.createDataFrame(self.rows, MANIFEST_SCHEMA)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The written tables, read back."""
+        return {r["table_name"]: self.spark.read.parquet(r["path"]) for r in self.rows}
+
+    def commit(self) -> DataFrame:
+        """Write the manifest, making the version the group's newest."""
+        manifest = self.manifest()
+        replace_table(manifest, f"{_manifests(self.root, self.group)}/version={self.version}")
+        return manifest
+
+
+def stage_group(dataset: Mapping[str, DataFrame], group: str, tables: Sequence[str], root: str) -> StagedGroup:
+    """Write a group's tables to a new version folder, without a manifest.
+    Row counts are read back from what was written (Parquet footers)."""
+    spark = next(iter(dataset.values())).sparkSession
+    version = f"v{new_version()}"
+    rows = []
+    for table in tables:
+        path = f"{root.rstrip('/')}/{group}/version={version}/{table}"
+        replace_table(dataset[table], path)
+        rows.append(Row(group_name=group, table_name=table, rows=spark.read.parquet(path).count(), path=path))
+    return StagedGroup(spark, root, group, version, rows)
+
+
 def write_snapshot(
     dataset: Mapping[str, DataFrame], groups: Mapping[str, Sequence[str]], root: str
 ) -> DataFrame:
     """Write each group's tables as a new immutable version and return the
-    manifest ``(group_name, table_name, rows, path)``. Row counts are read
-    back from what was written (Parquet footers), repeats included."""
-    spark = next(iter(dataset.values())).sparkSession
-    manifests = []
-    for group, tables in groups.items():
-        version = f"v{new_version()}"
-        rows = []
-        for table in tables:
-            path = f"{root.rstrip('/')}/{group}/version={version}/{table}"
-            replace_table(dataset[table], path)
-            rows.append(Row(group_name=group, table_name=table, rows=spark.read.parquet(path).count(), path=path))
-        manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        replace_table(manifest, f"{_manifests(root, group)}/version={version}")
-        manifests.append(manifest)
+    manifest ``(group_name, table_name, rows, path)``; the manifest is
+    written only after every table of its group is complete."""
+    manifests = [stage_group(dataset, group, tables, root).commit() for group, tables in groups.items()]
     out = manifests[0]
     for m in manifests[1:]:
         out = out.unionByName(m)
