@@ -8,11 +8,15 @@ executor recomputes at most those iterations, and plans stay small.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curul.session import shared_dir
 
+log = logging.getLogger(__name__)
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("src"), F.col("dst")).filter(F.col("src") != F.col("dst"))
@@ -58,7 +62,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-12,
     max_iterations: int = 2000,
-    block: int = 12,
+    block: int = 6,
 ) -> DataFrame:
     """Weighted PageRank over directed edges ``(src, dst, weight)``.
 
@@ -96,14 +100,29 @@ def pagerank(
         )
         .checkpoint(eager=True)
     )
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("has_out")).alias("dangling")).first()
+    stats = nodes.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(~F.col("has_out")).alias("dangling"),
+        F.count_if(~F.col("has_out") & ~F.col("has_in")).alias("isolated"),
+    ).first()
     n = stats["n"]
     if n == 0:
         return spark.createDataFrame([], "id string, rank double")
     no_in = nodes.filter(~F.col("has_in")).select("id")
     dangling_ids = nodes.filter(~F.col("has_out")).select("id", F.lit(True).alias("dangling"))
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank"))
-    mass = stats["dangling"] / n
+    k = stats["isolated"]
+    if k == stats["dangling"] and k < n:
+        # every dangling vertex is isolated (as in an undirected graph): their
+        # rank has the closed form (1-d)/(N-d*k); starting from it keeps the
+        # total mass exact, so only the fast-decaying error components remain
+        r_iso = (1.0 - damping) / (n - damping * k)
+        r_rest = (1.0 - k * r_iso) / (n - k)
+        start = F.when(~F.col("has_out") & ~F.col("has_in"), F.lit(r_iso)).otherwise(F.lit(r_rest))
+        mass = k * r_iso
+    else:
+        start = F.lit(1.0 / n)
+        mass = stats["dangling"] / n
+    ranks = nodes.select("id", start.alias("rank"))
 
     def step(r: DataFrame, base: float) -> DataFrame:
         flow = trans.join(r.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -127,6 +146,7 @@ def pagerank(
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass"),
         ).first()
         ranks = compared.select("id", "rank")
+        log.debug("pagerank after %d iterations: delta=%s dangling mass=%s", done, summary["delta"], summary["mass"])
         settled = abs(summary["mass"] - mass) <= tol
         mass = summary["mass"]
         if summary["delta"] <= tol and settled:
