@@ -13,7 +13,15 @@ from curul.functions.parse import epoch_seconds, month_label, normalise_time, pa
 from curul.functions.text import label_slug
 from curul.operators.aggregates import capped_result, count_by, monthly_counts, monthly_outcomes
 from curul.plans import duckdb_sql as q
-from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, headers_frame, valid_slug, with_roll_call_key
+from curul.plans.sessions import (
+    ATTENDANCE,
+    VOTE,
+    distinct_marks,
+    headers_frame,
+    per_label_valid,
+    valid_slug,
+    with_roll_call_key,
+)
 from curul.sources.parquet import read_table
 
 LATE_AFTER_SECONDS = 7 * 86400
@@ -57,7 +65,7 @@ def absence_rate_by_member(spark: SparkSession, root: str) -> DataFrame:
     )
     per_member = (
         per_label.withColumn("congressperson_slug", label_slug(F.col("congressperson")))
-        .filter(valid_slug(F.col("congressperson_slug")))
+        .filter(per_label_valid(F.col("congressperson_slug"), F.col("marks")))
         .groupBy("congressperson_slug")
         .agg(F.sum("marks").alias("marks"), F.sum("present").alias("present"))
     )
@@ -134,7 +142,7 @@ def member_monthly_attendance(spark: SparkSession, root: str) -> DataFrame:
     )
     per_member = (
         per_label.withColumn("congressperson_slug", label_slug(F.col("congressperson")))
-        .filter(valid_slug(F.col("congressperson_slug")))
+        .filter(per_label_valid(F.col("congressperson_slug"), F.col("marks")))
         .groupBy("congressperson_slug", "mes")
         .agg(F.sum("marks").alias("marks"), F.sum("present").alias("present"))
     )
@@ -172,8 +180,10 @@ def approx_monthly_members(spark: SparkSession, root: str, rsd: float = 0.01) ->
     month costs a fixed few kilobytes whatever the number of marks."""
     marks = read_table(spark, root, "roll_call_mark").select("date", "congressperson")
     m = marks.withColumn("nd", parse_date(F.col("date"))).filter(F.col("nd").isNotNull())
+    # one row per month and label first, so slugs are computed per label, not per mark
+    per = m.groupBy(month_label(F.col("nd")).alias("mes"), "congressperson").agg(F.count(F.lit(1)).alias("n"))
     slug = label_slug(F.col("congressperson"))
-    return m.groupBy(month_label(F.col("nd")).alias("mes")).agg(
+    return per.groupBy("mes").agg(
         F.approx_count_distinct("congressperson", rsd).alias("labels"),
         F.approx_count_distinct(F.when(valid_slug(slug), slug), rsd).alias("members"),
     )

@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.text import label_given_names, label_slug, label_surnames, slugify
+from curul.functions.text import label_given_names, label_surnames, slugify
 from curul.plans.profiles import hub_frame
-from curul.plans.sessions import valid_slug
+from curul.plans.sessions import label_slugs
 from curul.sources.parquet import read_table
 
 
@@ -44,12 +44,12 @@ def resolve_labels(labels: DataFrame, hub: DataFrame) -> DataFrame:
     """Resolve distinct raw labels (column ``congressperson``) to a hub
     candidacy. Returns ``congressperson, congressperson_slug, hoja_vida_id,
     person_slug, method`` with method 'exact', 'tokens' or NULL."""
-    lab = labels.select("congressperson").distinct().select(
+    lab = label_slugs(labels).select(
         "congressperson",
-        label_slug(F.col("congressperson")).alias("congressperson_slug"),
+        F.col("slug").alias("congressperson_slug"),
         F.coalesce(_tokens(slugify(label_given_names(F.col("congressperson")))), F.array().cast("array<string>")).alias("given"),
         _tokens(slugify(label_surnames(F.col("congressperson")))).alias("surnames"),
-    ).filter(valid_slug(F.col("congressperson_slug")))
+    )
     people = person_tokens(hub).filter(F.col("person_slug").isNotNull())
     exact = (
         lab.join(people.groupBy("person_slug").agg(F.min("hoja_vida_id").alias("hoja_vida_id")),

@@ -46,6 +46,24 @@ def valid_slug(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+def per_label_valid(slug: Column, rows: Column) -> Column:
+    """Filter for rows aggregated per raw label: the label's slug is valid.
+
+    The test also reads the aggregate ``rows`` column, as one expression, so
+    the optimiser cannot push it below the per-label aggregate (a predicate on
+    grouping columns alone would be pushed down to the scan, running the slug
+    regular expressions once per mark instead of once per distinct label)."""
+    return F.coalesce(F.when(rows > 0, valid_slug(slug)), F.lit(False))
+
+
+def label_slugs(labelled: DataFrame, label: str = "congressperson") -> DataFrame:
+    """Distinct labels of ``labelled`` with their member slug, invalid slugs
+    dropped; computed once per label."""
+    per = labelled.groupBy(label).agg(F.count(F.lit(1)).alias("__rows"))
+    slugged = per.withColumn("slug", label_slug(F.col(label)))
+    return slugged.filter(per_label_valid(F.col("slug"), F.col("__rows"))).select(label, "slug")
+
+
 def with_roll_call_key(df: DataFrame) -> DataFrame:
     """Add ``nd`` (typed date) and ``nt`` (padded time), the roll-call key."""
     return df.withColumn("nd", parse_date(F.col("date"))).withColumn("nt", normalise_time(F.col("time")))
@@ -170,7 +188,7 @@ def member_attendance_metrics(marks: DataFrame) -> DataFrame:
     )
     slugged = per_label.withColumn("congressperson_slug", label_slug(F.col("congressperson")))
     per_member = (
-        slugged.filter(valid_slug(F.col("congressperson_slug")))
+        slugged.filter(per_label_valid(F.col("congressperson_slug"), F.col("count")))
         .groupBy("congressperson_slug")
         .agg(F.sum("count").alias("count"), *[F.sum(n).alias(n) for n in ATTENDANCE_CODES])
     )
@@ -257,7 +275,7 @@ def member_roster_frame(marks: DataFrame, hub: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("marks"), F.min("nd").alias("first_date"), F.max("nd").alias("last_date")
     )
     slugged = per_label.withColumn("congressperson_slug", label_slug(F.col("congressperson"))).filter(
-        valid_slug(F.col("congressperson_slug"))
+        per_label_valid(F.col("congressperson_slug"), F.col("marks"))
     )
     per_member = slugged.groupBy("congressperson_slug").agg(
         F.count(F.lit(1)).alias("labels"),

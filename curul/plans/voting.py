@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, month_label
-from curul.functions.text import label_slug
 from curul.operators.graph import connected_components
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
-from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, valid_slug, with_roll_call_key
+from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, label_slugs, with_roll_call_key
 from curul.sources.parquet import read_table
 
 # Vote positions and their integer codes for the pair kernel.
@@ -31,8 +30,7 @@ def keyed_marks(marks: DataFrame, kind: str | None) -> DataFrame:
     unreadable key or an empty slug are dropped. The slug is computed once
     per distinct label and joined back (labels are few, marks many)."""
     m = with_roll_call_key(distinct_marks(marks, kind)).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-    labels = m.select("congressperson").distinct().withColumn("slug", label_slug(F.col("congressperson")))
-    return m.join(labels.filter(valid_slug(F.col("slug"))), "congressperson")
+    return m.join(label_slugs(m), "congressperson")
 
 
 def member_positions(marks: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.text import label_slug
-from curul.plans.sessions import valid_slug, with_roll_call_key
+from curul.plans.sessions import label_slugs, with_roll_call_key
 from curul.sinks.tables import publish_table, read_latest
 
 KEY = ["date", "time", "congressperson_slug"]
@@ -27,9 +26,7 @@ CURRENT_COLUMNS = ["date", "time", "congressperson_slug", "kind", "parliamentary
 def keyed(marks: DataFrame) -> DataFrame:
     """Marks with their merge key; unreadable keys and empty slugs dropped."""
     m = with_roll_call_key(marks).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-    m = m.withColumn("congressperson_slug", label_slug(F.col("congressperson"))).filter(
-        valid_slug(F.col("congressperson_slug"))
-    )
+    m = m.join(label_slugs(m).withColumnRenamed("slug", "congressperson_slug"), "congressperson")
     return m.select(
         F.col("nd").alias("date"), F.col("nt").alias("time"), "congressperson_slug", "kind",
         "parliamentary_group", "result", "ingested_at",
