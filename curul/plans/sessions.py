@@ -25,6 +25,7 @@ from curul.operators.aggregates import ATTENDANCE_CODES, mean_of_shares, status_
 from curul.operators.checks import check_unique, enforce
 from curul.operators.filters import stable_uuid
 from curul.plans import duckdb_sql as q
+from curul.plans.profiles import HUB_CTE as _HUB_CTE
 from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_table
 
@@ -405,3 +406,13 @@ SELECT days.date, roll_calls, attendance_calls, votes, legislature,
   CASE WHEN cur THEN regexp_replace({q.slug('legislature')}, '[-0123456]+$', '') END AS legislature_slug
 FROM days JOIN leg USING (date)
 """
+
+MEMBER_ROSTER_SQL = f"""
+WITH {_HUB_CTE.strip()},
+hs AS (SELECT {q.person_slug('id_nombres', 'id_apellido_paterno', 'id_apellido_materno')} AS s, min(hoja_vida_id) AS id
+       FROM hub GROUP BY 1),
+m AS (SELECT {q.label_slug('congressperson')} AS slug, congressperson, {q.any_date('date')} AS d FROM roll_call_mark)
+SELECT slug AS congressperson_slug, count(DISTINCT congressperson)::BIGINT AS labels, count(*)::BIGINT AS marks,
+  min(d) AS first_date, max(d) AS last_date, hs.id AS hoja_vida_id
+FROM m LEFT JOIN hs ON m.slug = hs.s WHERE slug IS NOT NULL AND slug <> '' GROUP BY slug, hs.id
+"""

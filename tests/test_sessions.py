@@ -12,6 +12,7 @@ CASES = [
     (S.roll_call_headers, S.ROLL_CALL_HEADERS_SQL),
     (S.linked_marks, S.LINKED_MARKS_SQL),
     (S.plenary_sessions, S.PLENARY_SESSIONS_SQL),
+    (S.member_roster, S.MEMBER_ROSTER_SQL),
     (D.monthly_roll_calls, D.MONTHLY_ROLL_CALLS_SQL),
     (D.monthly_votes, D.MONTHLY_VOTES_SQL),
     (D.monthly_panel_capped, D.MONTHLY_PANEL_CAPPED_SQL),
