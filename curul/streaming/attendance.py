@@ -3,11 +3,13 @@
 Marks arrive as Parquet files in any order of scrape time, weeks late and
 repeated. The stream removes exact repeats with ``dropDuplicates`` over every
 column (its state lives in the state store, so a copy arriving in a later
-batch is still recognised; no watermark, so no row is ever dropped as late),
-aggregates per member in update mode, and each micro-batch merges the changed
-members into the metrics table. Progress is kept in the checkpoint folder: a
-restarted query resumes from the last committed batch, and re-running a batch
-rewrites the same member rows, so nothing is lost or counted twice.
+batch is still recognised; no watermark, so no row is ever dropped as late)
+and counts marks per raw label in update mode. Each micro-batch merges the
+changed labels into a per-label table, then recomputes only the members those
+labels belong to and merges them into the metrics table: the member slug is
+computed per label, never per mark. Progress is kept in the checkpoint folder:
+a restarted query resumes from the last committed batch, and re-running a
+batch rewrites the same rows, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.text import label_slug
 from curul.operators.aggregates import ATTENDANCE_CODES, status_metrics_from_counts
-from curul.plans.sessions import ATTENDANCE, MARK_COLUMNS, valid_slug
+from curul.plans.sessions import ATTENDANCE, MARK_COLUMNS, per_label_valid
 from curul.sinks.tables import merge_by_key, read_latest
 
 MARK_SCHEMA = (
@@ -42,16 +44,24 @@ def start_attendance_metrics(
         spark.readStream.schema(MARK_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )
     att = marks.select(*MARK_COLUMNS).filter(F.col("kind") == ATTENDANCE).dropDuplicates(MARK_COLUMNS)
-    slugged = att.withColumn("congressperson_slug", label_slug(F.col("congressperson"))).filter(
-        valid_slug(F.col("congressperson_slug"))
-    )
     s = F.col("result")
-    counts = slugged.groupBy("congressperson_slug").agg(
+    counts = att.groupBy("congressperson").agg(
         F.count(F.lit(1)).alias("count"), *[F.count_if(s == code).alias(n) for n, code in ATTENDANCE_CODES.items()]
     )
+    sums = ["count", *ATTENDANCE_CODES]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(status_metrics_from_counts(batch, "congressperson_slug"), table, ["congressperson_slug"], warehouse)
+        batch = batch.persist()  # read twice below; keeps the stateful plan from running again
+        labels = merge_by_key(batch, f"{table}_labels", ["congressperson"], warehouse)
+        slugged = labels.withColumn("congressperson_slug", label_slug(F.col("congressperson"))).filter(
+            per_label_valid(F.col("congressperson_slug"), F.col("count"))
+        )
+        changed = batch.select(label_slug(F.col("congressperson")).alias("congressperson_slug")).distinct()
+        members = slugged.join(changed, "congressperson_slug", "left_semi").groupBy("congressperson_slug").agg(
+            *[F.sum(c).alias(c) for c in sums]
+        )
+        merge_by_key(status_metrics_from_counts(members, "congressperson_slug"), table, ["congressperson_slug"], warehouse)
+        batch.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
