@@ -7,6 +7,13 @@ small progress table written after the merge), merges them by key
 key the row with the greatest ``ingested_at`` wins, ties going to the
 smaller result with NULL last; the rule is a min over a struct, so the
 outcome is the same whatever the batch boundaries or the order of rows.
+
+The table is partitioned by roll-call month. A batch only rewrites the
+months it touches: the current rows of those months are read (the join on
+the partition column lets Spark prune the others), merged with the batch,
+written to a staging folder, and then swapped in with a dynamic partition
+overwrite, so the write never reads the path it replaces. A run that stops
+before recording its progress is simply merged again.
 """
 
 from __future__ import annotations
@@ -16,8 +23,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.errors import AnalysisException
+
 from curul.plans.sessions import label_slugs, with_roll_call_key
-from curul.sinks.tables import publish_table, read_latest
+from curul.session import new_version, warehouse_dir
+from curul.sinks.tables import assert_not_reading, publish_table, read_latest
 
 KEY = ["date", "time", "congressperson_slug"]
 CURRENT_COLUMNS = ["date", "time", "congressperson_slug", "kind", "parliamentary_group", "result", "ingested_at"]
@@ -53,6 +63,14 @@ def last_merged(spark: SparkSession, progress: str, warehouse: str | None = None
     return None if p is None else p.agg(F.max("merged_until")).first()[0]
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current-marks table at ``path`` with its month column, if any."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def merge_batch(
     spark: SparkSession,
     marks: DataFrame,
@@ -62,18 +80,27 @@ def merge_batch(
     warehouse: str | None = None,
 ) -> DataFrame:
     """Merge marks scraped after the last merged instant and up to ``until``
-    into ``table`` (a new version), then record ``until`` as merged."""
+    into ``table``, rewriting only the roll-call months the batch touches,
+    then record ``until`` as merged. Returns the whole table."""
+    base = (warehouse or warehouse_dir(spark)).rstrip("/")
+    target = f"{base}/{table}"
     since = last_merged(spark, progress, warehouse)
     batch = marks.filter(F.col("ingested_at") <= F.lit(until))
     if since is not None:
         batch = batch.filter(F.col("ingested_at") > F.lit(since))
-    current = read_latest(spark, table, warehouse)
-    rows = keyed(batch)
+    rows = keyed(batch).withColumn("mes", F.date_format("date", "yyyy-MM"))
+    current = read_current(spark, target)
     if current is not None:
-        rows = rows.unionByName(current.select(*CURRENT_COLUMNS))
-    merged = publish_table(latest_per_key(rows), table, warehouse)
+        touched = rows.select("mes").distinct()
+        rows = rows.unionByName(current.join(touched, "mes", "left_semi").select(*CURRENT_COLUMNS, "mes"))
+    merged = latest_per_key(rows).withColumn("mes", F.date_format("date", "yyyy-MM"))
+    staging = f"{base}/{table}_staging/version=v{new_version()}"
+    merged.write.mode("overwrite").partitionBy("mes").parquet(staging)
+    staged = spark.read.parquet(staging)
+    assert_not_reading(staged, target)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(target)
     publish_table(spark.createDataFrame([Row(merged_until=until)], "merged_until timestamp"), progress, warehouse)
-    return merged
+    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 
 
 _SPANS = {"year": "1 YEAR", "quarter": "3 MONTH", "month": "1 MONTH", "week": "7 DAY", "day": "1 DAY"}
@@ -102,8 +129,7 @@ def incremental_mark_upsert(spark: SparkSession, root: str) -> DataFrame:
     tag = dataset_tag(root)
     table, progress = f"current_marks_{tag}", f"current_marks_progress_{tag}"
     done = last_merged(spark, progress)
-    result = read_latest(spark, table)
     for end in batch_ends(marks):
         if done is None or end > done:
-            result = merge_batch(spark, marks, end, table, progress)
-    return result.select(*CURRENT_COLUMNS)
+            merge_batch(spark, marks, end, table, progress)
+    return spark.read.parquet(f"{warehouse_dir(spark)}/{table}").select(*CURRENT_COLUMNS)
