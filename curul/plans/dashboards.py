@@ -16,11 +16,11 @@ from curul.plans import duckdb_sql as q
 from curul.plans.sessions import (
     ATTENDANCE,
     VOTE,
+    counts_by_roll_call,
     distinct_marks,
     headers_frame,
     per_label_valid,
     valid_slug,
-    with_roll_call_key,
 )
 from curul.sources.parquet import read_table
 
@@ -90,17 +90,11 @@ def monthly_vote_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def tally_mismatches(spark: SparkSession, root: str) -> DataFrame:
     """Votes whose official tallies differ from the counted member marks."""
     votes = _headers(spark, root, VOTE).select("date", "time", "yes", "no", "abstention")
-    marks = with_roll_call_key(distinct_marks(read_table(spark, root, "roll_call_mark")))
     r = F.col("result")
-    counted = (
-        marks.filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-        .groupBy(F.col("nd").alias("date"), F.col("nt").alias("time"))
-        .agg(
-            F.count_if(r == "SI").alias("marked_yes"),
-            F.count_if(r == "NO").alias("marked_no"),
-            F.count_if(r == "ABST").alias("marked_abstention"),
-        )
-    )
+    counted = counts_by_roll_call(
+        read_table(spark, root, "roll_call_mark"),
+        {"marked_yes": F.count_if(r == "SI"), "marked_no": F.count_if(r == "NO"), "marked_abstention": F.count_if(r == "ABST")},
+    ).drop("rows")
     j = votes.join(counted, ["date", "time"], "left")
     out = j.select(
         "date", "time",
@@ -119,12 +113,9 @@ def tally_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def quorum_shortfalls(spark: SparkSession, root: str) -> DataFrame:
     """Attendance roll calls with fewer members present than the quorum."""
     calls = _headers(spark, root, ATTENDANCE).filter(F.col("quorum").isNotNull()).select("date", "time", "quorum")
-    marks = with_roll_call_key(distinct_marks(read_table(spark, root, "roll_call_mark")))
-    present = (
-        marks.filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-        .groupBy(F.col("nd").alias("date"), F.col("nt").alias("time"))
-        .agg(F.count_if(F.col("result") == "PRE").alias("present"))
-    )
+    present = counts_by_roll_call(
+        read_table(spark, root, "roll_call_mark"), {"present": F.count_if(F.col("result") == "PRE")}
+    ).drop("rows")
     j = calls.join(present, ["date", "time"], "left").withColumn(
         "present", F.coalesce("present", F.lit(0)).cast("bigint")
     )

@@ -202,22 +202,49 @@ def attendance_metrics_by_member(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(metrics, "attendance_congressperson_metrics")
 
 
+def counts_by_roll_call(
+    marks: DataFrame, counts: dict[str, Column], kind: str | None = None, by_group: bool = False
+) -> DataFrame:
+    """Per normalised roll call (and fixed group code): the number of
+    distinct marks and the ``counts`` aggregates, as ``date, time
+    [, parliamentary_group], rows, <counts>``.
+
+    Marks are first counted per raw (date, time, group) text, and only those
+    few aggregated keys are parsed and normalised, then summed again. The
+    key test reads the row count, so the optimiser keeps it above the first
+    aggregate instead of parsing every mark."""
+    keys = ["date", "time"] + (["parliamentary_group"] if by_group else [])
+    raw = distinct_marks(marks, kind).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in counts.items()]
+    )
+    normalised = raw.select(
+        parse_date(F.col("date")).alias("date"),
+        normalise_time(F.col("time")).alias("time"),
+        *([fix_group_code(F.col("parliamentary_group")).alias("parliamentary_group")] if by_group else []),
+        "rows", *counts,
+    )
+    readable = F.coalesce(
+        F.when(F.col("rows") > 0, F.col("date").isNotNull() & F.col("time").isNotNull()), F.lit(False)
+    )
+    return normalised.filter(readable).groupBy(*keys).agg(
+        F.sum("rows").alias("rows"), *[F.sum(n).alias(n) for n in counts]
+    )
+
+
 def group_shares_frame(marks: DataFrame) -> DataFrame:
     """Per attendance roll call and fixed group code: counts and shares."""
-    att = with_roll_call_key(distinct_marks(marks, ATTENDANCE)).filter(
-        F.col("nd").isNotNull() & F.col("nt").isNotNull()
-    )
     s = F.col("result")
-    counts = att.groupBy(
-        F.col("nd").alias("date"), F.col("nt").alias("time"),
-        fix_group_code(F.col("parliamentary_group")).alias("parliamentary_group"),
-    ).agg(
-        F.count_if(s == "PRE").alias("present"),
-        F.count_if(s == "AUS").alias("absent"),
-        F.count_if(s.isin("LE", "LO", "LP")).alias("license"),
-        F.count_if(s.isin("FA", "F")).alias("other"),
-        F.count(F.lit(1)).alias("total"),
-    )
+    counts = counts_by_roll_call(
+        marks,
+        {
+            "present": F.count_if(s == "PRE"),
+            "absent": F.count_if(s == "AUS"),
+            "license": F.count_if(s.isin("LE", "LO", "LP")),
+            "other": F.count_if(s.isin("FA", "F")),
+        },
+        ATTENDANCE,
+        by_group=True,
+    ).withColumnRenamed("rows", "total")
     parts = ["present", "absent", "license", "other"]
     return counts.select(
         "date", "time", "parliamentary_group",
