@@ -41,38 +41,51 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a local-mode session with no setting, a new temporary folder is used,
-    since the driver and executors share one machine there.
+    On a local-mode session with no setting, a new temporary folder is used
+    (the driver and executors share one machine there) and remembered in the
+    session as ``curul.shared.dir``. Elsewhere a missing setting raises.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir", None)
+        or spark.conf.get("curul.shared.dir", None)
     )
     if configured:
-        sc.setCheckpointDir(configured)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="curul-"))
-    else:
+        return configured.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "written tables and checkpoints survive the loss of an executor"
         )
+    local = tempfile.mkdtemp(prefix="curul-")
+    spark.conf.set("curul.shared.dir", local)
+    return local
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (Spark adds a per-application
+    subfolder under the shared root), set up on first use."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(shared_root(spark))
     return sc.getCheckpointDir()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
     """Folder for published tables: ``curul.warehouse.dir`` if set, else a
-    'warehouse' folder inside the shared checkpoint folder."""
+    ``curul-warehouse`` folder in the shared root. It does not depend on the
+    application, so published versions, merge targets and load progress
+    survive a restart."""
     configured = spark.conf.get("curul.warehouse.dir", None)
     if configured:
         return configured.rstrip("/")
-    return shared_dir(spark).rstrip("/") + "/warehouse"
+    return shared_root(spark) + "/curul-warehouse"
 
 
 def new_version() -> str:
