@@ -8,6 +8,7 @@ aggregates equal rows (partial aggregation first, so hot keys stay cheap).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -184,3 +185,14 @@ def with_defaults(df: DataFrame, keep: Sequence[str], defaults: Mapping[str, tup
     """Keep some columns and add constant ones: ``defaults`` maps a column name
     to ``(value, type)``, e.g. ``{'congressperson_counts': (0, 'int')}``."""
     return df.select(*[F.col(k) for k in keep], *[F.lit(v).cast(t).alias(n) for n, (v, t) in defaults.items()])
+
+
+def explode_delimited(df: DataFrame, col: str, sep: str, out: str | None = None) -> DataFrame:
+    """One row per ``sep``-separated token of ``col``. Tokens keep their
+    spaces and empty tokens are kept ('a; b;' gives 'a', ' b', ''); a NULL
+    value gives one row with NULL and a value equal to '' gives no row.
+    ``sep`` is a literal separator, not a pattern."""
+    target = out or col
+    kept = df.filter(F.col(col).isNull() | (F.col(col) != ""))
+    tokens = F.explode_outer(F.split(F.col(col), re.escape(sep)))
+    return kept.select(*[c for c in df.columns if c != target], tokens.alias(target))

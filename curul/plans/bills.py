@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, parse_date, unreadable
 from curul.functions.text import label_slug, slugify
-from curul.operators.filters import override_by_key
+from curul.operators.filters import explode_delimited, override_by_key
 from curul.operators.graph import connected_components, pagerank
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
@@ -55,8 +55,7 @@ def bill_authorship(spark: SparkSession, root: str) -> DataFrame:
 
 def committees_frame(tracking: DataFrame) -> DataFrame:
     """One row per committee token of each tracking row (repeats kept)."""
-    t = tracking.filter(F.col("committee").isNull() | (F.col("committee") != ""))
-    exploded = t.select("*", F.explode_outer(F.split(F.col("committee"), ";")).alias("__token"))
+    exploded = explode_delimited(tracking, "committee", ";", out="__token")
     clean = F.nullif(F.trim(F.col("__token")), F.lit(""))
     return exploded.select(
         "bill_id", "date",
