@@ -36,11 +36,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIR_SCHEMA = "member_a string, member_b string, common bigint, agree bigint"
 
 
+def _no_pairs() -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "member_a": pd.Series([], dtype=object),
+            "member_b": pd.Series([], dtype=object),
+            "common": pd.Series([], dtype="int64"),
+            "agree": pd.Series([], dtype="int64"),
+        }
+    )
+
+
 def _tile_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Partial pair counts of one tile: common baskets and, when the items
     carry a value, baskets where both carry the same value."""
     if pdf.empty:
-        return pd.DataFrame({"member_a": [], "member_b": [], "common": [], "agree": []})
+        return _no_pairs()
     bi, bj = int(pdf["__bi"].iat[0]), int(pdf["__bj"].iat[0])
     members, m_idx = np.unique(pdf["member"].to_numpy(dtype=object), return_inverse=True)
     _, b_idx = np.unique(pdf["basket"].to_numpy(dtype=object), return_inverse=True)
@@ -67,7 +78,7 @@ def _tile_counts(pdf: pd.DataFrame) -> pd.DataFrame:
         if (in_i[a] and in_j[b]) or (in_i[b] and in_j[a]):
             keep.append((a, b))
     if not keep:
-        return pd.DataFrame({"member_a": [], "member_b": [], "common": [], "agree": []})
+        return _no_pairs()
     ka = np.array([k[0] for k in keep])
     kb = np.array([k[1] for k in keep])
     return pd.DataFrame(
@@ -87,23 +98,35 @@ def co_occurrence(
     value: str | None = None,
     rows_per_tile: int = 200_000,
     members_per_block: int = 512,
+    cells_per_tile: int = 16_000_000,
 ) -> DataFrame:
     """For each pair member_a < member_b (string order) sharing at least one
     basket: ``common`` = shared baskets and ``agree`` = shared baskets where
     both have the same ``value`` (an integer code, 0 meaning none).
 
     Input rows must be one per (member, basket). Block counts are derived
-    from the row and member counts (one small action).
+    from the row, member and basket counts (one small action) so that a tile
+    holds at most about ``rows_per_tile`` rows and its dense member-by-basket
+    matrices at most about ``cells_per_tile`` cells.
     """
     items = df.select(
         F.col(member).alias("member"),
         F.col(basket).cast("string").alias("basket"),
         (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("value"),
     )
-    sizes = items.agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("member").alias("members")).first()
-    n_rows, n_members = sizes["rows"], sizes["members"] or 1
+    sizes = items.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("member").alias("members"),
+        F.approx_count_distinct("basket").alias("baskets"),
+    ).first()
+    n_rows, n_members, n_baskets = sizes["rows"], sizes["members"] or 1, sizes["baskets"] or 1
     row_blocks = max(1, math.ceil(n_members / members_per_block))
-    col_blocks = max(1, math.ceil(n_rows * row_blocks / rows_per_tile))
+    members_per_tile = min(n_members, 2 * members_per_block)
+    col_blocks = max(
+        1,
+        math.ceil(n_rows * row_blocks / rows_per_tile),
+        math.ceil(members_per_tile * n_baskets / cells_per_tile),
+    )
     tagged = items.withColumn("__mb", F.pmod(F.xxhash64("member"), F.lit(row_blocks)).cast("int")).withColumn(
         "__cb", F.pmod(F.xxhash64("basket"), F.lit(col_blocks)).cast("int")
     )
