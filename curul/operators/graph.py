@@ -74,8 +74,10 @@ def pagerank(
     each, no action in between) and is checkpointed; convergence is tested
     once per block, when the largest change between the block's last two
     iterations is at most ``tol`` and D has settled. Within a block D is
-    held at its value from the previous block; the outer iteration has the
-    same fixed point.
+    held at its value from the previous block, which is exact when every
+    vertex without out-edges is isolated (undirected graphs; those vertices
+    start at their closed-form rank). When such vertices receive rank, D is
+    refreshed after every iteration instead.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -120,8 +122,11 @@ def pagerank(
         start = F.when(~F.col("has_out") & ~F.col("has_in"), F.lit(r_iso)).otherwise(F.lit(r_rest))
         mass = k * r_iso
     else:
+        # dangling vertices receive rank, so their mass moves every iteration:
+        # refresh it after each one (the plain power iteration)
         start = F.lit(1.0 / n)
         mass = stats["dangling"] / n
+        block = 1
     ranks = nodes.select("id", start.alias("rank"))
 
     def step(r: DataFrame, base: float) -> DataFrame:

@@ -106,3 +106,34 @@ def test_vote_blocs_are_components_of_the_agreement_graph(spark, sf001):
     expected = _components(members, zip(strong["member_a"], strong["member_b"]))
     got = {r["congressperson_slug"]: (r["bloc"], r["size"]) for r in V.vote_blocs(spark, sf001).collect()}
     assert got == expected
+
+
+def test_components_on_a_long_chain_cross_checkpoints(spark):
+    from curul.operators.graph import connected_components
+
+    edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(14)] + [("x", "y")], "src string, dst string")
+    iso = spark.createDataFrame([("lonely",)], "id string")
+    got = {r["id"]: r["component"] for r in connected_components(edges, iso, checkpoint_every=2).collect()}
+    assert got == {**{f"n{i:02d}": "n00" for i in range(15)}, "x": "x", "y": "x", "lonely": "lonely"}
+
+
+def test_pagerank_directed_with_dangling_vertices(spark):
+    from curul.operators.graph import pagerank
+
+    arcs = [("a", "b", 1.0), ("b", "c", 2.0), ("b", "a", 1.0), ("c", "d", 1.0), ("a", "d", 3.0)]
+    nodes = ["a", "b", "c", "d", "e"]
+    got = {r["id"]: r["rank"] for r in pagerank(spark.createDataFrame(arcs, "src string, dst string, weight double"),
+                                                spark.createDataFrame([(n,) for n in nodes], "id string"),
+                                                tol=1e-10).collect()}
+    idx = {n: i for i, n in enumerate(nodes)}
+    w = np.zeros((5, 5))
+    for s, d, x in arcs:
+        w[idx[s], idx[d]] = x
+    out = w.sum(axis=1)
+    r = np.full(5, 0.2)
+    for _ in range(5000):
+        flow = (r[out > 0] / out[out > 0]) @ w[out > 0]
+        r = 0.15 / 5 + 0.85 * (flow + r[out == 0].sum() / 5)
+    assert abs(sum(got.values()) - 1) < 1e-9
+    for n in nodes:
+        assert abs(got[n] - r[idx[n]]) <= 1e-6 * r[idx[n]]
