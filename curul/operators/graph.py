@@ -1,9 +1,9 @@
 """Graph algorithms as iterated DataFrame joins.
 
-Both algorithms keep the vertex and edge tables distributed; each iteration
-is one join plus one aggregate. The lineage is cut with ``checkpoint()``
-into the session's checkpoint folder every few iterations, so a lost
-executor recomputes at most those iterations, and plans stay small.
+Both algorithms keep the vertex and edge tables distributed and work by joins
+and aggregates. The lineage is cut with ``checkpoint()`` into the session's
+checkpoint folder every few iterations, so a lost executor recomputes at most
+those iterations, and plans stay small.
 """
 
 from __future__ import annotations
@@ -18,42 +18,59 @@ from curul.session import shared_dir
 log = logging.getLogger(__name__)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("src"), F.col("dst")).filter(F.col("src") != F.col("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def _state(edges: DataFrame) -> tuple[int, int]:
+    """Order-free summary of an edge set, to see whether a round changed it."""
+    row = edges.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("src", "dst")).alias("h")).first()
+    return row["n"], row["h"] or 0
 
 
-def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, checkpoint_every: int = 4, max_iterations: int = 200
-) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected
-    component (min-label propagation, undirected). Returns ``(id, component)``.
+    component, edges taken as undirected. Returns ``(id, component)``.
 
     Vertices default to the edge ends; extra isolated vertices become their
-    own components. Iterates until no label changes.
+    own components. Edges with a null end are ignored.
+
+    Each round rewires the graph twice without changing its components: first
+    every vertex hands its larger neighbours over to its smallest neighbour,
+    then its smaller ones. Distances shrink by a factor each time, so the
+    number of rounds grows with the logarithm of the longest chain, and the
+    loop ends when every component is a star around its smallest vertex. No
+    round gathers a vertex's neighbours in one place: the smallest neighbour
+    comes from a pre-aggregated minimum and is joined back.
     """
     shared_dir(edges.sparkSession)
-    adj = _undirected(edges).checkpoint(eager=True)
-    ids = adj.select(F.col("src").alias("id"))
+    ends = edges.select(F.col("src"), F.col("dst")).filter(F.col("src") != F.col("dst"))
+    links = ends.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    links = links.checkpoint(eager=True)
+    ids = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(F.col(vertices.columns[0]).alias("id")))
-    labels = ids.distinct().select("id", F.col("id").alias("component")).checkpoint(eager=True)
-    for i in range(max_iterations):
-        proposals = adj.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("component").alias("proposal")
-        )
-        best = proposals.groupBy("id").agg(F.min("proposal").alias("proposal"))
-        new = labels.join(best, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("proposal"), F.col("component"))).alias("component")
-        )
-        new = new.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("component", "old"), "id").filter(
-            F.col("component") != F.col("old")
+    before = _state(links)
+    while before[0]:
+        # larger neighbours move to the smallest of the neighbourhood
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        smallest = both.groupBy("src").agg(F.min("dst").alias("low"))
+        handed = both.join(smallest, "src").filter(F.col("dst") > F.col("src"))
+        handed = handed.select(F.col("dst").alias("src"), F.least("src", "low").alias("dst")).distinct()
+        # smaller neighbours and the vertex itself move to the smallest one
+        smallest = handed.groupBy("src").agg(F.min("dst").alias("low"))
+        moved = handed.join(smallest, "src").filter(F.col("dst") != F.col("low"))
+        links = moved.select(F.col("dst").alias("src"), F.col("low").alias("dst")).unionByName(
+            smallest.select("src", F.col("low").alias("dst"))
         )
-        if changed.isEmpty():
-            return new
-        labels = new
-    raise RuntimeError("connected components did not converge")
+        links = links.distinct().checkpoint(eager=True)
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    roots = links.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    return (
+        ids.filter(F.col("id").isNotNull())
+        .distinct()
+        .join(roots, "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
 
 
 def pagerank(
@@ -155,5 +172,5 @@ def pagerank(
         settled = abs(summary["mass"] - mass) <= tol
         mass = summary["mass"]
         if summary["delta"] <= tol and settled:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"PageRank has not converged to {tol} after {done} iterations")

@@ -113,7 +113,7 @@ def test_components_on_a_long_chain_cross_checkpoints(spark):
 
     edges = spark.createDataFrame([(f"n{i:02d}", f"n{i + 1:02d}") for i in range(14)] + [("x", "y")], "src string, dst string")
     iso = spark.createDataFrame([("lonely",)], "id string")
-    got = {r["id"]: r["component"] for r in connected_components(edges, iso, checkpoint_every=2).collect()}
+    got = {r["id"]: r["component"] for r in connected_components(edges, iso).collect()}
     assert got == {**{f"n{i:02d}": "n00" for i in range(15)}, "x": "x", "y": "x", "lonely": "lonely"}
 
 
@@ -137,3 +137,19 @@ def test_pagerank_directed_with_dangling_vertices(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for n in nodes:
         assert abs(got[n] - r[idx[n]]) <= 1e-6 * r[idx[n]]
+
+
+def test_components_of_long_chains_and_large_stars(spark):
+    """A chain of 1,000 vertices in random order is one component, found without a limit on rounds."""
+    import random
+
+    from curul.operators.graph import connected_components
+
+    names = [f"v{i:04d}" for i in random.Random(1).sample(range(5_000), 1_000)]
+    chain = list(zip(names, names[1:]))
+    star = [("s0500", f"s{i:04d}") for i in range(1_000)]
+    edges = spark.createDataFrame(chain + star + [("v0001", None), ("x", "x")], "src string, dst string")
+    got = {r["id"]: r["component"] for r in connected_components(edges).collect()}
+    assert {got[n] for n in names} == {min(names)}
+    assert {got[f"s{i:04d}"] for i in range(1_000)} == {"s0000"}
+    assert got["x"] == "x"
