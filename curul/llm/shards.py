@@ -89,10 +89,11 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], le
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(batch.schema.field(0).type)]
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for doc, text in zip(ids, texts):
-            tokens = encoding.encode_to_numpy(text) if text else np.zeros(0, dtype=np.uint32)
+            tokens = encoding.encode_ordinary(text or "")
+            tokens.append(end)
             opens.append((at + waiting, doc))
-            kept.append(np.append(tokens, end).astype(np.uint16))
-            waiting += len(tokens) + 1
+            kept.append(np.array(tokens, dtype=np.uint16))
+            waiting += len(tokens)
             while waiting >= BUNDLE * length:
                 yield bundle(BUNDLE)
     if waiting:
