@@ -36,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules["curul.llm.common"])
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ROUNDS = 6
 #: Sequences that are kept and compressed together between the two steps.
-BUNDLE = 128
+BUNDLE = 512
 
 
 def permuted(values: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -68,7 +68,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], le
     The last sequence is filled up with end-of-text tokens."""
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
     end, part = max(ranks.values()) + 1, TaskContext.get().partitionId()
-    squeeze = zstandard.ZstdCompressor(level=9).compress
+    squeeze = zstandard.ZstdCompressor(level=7).compress
     kept, waiting, opens, at, done = [], 0, [], 0, 0  # opens: (token position, document), for the first document of each sequence
 
     def bundle(count: int) -> pa.RecordBatch:
