@@ -64,7 +64,8 @@ def amount_text(c: Column) -> Column:
 
 def parse_amount(c: Column, scale: str = "decimal(12,2)") -> Column:
     """Read a registry amount as a decimal rounded half up; NULL stays NULL and
-    unreadable text ('n/a', 'S/ 1,200.00', '1.234,50') gives NULL."""
+    unreadable text ('n/a', 'S/ 1,200.00') gives NULL. Commas always separate
+    thousands, so '1.234,50' reads as 1.23."""
     txt = amount_text(c)
     return F.when(txt.rlike(PLAIN_DECIMAL), txt.try_cast(scale))
 

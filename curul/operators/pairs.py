@@ -72,15 +72,11 @@ def _tile_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     in_i = np.array([block[m] == bi for m in members])
     in_j = np.array([block[m] == bj for m in members])
     a_idx, b_idx2 = np.nonzero(np.triu(common, k=1) > 0)
-    keep = []
-    for a, b in zip(a_idx, b_idx2):
-        # each pair is counted by the one tile whose (bi, bj) matches its member blocks
-        if (in_i[a] and in_j[b]) or (in_i[b] and in_j[a]):
-            keep.append((a, b))
-    if not keep:
+    # each pair is counted by the one tile whose (bi, bj) matches its member blocks
+    keep = (in_i[a_idx] & in_j[b_idx2]) | (in_i[b_idx2] & in_j[a_idx])
+    if not keep.any():
         return _no_pairs()
-    ka = np.array([k[0] for k in keep])
-    kb = np.array([k[1] for k in keep])
+    ka, kb = a_idx[keep], b_idx2[keep]
     return pd.DataFrame(
         {
             "member_a": members[ka],

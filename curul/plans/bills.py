@@ -151,8 +151,9 @@ def current_status_frame(bill: DataFrame, tracking: DataFrame) -> DataFrame:
 
 def bill_current_status(spark: SparkSession, root: str) -> DataFrame:
     """Current status per bill, merged into the bill_status table by id."""
-    frame = current_status_frame(read_table(spark, root, "bill"), read_table(spark, root, "bill_tracking"))
-    return merge_by_key(frame, f"bill_status_{dataset_tag(root)}", ["id"])
+    bill = read_table(spark, root, "bill")
+    merged = merge_by_key(current_status_frame(bill, read_table(spark, root, "bill_tracking")), f"bill_status_{dataset_tag(root)}", ["id"])
+    return merged.join(bill.select("id"), "id", "left_semi")  # bills that have left the input stay in the table only
 
 
 def committee_workload_frame(tracking: DataFrame) -> DataFrame:
@@ -175,25 +176,33 @@ def committee_workload(spark: SparkSession, root: str) -> DataFrame:
     return committee_workload_frame(read_table(spark, root, "bill_tracking"))
 
 
-def bill_time_to_approval(spark: SparkSession, root: str) -> DataFrame:
-    """Days from presentation to first approval for approved bills."""
-    bill, tracking = read_table(spark, root, "bill"), read_table(spark, root, "bill_tracking")
+def approvals_frame(tracking: DataFrame) -> DataFrame:
+    """First approval date of each approved bill."""
     d = parse_date(F.col("date"), dmy=False)
-    approvals = (
+    return (
         tracking.filter(F.upper(F.trim(F.col("status"))).isin(APPROVAL_STATES) & d.isNotNull())
         .groupBy(F.col("bill_id").alias("id"))
         .agg(F.min(d).alias("approved_on"))
     )
+
+
+def time_to_approval_frame(bill: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Presentation, first approval and the days between, per approved bill."""
     bills = bill.select("id", parse_date(F.col("presentation_date")).alias("presentation_date")).filter(
         F.col("presentation_date").isNotNull()
     )
-    j = bills.join(approvals, "id")
+    j = bills.join(approvals_frame(tracking), "id")
     return j.select(
         "id", "presentation_date", "approved_on",
         F.datediff(F.col("approved_on"), F.col("presentation_date")).cast("int").alias("days"),
     )
 
 
+def bill_time_to_approval(spark: SparkSession, root: str) -> DataFrame:
+    """Days from presentation to first approval for approved bills."""
+    return time_to_approval_frame(read_table(spark, root, "bill"), read_table(spark, root, "bill_tracking"))
+
+
 def author_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Lead and co-authored bills per member slug, and the first bill date."""
     bill = read_table(spark, root, "bill")

@@ -99,10 +99,8 @@ def _hub(spark: SparkSession, root: str) -> DataFrame:
 
 def congressperson_hub(spark: SparkSession, root: str) -> DataFrame:
     """The hub, checked for a unique non-NULL key and published as congressperson."""
-    hub = _hub(spark, root)
-    published = publish_table(hub, "congressperson")
-    enforce(check_unique(published, "congressperson", ["hoja_vida_id"], primary=True))
-    return published
+    check = lambda written: check_unique(written, "congressperson", ["hoja_vida_id"], primary=True)
+    return publish_table(_hub(spark, root), "congressperson", check=check)
 
 
 def hub_children(child: DataFrame, hub: DataFrame) -> DataFrame:
@@ -234,9 +232,8 @@ def party_history_frame(hub: DataFrame, affiliation: DataFrame) -> DataFrame:
 def party_history(spark: SparkSession, root: str) -> DataFrame:
     """Party history of hub people, checked against the hub and published as affiliation."""
     hub = _hub(spark, root)
-    hist = publish_table(party_history_frame(hub, read_table(spark, root, "affiliation")), "affiliation")
-    enforce(check_foreign_key(hist, "affiliation", "dni", hub.select(F.col("id_dni")), "id_dni"))
-    return hist
+    check = lambda written: check_foreign_key(written, "affiliation", "dni", hub.select("id_dni"), "id_dni")
+    return publish_table(party_history_frame(hub, read_table(spark, root, "affiliation")), "affiliation", check=check)
 
 
 def district_frame(district: DataFrame, hub: DataFrame) -> DataFrame:
@@ -264,9 +261,8 @@ def entity_counters(spark: SparkSession, root: str) -> DataFrame:
     counters = hub.select(
         F.col("hoja_vida_id").alias("cv_id"), "person_slug", F.lit(0).cast("int").alias("congressperson_counts")
     )
-    published = publish_table(counters, "congressperson_counter")
-    enforce(check_foreign_key(published, "congressperson_counter", "cv_id", hub, "hoja_vida_id"))
-    return published
+    check = lambda written: check_foreign_key(written, "congressperson_counter", "cv_id", hub, "hoja_vida_id")
+    return publish_table(counters, "congressperson_counter", check=check)
 
 
 def list_heads_frame(candidate: DataFrame) -> DataFrame:

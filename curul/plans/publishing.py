@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.operators.setops import snapshot_diff as diff_rows
-from curul.session import warehouse_dir
+from curul.session import dataset_tag, warehouse_dir
 from curul.sinks import snapshots
 from curul.sources.parquet import read_tables
 
@@ -27,7 +27,7 @@ def _dataset(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def write_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the bill and session groups as a new version; return the manifest."""
-    manifest = snapshots.write_snapshot(_dataset(spark, root), GROUPS, _root(spark, "snapshots"))
+    manifest = snapshots.write_snapshot(_dataset(spark, root), GROUPS, _root(spark, f"snapshots_{dataset_tag(root)}"))
     return manifest.select("group_name", "table_name", "rows")
 
 
@@ -59,11 +59,16 @@ def sync_from_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def restore_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the serving copy of each group from a fresh snapshot of the input."""
-    snap_root = _root(spark, "snapshots")
-    snapshots.write_snapshot(_dataset(spark, root), GROUPS, snap_root)
-    parts = [snapshots.restore_snapshot(spark, snap_root, g, _root(spark, "restored")) for g in GROUPS]
+def restore_snapshot(spark: SparkSession, root: str, versions: dict[str, str] | None = None) -> DataFrame:
+    """Reload the serving copy of each group from the snapshot version that
+    ``versions`` names for it, else from the newest one. A group of which there
+    is no snapshot yet gets one of the input first."""
+    snap_root = _root(spark, f"snapshots_{dataset_tag(root)}")
+    data, parts = _dataset(spark, root), []
+    for group, tables in GROUPS.items():
+        if snapshots.latest_manifest(spark, snap_root, group) is None:
+            snapshots.write_snapshot(data, {group: tables}, snap_root)
+        parts.append(snapshots.restore_snapshot(spark, snap_root, group, _root(spark, "restored"), (versions or {}).get(group)))
     return parts[0].unionByName(parts[1])
 
 

@@ -10,6 +10,8 @@ in order. Member pairs are counted with the tiled co-occurrence operator.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -209,16 +211,31 @@ def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def vote_blocs(spark: SparkSession, root: str, threshold: float = 0.8, min_common: int = 10) -> DataFrame:
-    """Voting blocs: members linked when they agree on at least
-    ``threshold`` of at least ``min_common`` shared votes; a bloc is a
-    connected component of that graph, labelled by its smallest slug."""
+def agreement_above_chance(pairs: DataFrame) -> DataFrame:
+    """Pairs that agree far more often than pairs do on average.
+
+    Of ``common`` votes a pair would agree on a share p, the average over all
+    pairs, give or take sqrt(p(1-p) / common). Pairs stay that exceed p by so
+    many of these steps that among as many pairs chance would hardly yield one.
+    """
+    agreed = F.col("agreement") * F.col("common")
+    stats = pairs.agg((F.sum(agreed) / F.sum("common")).alias("p"), F.count(F.lit(1)).alias("pairs")).first()
+    p, count = stats["p"] or 0.0, max(stats["pairs"], 2)
+    steps = math.sqrt(2 * math.log(count)) + 1
+    return pairs.filter(F.col("agreement") - p > steps * F.sqrt(F.lit(p * (1 - p)) / F.col("common")))
+
+
+def vote_blocs(spark: SparkSession, root: str) -> DataFrame:
+    """Voting blocs: members linked when they agree more often than chance
+    explains; a bloc is a connected component of that graph, labelled by its
+    smallest slug. Members without such a link are a bloc of one."""
     marks = read_table(spark, root, "roll_call_mark")
-    pairs = agreement_frame(marks)
-    members = member_positions(marks).select(F.col("slug").alias("id")).distinct()
-    edges = pairs.filter((F.col("agreement") >= threshold) & (F.col("common") >= min_common)).select(
-        F.col("member_a").alias("src"), F.col("member_b").alias("dst")
-    )
+    return blocs_frame(agreement_frame(marks), member_positions(marks).select(F.col("slug").alias("id")).distinct())
+
+
+def blocs_frame(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Bloc and its size for each of ``members`` (column ``id``)."""
+    edges = agreement_above_chance(pairs).select(F.col("member_a").alias("src"), F.col("member_b").alias("dst"))
     comp = connected_components(edges, members)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return comp.join(sizes, "component").select(

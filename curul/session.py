@@ -8,8 +8,12 @@ temporary folder when the setting is absent.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
+import threading
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -88,11 +92,22 @@ def warehouse_dir(spark: SparkSession) -> str:
     return shared_root(spark) + "/curul-warehouse"
 
 
-def new_version() -> str:
-    """A fresh, sortable version label for an immutable write."""
-    import time
+_last_version = 0
+_version_lock = threading.Lock()
 
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+def new_version(after: str | None = None) -> str:
+    """A fresh version label for an immutable write. Labels sort by age: each
+    one is greater than those this process gave out before and than ``after``,
+    the newest one that exists, whatever the clocks say."""
+    global _last_version
+    now = time.time_ns()
+    stamp = int(time.strftime("%Y%m%d%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}")
+    newest = int(re.sub(r"[^0-9]", "", (after or "").split("-")[0]).ljust(23, "0"))
+    with _version_lock:
+        _last_version = stamp = max(stamp, _last_version + 1, newest + 1)
+    digits = str(stamp)
+    return f"{digits[:8]}T{digits[8:]}-{uuid.uuid4().hex[:8]}"
 
 
 def table_path(root: str, name: str) -> str:
@@ -103,6 +118,5 @@ def table_path(root: str, name: str) -> str:
 def dataset_tag(root: str) -> str:
     """Short stable tag of a dataset folder, used to keep the state tables of
     jobs run over different datasets apart."""
-    import hashlib
-
-    return hashlib.md5(os.path.abspath(root).encode("utf-8")).hexdigest()[:10]
+    place = root.rstrip("/") if "://" in root else os.path.abspath(root)
+    return hashlib.md5(place.encode("utf-8")).hexdigest()[:10]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from curul.operators.setops import same_rows
 from curul.session import new_version
-from curul.sinks.tables import replace_table
+from curul.sinks.tables import newest_version
 
 MANIFEST_SCHEMA = "group_name string, table_name string, rows bigint, path string"
 
@@ -44,7 +44,7 @@ class StagedGroup:
     def commit(self) -> DataFrame:
         """Write the manifest, making the version the group's newest."""
         manifest = self.manifest()
-        replace_table(manifest, f"{_manifests(self.root, self.group)}/version={self.version}")
+        manifest.write.parquet(f"{_manifests(self.root, self.group)}/version={self.version}")
         return manifest
 
 
@@ -52,11 +52,11 @@ def stage_group(dataset: Mapping[str, DataFrame], group: str, tables: Sequence[s
     """Write a group's tables to a new version folder, without a manifest.
     Row counts are read back from what was written (Parquet footers)."""
     spark = next(iter(dataset.values())).sparkSession
-    version = f"v{new_version()}"
+    version = f"v{new_version(newest_version(spark, _manifests(root, group)))}"
     rows = []
     for table in tables:
         path = f"{root.rstrip('/')}/{group}/version={version}/{table}"
-        replace_table(dataset[table], path)
+        dataset[table].write.parquet(path)
         rows.append(Row(group_name=group, table_name=table, rows=spark.read.parquet(path).count(), path=path))
     return StagedGroup(spark, root, group, version, rows)
 
@@ -76,16 +76,14 @@ def write_snapshot(
 
 def latest_manifest(spark: SparkSession, root: str, group: str, version: str | None = None) -> DataFrame | None:
     """Manifest of the newest (or the given) complete version of a group."""
+    base = _manifests(root, group)
+    version = version or newest_version(spark, base)
+    if version is None:
+        return None
     try:
-        all_versions = spark.read.parquet(_manifests(root, group))
+        return spark.read.parquet(f"{base}/version={version}")
     except AnalysisException:
         return None
-    if version is None:
-        version = all_versions.agg(F.max("version")).first()[0]
-        if version is None:
-            return None
-    picked = all_versions.filter(F.col("version") == version)
-    return picked if not picked.isEmpty() else None
 
 
 def read_snapshot(spark: SparkSession, manifest: DataFrame) -> dict[str, DataFrame]:

@@ -1,16 +1,18 @@
 """Writing result tables.
 
-Tables are never overwritten in place: each write goes to a new version
-folder, and a write whose target holds any file the plan reads is refused,
-because Spark would delete the input before the job finished reading it.
+Published tables are never overwritten in place: each write goes to a new
+version folder. Where a given folder is replaced, a write is refused if the
+folder holds any file the plan reads, because Spark would delete the input
+before the job finished reading it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from curul.operators.checks import enforce
 from curul.session import new_version, warehouse_dir
 
 
@@ -42,32 +44,59 @@ def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
 
 
-def publish_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return the written
-    table read back, so later steps start from durable data rather than from a
-    long lineage. ``root`` defaults to the session's warehouse folder.
+def _folder(spark: SparkSession, path: str):
+    """A Hadoop path and its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def newest_version(spark: SparkSession, base: str) -> str | None:
+    """Name (``v...``) of the newest complete version under ``base``. Only the
+    folders are listed, so the cost doesn't grow with the tables."""
+    place, files = _folder(spark, base)
+    if not files.exists(place):
+        return None
+    names = (status.getPath().getName() for status in files.listStatus(place))
+    for name in sorted((n for n in names if n.startswith("version=")), reverse=True):
+        if files.exists(_folder(spark, f"{base}/{name}/_SUCCESS")[0]):
+            return name.removeprefix("version=")
+    return None
 
-    Versions are folders ``version=v<time>-<random>``; a version only appears
-    once Spark's committer has moved all its files into place."""
+
+def write_version(df: DataFrame, base: str, check: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """Write ``df`` as the newest version under ``base`` and return its path.
+
+    A version counts once it holds Spark's success marker. With a ``check``,
+    which returns a report of violations, the marker is set only after the
+    written table has passed; else ``CheckFailed`` is raised and the version
+    before stays the newest."""
     spark = df.sparkSession
-    target = f"{table_root(spark, name, root)}/version=v{new_version()}"
-    replace_table(df, target)
-    return spark.read.parquet(target)
+    target = f"{base}/version=v{new_version(newest_version(spark, base))}"
+    mark = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    df.write.option(mark, str(check is None).lower()).parquet(target)
+    if check is not None:
+        enforce(check(spark.read.parquet(target)))
+        marker, files = _folder(spark, f"{target}/_SUCCESS")
+        files.create(marker).close()
+    return target
+
+
+def publish_table(
+    df: DataFrame, name: str, root: str | None = None, check: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Write ``df`` as a new version of table ``name``, see ``write_version``, and
+    return the written table read back, so later steps start from durable data
+    rather than from a long lineage. ``root`` defaults to the session's warehouse
+    folder."""
+    spark = df.sparkSession
+    return spark.read.parquet(write_version(df, table_root(spark, name, root), check))
 
 
 def read_latest(spark: SparkSession, name: str, root: str | None = None) -> DataFrame | None:
-    """The newest committed version of table ``name``, or None if it has none."""
+    """The newest complete version of table ``name``, or None if it has none."""
     base = table_root(spark, name, root)
-    try:
-        versions = spark.read.parquet(base)
-    except AnalysisException:
-        return None
-    if "version" not in versions.columns:
-        return None
-    latest = versions.agg(F.max("version")).first()[0]
-    if latest is None:
-        return None
-    return versions.filter(F.col("version") == latest).drop("version")
+    version = newest_version(spark, base)
+    return None if version is None else spark.read.parquet(f"{base}/version={version}")
 
 
 def merge_by_key(df: DataFrame, name: str, key: list[str], root: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Incremental merge of newly scraped member marks into a table holding one
 current mark per member and roll call.
 
-Each run takes the marks scraped after the last merged instant (kept in a
+Each run takes the marks scraped since the last merged instant (kept in a
 small progress table written after the merge), merges them by key
 (roll-call date, time, member slug) and records the new instant. Within a
 key the row with the greatest ``ingested_at`` wins, ties going to the
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
@@ -43,9 +43,9 @@ def keyed(marks: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_key(rows: DataFrame) -> DataFrame:
-    """One row per key: greatest ingested_at, then smallest result (NULL last)."""
-    pick = F.struct(
+def latest_order() -> Column:
+    """Sorts the rows of a key: greatest ingested_at first, then smallest result (NULL last)."""
+    return F.struct(
         (-F.unix_micros(F.col("ingested_at"))).alias("i"),
         F.col("result").isNull().alias("rn"),
         F.coalesce(F.col("result"), F.lit("")).alias("r"),
@@ -54,7 +54,11 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
         F.col("result").alias("result"),
         F.col("ingested_at").alias("ingested_at"),
     )
-    best = rows.groupBy(*KEY).agg(F.min(pick).alias("b"))
+
+
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """The first row of each key in ``latest_order``."""
+    best = rows.groupBy(*KEY).agg(F.min(latest_order()).alias("b"))
     return best.select(*KEY, "b.kind", "b.parliamentary_group", "b.result", "b.ingested_at")
 
 
@@ -74,20 +78,23 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_batch(
     spark: SparkSession,
     marks: DataFrame,
-    until: dt.datetime,
+    until: dt.datetime | None = None,
     table: str = "current_marks",
     progress: str = "current_marks_progress",
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Merge marks scraped after the last merged instant and up to ``until``
-    into ``table``, rewriting only the roll-call months the batch touches,
-    then record ``until`` as merged. Returns the whole table."""
+    """Merge the marks scraped since the last merged instant, and up to
+    ``until`` if it is given, into ``table``, rewriting only the roll-call months
+    the batch touches. Then record the greatest ``ingested_at`` of the batch as
+    merged. Marks of that very instant are merged again next time, since more of
+    them may follow; a repeat changes nothing. Returns the whole table."""
     base = (warehouse or warehouse_dir(spark)).rstrip("/")
     target = f"{base}/{table}"
     since = last_merged(spark, progress, warehouse)
-    batch = marks.filter(F.col("ingested_at") <= F.lit(until))
+    batch = marks if until is None else marks.filter(F.col("ingested_at") <= F.lit(until))
     if since is not None:
-        batch = batch.filter(F.col("ingested_at") > F.lit(since))
+        batch = batch.filter(F.col("ingested_at") >= F.lit(since))
+    newest = batch.agg(F.max("ingested_at")).first()[0]
     rows = keyed(batch).withColumn("mes", F.date_format("date", "yyyy-MM"))
     current = read_current(spark, target)
     if current is not None:
@@ -99,7 +106,8 @@ def merge_batch(
     staged = spark.read.parquet(staging)
     assert_not_reading(staged, target)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(target)
-    publish_table(spark.createDataFrame([Row(merged_until=until)], "merged_until timestamp"), progress, warehouse)
+    if newest is not None:
+        publish_table(spark.createDataFrame([Row(merged_until=newest)], "merged_until timestamp"), progress, warehouse)
     return spark.read.parquet(target).select(*CURRENT_COLUMNS)
 
 
@@ -130,6 +138,6 @@ def incremental_mark_upsert(spark: SparkSession, root: str) -> DataFrame:
     table, progress = f"current_marks_{tag}", f"current_marks_progress_{tag}"
     done = last_merged(spark, progress)
     for end in batch_ends(marks):
-        if done is None or end > done:
+        if done is None or end >= done:
             merge_batch(spark, marks, end, table, progress)
     return spark.read.parquet(f"{warehouse_dir(spark)}/{table}").select(*CURRENT_COLUMNS)
