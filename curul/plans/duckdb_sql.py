@@ -56,29 +56,16 @@ def month(x: str) -> str:
 
 
 # One clean header per roll call, as the session queries choose it.
+_HEADER_ORDER = ", ".join(
+    f"{c} NULLS LAST"
+    for c in ["subject", "president", "tags", "yes", "no", "abstention", "quorum", "kind", "legislature", "annual_period", "parliamentary_period"]
+)
+_HEADER_COLUMNS = ", ".join(
+    f"first({c} ORDER BY {_HEADER_ORDER}) AS {c}"
+    for c in ["kind", "president", "quorum", "yes", "no", "abstention", "subject", "tags", "legislature"]
+)
 HEADERS_CTE = f"""
 rc AS (
   SELECT DISTINCT *, {any_date('date')} AS nd, {clock('time')} AS nt FROM roll_call
 ), rcv AS (SELECT * FROM rc WHERE nd IS NOT NULL AND nt IS NOT NULL),
-headers AS (
-  SELECT nd AS date, nt AS time,
-    first(kind ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS kind,
-    first(president ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS president,
-    first(quorum ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS quorum,
-    first(yes ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS yes,
-    first(no ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS no,
-    first(abstention ORDER BY subject NULLS LAST, president NULLS LAST, tags NULLS LAST, yes NULLS LAST, no NULLS LAST,
-          abstention NULLS LAST, quorum NULLS LAST, kind NULLS LAST, legislature NULLS LAST, annual_period NULLS LAST,
-          parliamentary_period NULLS LAST) AS abstention
-  FROM rcv GROUP BY nd, nt
-)"""
+headers AS (SELECT nd AS date, nt AS time, {_HEADER_COLUMNS} FROM rcv GROUP BY nd, nt)"""

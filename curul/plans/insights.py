@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, month_label, parse_amount, parse_date
 from curul.operators.pairs import co_occurrence
+from curul.plans import duckdb_sql as q
 from curul.plans.bills import approvals_frame, current_status_frame, time_to_approval_frame
 from curul.plans.sessions import ATTENDANCE, VOTE, headers_frame, label_slugs, with_roll_call_key
 from curul.plans.voting import group_vote_counts, keyed_marks
@@ -161,3 +162,90 @@ def attendance_restatements(spark: SparkSession, root: str) -> DataFrame:
     rates = months.withColumns({"first_percentage": share("a", "first_marks"), "final_percentage": share("b", "final_marks")})
     change = F.round(F.col("final_percentage") - F.col("first_percentage"), 6).alias("change")
     return rates.select("mes", "first_marks", "final_marks", "first_percentage", "final_percentage", change)
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+
+_MARKS = f"""
+m AS (SELECT DISTINCT * FROM roll_call_mark),
+k AS (
+  SELECT kind, {q.any_date('date')} AS d, {q.clock('time')} AS t, {q.fixed_group('parliamentary_group')} AS g,
+    {q.label_slug('congressperson')} AS slug, result FROM m
+), marks AS (SELECT * FROM k WHERE d IS NOT NULL AND t IS NOT NULL)"""
+
+GROUP_VOTE_ALIGNMENT_SQL = f"""
+WITH {_MARKS.strip()},
+c AS (
+  SELECT d, t, g, count(*) FILTER (WHERE result = 'SI') AS y, count(*) FILTER (WHERE result = 'NO') AS n
+  FROM marks WHERE kind = 'VOTACION' AND g IS NOT NULL GROUP BY d, t, g
+)
+SELECT a.g AS group_a, b.g AS group_b, count(*) AS common, count(*) FILTER (WHERE (a.y > a.n) = (b.y > b.n)) AS agreed,
+  count(*) FILTER (WHERE (a.y > a.n) = (b.y > b.n))::DOUBLE / count(*) AS alignment
+FROM c a JOIN c b ON a.d = b.d AND a.t = b.t AND a.g < b.g WHERE a.y <> a.n AND b.y <> b.n GROUP BY a.g, b.g
+"""
+
+BILL_SUCCESS_BY_GROUP_SQL = f"""
+WITH a AS (
+  SELECT bill_id, min({q.iso_date('date')}) AS approved_on FROM bill_tracking
+  WHERE upper(trim(status)) IN ('APROBADO', 'PUBLICADO EN EL DIARIO OFICIAL') AND {q.iso_date('date')} IS NOT NULL GROUP BY bill_id
+), b AS (
+  SELECT {q.fixed_group('parliamentary_group')} AS g, approved_on, date_diff('day', {q.any_date('presentation_date')}, approved_on) AS days
+  FROM bill LEFT JOIN a ON bill.id = a.bill_id
+)
+SELECT g AS parliamentary_group, count(*) AS bills, count(approved_on) AS approved,
+  count(approved_on)::DOUBLE / count(*) * 100 AS approved_percentage, median(days)::DOUBLE AS median_days
+FROM b GROUP BY g
+"""
+
+COMMITTEE_TIME_IN_STAGE_SQL = f"""
+WITH r AS (SELECT DISTINCT bill_id, {q.any_date('date')} AS d, committee FROM bill_tracking WHERE {q.any_date('date')} IS NOT NULL),
+steps AS (
+  SELECT bill_id, d, row_number() OVER w AS i, lead(d) OVER w AS next FROM (SELECT DISTINCT bill_id, d FROM r) WINDOW w AS (PARTITION BY bill_id ORDER BY d)
+), parts AS (SELECT DISTINCT bill_id, d, trim(c) AS c FROM (SELECT bill_id, d, unnest(string_split(committee, ';')) AS c FROM r) WHERE trim(c) <> ''),
+named AS (SELECT p.*, s.i, s.next FROM parts p JOIN steps s ON p.bill_id = s.bill_id AND p.d = s.d),
+entries AS (SELECT * FROM named n WHERE NOT EXISTS (SELECT 1 FROM named o WHERE o.bill_id = n.bill_id AND o.c = n.c AND o.i = n.i - 1)),
+exits AS (SELECT * FROM named n WHERE NOT EXISTS (SELECT 1 FROM named o WHERE o.bill_id = n.bill_id AND o.c = n.c AND o.i = n.i + 1)),
+stays AS (
+  SELECT e.c, e.d AS entered, arg_min(x.next, x.i) FILTER (WHERE x.next IS NOT NULL) AS some, min(x.i) AS i, e.bill_id
+  FROM entries e JOIN exits x ON e.bill_id = x.bill_id AND e.c = x.c AND x.i >= e.i GROUP BY e.c, e.d, e.bill_id
+), ended AS (SELECT y.c, y.entered, s.next FROM stays y JOIN steps s ON s.bill_id = y.bill_id AND s.i = y.i)
+SELECT c AS committee, count(next) AS stays, count(*) - count(next) AS open_stays, median(date_diff('day', entered, next))::DOUBLE AS median_days
+FROM ended GROUP BY c
+"""
+
+MEMBER_ATTENDANCE_TREND_SQL = f"""
+WITH {_MARKS.strip()}, {q.HEADERS_CTE.strip()},
+s AS (SELECT legislature, min(date) AS started FROM headers GROUP BY legislature),
+mo AS (
+  SELECT slug, h.legislature, {q.month('d')} AS month, 100.0 * count(*) FILTER (WHERE result = 'PRE')::DOUBLE / count(*) AS share
+  FROM marks JOIN headers h ON d = h.date AND t = h.time WHERE marks.kind = 'ASISTENCIA' AND slug <> '' GROUP BY ALL
+), a AS (SELECT slug, legislature, count(*) AS months, avg(share) AS p FROM mo GROUP BY slug, legislature),
+o AS (
+  SELECT a.*, lag(a.legislature) OVER w AS previous, round(p - lag(p) OVER w, 6) AS change
+  FROM a JOIN s ON a.legislature = s.legislature WINDOW w AS (PARTITION BY slug ORDER BY started, a.legislature)
+)
+SELECT slug AS congressperson_slug, legislature, months, p AS present_percentage, previous AS previous_legislature, change, change < 0 AS fell FROM o
+"""
+
+VOTES_LOST_BY_ABSENCE_SQL = f"""
+WITH {_MARKS.strip()}, {q.HEADERS_CTE.strip()},
+a AS (SELECT d, t, count(DISTINCT slug) AS absent FROM marks WHERE result = 'AUS' AND slug <> '' GROUP BY d, t)
+SELECT date, time, quorum, yes, quorum - yes AS missing, absent FROM headers JOIN a ON date = d AND time = t
+WHERE kind = 'VOTACION' AND yes < quorum AND absent >= quorum - yes
+"""
+
+GROUP_TOPIC_SUPPORT_SQL = f"""
+WITH {_MARKS.strip()}, {q.HEADERS_CTE.strip()},
+p AS (SELECT date, time, unnest(string_split(tags, ',')) AS topic FROM headers WHERE kind = 'VOTACION'),
+tp AS (SELECT DISTINCT date, time, lower(trim(topic)) AS topic FROM p WHERE trim(topic) <> '')
+SELECT g AS parliamentary_group, topic, count(DISTINCT (d, t)) AS votes, count(*) FILTER (WHERE result = 'SI') AS yes,
+  count(*) FILTER (WHERE result = 'NO') AS no, count(*) FILTER (WHERE result = 'SI')::DOUBLE / count(*) AS support
+FROM marks JOIN tp ON d = date AND t = time WHERE kind = 'VOTACION' AND result IN ('SI', 'NO') AND g IS NOT NULL GROUP BY g, topic
+"""
+
+BILL_PLENARY_VOTES_SQL = f"""
+WITH {q.HEADERS_CTE.strip()},
+n AS (SELECT *, unnest(regexp_extract_all(subject, 'Proyecto de Ley ([0-9]+)/[0-9]{{4}}-CR', 1)) AS digits FROM headers WHERE kind = 'VOTACION')
+SELECT DISTINCT bill.id, n.date, n.time, n.yes, n.no, n.abstention, n.quorum, n.yes >= n.quorum AS approved
+FROM n JOIN bill ON bill.number = CAST(n.digits AS BIGINT)
+"""

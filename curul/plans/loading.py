@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from curul.operators.filters import like_any, rename_by_dictionary
 from curul.operators.joins import cascade_changes as cascade
 from curul.plans.profiles import WITHDRAWN_PATTERNS, hub_frame
+from curul.sinks.tables import publish_table
 from curul.sources.csv import read_csv_positional, validate
 from curul.sources.parquet import read_tables
 
@@ -98,13 +99,14 @@ def experience_flags(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 def rename_to_english(spark: SparkSession, root: str) -> DataFrame:
     """Rename the raw profile tables' columns, then the tables, through the
-    dictionaries; report each table's new name, renamed columns and rows."""
+    dictionaries, and publish them under their new names; report each table's
+    new name, renamed columns and rows."""
     data = read_tables(spark, root, PROFILE_TABLES)
     renamed, _, _ = rename_by_dictionary(data, COLUMN_NAMES_EN, TABLE_NAMES_EN)
     reports = []
     for old in PROFILE_TABLES:
         new = TABLE_NAMES_EN.get(old, old)
-        df = renamed[new]
+        df = publish_table(renamed[new], f"english/{new}")
         moved = sum(1 for a, b in zip(data[old].columns, df.columns) if a != b)
         reports.append(
             df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -18,28 +18,23 @@ from pyspark.sql import functions as F
 from curul.functions.parse import fix_group_code, parse_date
 from curul.functions.text import slugify
 from curul.operators.checks import check_foreign_key, check_not_null, check_resolved, check_unique, union_reports
-from curul.operators.filters import override_by_key, stable_uuid, with_defaults
+from curul.operators.filters import stable_uuid, with_defaults
 from curul.operators.joins import keep_matching, relate_by_keys, resolve_ids
 from curul.plans import bills as B
 from curul.plans import profiles as P
 from curul.plans import sessions as S
 from curul.plans.members import resolve_labels
+from curul.plans.quality import quality_report
+from curul.plans.workbook import group_results_frame, with_group_id, with_plenary_legislature, with_reference_ids
 from curul.session import warehouse_dir
 from curul.sinks.snapshots import StagedGroup, stage_group
 from curul.sources.parquet import read_tables
+from curul.sources.sheets import load_workbook
 
+REPORT_SCHEMA = "group_name string, table_name string, rows bigint, status string"
 CheckFn = Callable[[Mapping[str, DataFrame]], DataFrame]
 
 
-def _dimension(values: DataFrame, name: str, extra: list[str] | None = None) -> DataFrame:
-    """A dimension table from distinct slugs: stable id, slug (and extra columns)."""
-    cols = ["slug"] + (extra or [])
-    d = values.select(*cols).filter(F.col("slug").isNotNull() & (F.col("slug") != "")).distinct()
-    return d.withColumn("id", stable_uuid(name, F.col("slug"))).select(
-        "id", *[F.col(c).alias(f"{name}_{c}") for c in cols]
-    )
-
-
 def _stage_and_check(
     spark: SparkSession, group: str, tables: Mapping[str, DataFrame], checks: CheckFn, root: str
 ) -> tuple[StagedGroup, list[Row]]:
@@ -48,9 +43,13 @@ def _stage_and_check(
     return staged, [r for r in report if r["violations"]]
 
 
+def _failure(failed: list[Row]) -> str:
+    return "failed: " + "; ".join(f"{r['check']} {r['table']}.{r['column']}={r['violations']}" for r in failed)
+
+
 def _report(staged: StagedGroup, failed: list[Row], commit: bool = True) -> DataFrame:
     if failed:
-        status = "failed: " + "; ".join(f"{r['check']} {r['table']}.{r['column']}={r['violations']}" for r in failed)
+        status = _failure(failed)
     else:
         status = "published"
         if commit:
@@ -89,8 +88,9 @@ def profile_checks(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 PROFILE_SOURCES = ["candidate", "elected", "education", "judgment", "asset", "external_record", "affiliation", "district"]
-BILL_SOURCES = ["bill", "bill_tracking", "roll_call_mark", "candidate", "elected"]
-SESSION_SOURCES = ["roll_call", "roll_call_mark", "candidate", "elected"]
+WORKBOOK_LISTS = ["legislature", "bill_label", "parliamentary_group"]
+BILL_SOURCES = ["bill", "bill_tracking", "candidate", "elected", *WORKBOOK_LISTS]
+SESSION_SOURCES = ["roll_call", "roll_call_mark", "candidate", "elected", "legislature", "parliamentary_group"]
 
 
 def _target(spark: SparkSession) -> str:
@@ -107,28 +107,18 @@ def build_profiles(spark: SparkSession, root: str) -> DataFrame:
 def bill_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     bill, tracking = data["bill"], data["bill_tracking"]
     hub = P.hub_frame(data["candidate"], data["elected"])
-    patched = override_by_key(bill, "id", B.LEGISLATURE_PATCHES).drop("patched")
-    fixed = patched.withColumn("parliamentary_group", fix_group_code(F.col("parliamentary_group")))
-    known_tracking = keep_matching(tracking, bill.select(F.col("id").alias("bill_id")), "bill_id", keep_null_keys=False)
-    steps = B.committees_frame(known_tracking)
-    legislature = _dimension(fixed.select(slugify(F.col("legislature")).alias("slug")), "legislature")
-    committee = _dimension(steps.select(F.col("committee_slug").alias("slug")), "committee")
-    status = _dimension(steps.select(F.col("status_slug").alias("slug")), "bill_status")
-    groups = _dimension(
-        data["roll_call_mark"].select(
-            slugify(fix_group_code(F.col("parliamentary_group"))).alias("slug"),
-            fix_group_code(F.col("parliamentary_group")).alias("code"),
-        ),
-        "parliamentary_group",
-        ["code"],
-    )
-    b = fixed.withColumn("legislature_slug", slugify(F.col("legislature")))
-    b = resolve_ids(b, legislature, "legislature_slug", "legislature_slug", "id", "legislature_id")
-    b = resolve_ids(b.withColumn("__status", slugify(F.col("last_status"))), status, "__status", "bill_status_slug", "id", "bill_status_id")
-    b = resolve_ids(b, groups, "parliamentary_group", "parliamentary_group_code", "id", "parliamentary_group_id")
-    b = b.withColumn("presentation_date", parse_date(F.col("presentation_date"))).drop("__status", "authors", "grouped_with")
-    tr = resolve_ids(steps, committee, "committee_slug", "committee_slug", "id", "committee_id")
-    tr = resolve_ids(tr, status, "status_slug", "bill_status_slug", "id", "bill_status_id")
+    known = bill.select(F.col("id").alias("bill_id"))
+    steps = B.committees_frame(keep_matching(tracking, known, "bill_id", keep_null_keys=False))
+    labels = data["bill_label"]
+    b = with_reference_ids(bill, data["legislature"], labels, data["parliamentary_group"])
+    b = b.withColumns({
+        "legislature_slug": slugify(F.col("legislature")), "parliamentary_group": fix_group_code(F.trim("parliamentary_group")),
+        "presentation_date": parse_date(F.col("presentation_date")),
+    }).drop("authors", "grouped_with")
+    tr = steps
+    for name, kind in (("committee", "committee"), ("status", "bill_status")):
+        listed = labels.filter(F.col("bill_label_list") == kind)
+        tr = resolve_ids(tr, listed, f"{name}_slug", "bill_label_slug", "bill_label_id", f"{name}_id")
     tr = tr.withColumn("date", parse_date(F.col("date"), dmy=False))
     authors = B.authorship_frame(bill)
     resolved = resolve_labels(authors.select("congressperson"), hub).select("congressperson", F.col("hoja_vida_id").alias("congressperson_id"))
@@ -136,12 +126,10 @@ def bill_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "bill": b,
         "tracking": tr,
+        # steps of unknown bills, for the curators to look into
+        "tracking_quarantine": tracking.join(known, "bill_id", "left_anti"),
         "authorship": authors,
         "grouped_initiative": B.grouped_links_frame(bill),
-        "legislature": legislature,
-        "committee": committee,
-        "bill_status": status,
-        "parliamentary_group": groups,
     }
 
 
@@ -151,7 +139,7 @@ def bill_checks(t: Mapping[str, DataFrame]) -> DataFrame:
     return union_reports([
         check_unique(bill, "bill", ["id"]),
         check_not_null(bill, "bill", ["legislature_id"]),
-        check_resolved(bill, "bill", "bill_status_id", "last_status"),
+        check_resolved(bill.withColumn("last_committee", F.nullif("last_committee", F.lit(""))), "bill", "last_committee_id", "last_committee"),
         check_resolved(unknown_group, "bill", "parliamentary_group_id", "parliamentary_group"),
         check_foreign_key(t["tracking"], "tracking", "bill_id", bill, "id"),
         check_foreign_key(t["authorship"], "authorship", "bill_id", bill, "id"),
@@ -173,14 +161,15 @@ def session_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     headers = S.headers_frame(rc)
     ids = S.roll_call_ids_frame(rc)
     headers = headers.join(ids, ["date", "time"])
-    plenary = S.plenary_frame(rc)
+    plenary = with_plenary_legislature(S.plenary_frame(rc), data["legislature"])
     plenary = plenary.withColumn("id", stable_uuid("plenary_session", F.col("date")))
     headers = relate_by_keys(headers, plenary, "plenary_session", ["date"])
     linked = S.linked_marks_frame(marks, rc)
     members = resolve_labels(marks.select("congressperson"), hub)
     linked = linked.join(members.select("congressperson", F.col("hoja_vida_id").alias("congressperson_id")), "congressperson", "left")
     linked = linked.withColumn("parliamentary_group", fix_group_code(F.col("parliamentary_group")))
-    linked = relate_by_keys(linked, ids, "roll_call", ["date", "time"])
+    linked = with_group_id(relate_by_keys(linked, ids, "roll_call", ["date", "time"]), data["parliamentary_group"], F.col("parliamentary_group"))
+    results = relate_by_keys(group_results_frame(marks, data["parliamentary_group"]), ids, "roll_call", ["date", "time"])
     shares = relate_by_keys(S.group_shares_frame(marks), ids, "roll_call", ["date", "time"])
     means = S.mean_of_shares(shares, "parliamentary_group", ["present", "absent", "license", "other"], "total")
     return {
@@ -189,7 +178,8 @@ def session_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "voting_result": headers.filter(F.col("kind") == S.VOTE),
         "attendance_congressperson": linked.filter(F.col("kind") == S.ATTENDANCE),
         "voting_congressperson": linked.filter(F.col("kind") == S.VOTE),
-        "attendance_parliamentary_group": shares,
+        "attendance_parliamentary_group": with_group_id(shares, data["parliamentary_group"], F.col("parliamentary_group")),
+        "voting_parliamentary_group": results,
         "attendance_congressperson_metrics": S.member_attendance_metrics(marks),
         "attendance_parliamentary_group_metrics": means,
     }
@@ -203,6 +193,7 @@ def session_checks(t: Mapping[str, DataFrame]) -> DataFrame:
         check_unique(t["plenary_session"], "plenary_session", ["id"]),
         check_resolved(marks, "congressperson", "congressperson_id", "congressperson"),
         check_not_null(marks, "congressperson", ["roll_call_id"]),
+        check_resolved(t["voting_parliamentary_group"], "voting_parliamentary_group", "parliamentary_group_id", "parliamentary_group"),
     ])
 
 
@@ -214,14 +205,42 @@ def build_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _report(staged, failed)
 
 
-def refresh_all(spark: SparkSession, root: str) -> DataFrame:
-    """Nightly refresh: stage profiles, bills and sessions, check each, and
-    commit the groups only when every group passed; otherwise nothing is
-    published and the previous versions stay current."""
-    data = read_tables(spark, root, sorted(set(PROFILE_SOURCES + BILL_SOURCES + SESSION_SOURCES)))
+def workbook_tables(data: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], CheckFn]:
+    """The lists that curators keep, and the check of their keys."""
+    keys = {"legislature": "legislature_id", "bill_label": "bill_label_id", "parliamentary_group": "parliamentary_group_id"}
+    return {n: data[n] for n in keys}, lambda t: union_reports([check_unique(t[n], n, [key]) for n, key in keys.items()])
+
+
+def broken_keys(spark: SparkSession, root: str) -> list[Row]:
+    """Primary and foreign keys that the raw tables violate."""
+    return quality_report(spark, root).filter(F.col("check").isin("primary_key", "foreign_key") & (F.col("violations") > 0)).collect()
+
+
+GROUPS = ("profiles", "workbook", "bills", "sessions")
+
+
+def refresh_all(spark: SparkSession, root: str, workbook: str | None = None) -> DataFrame:
+    """Nightly refresh of all published tables.
+
+    The raw tables are checked first; while any of their keys is broken, nothing
+    is built. Then profiles, workbook lists, bills and sessions are staged and
+    checked, and committed only when every group passed; otherwise the previous
+    versions stay current. ``workbook`` names a folder with the exported tabs of
+    the curators' workbook; its enabled tabs, the glossary among them, are then
+    published in place of the lists in ``root``.
+    """
+    broken = broken_keys(spark, root)
+    if broken:
+        return spark.createDataFrame([(g, None, None, _failure(broken)) for g in GROUPS], REPORT_SCHEMA)
+    data = read_tables(spark, root, sorted({*PROFILE_SOURCES, *BILL_SOURCES, *SESSION_SOURCES}))
     target = _target(spark)
+    lists, list_checks = workbook_tables(data)
+    if workbook is not None:
+        lists, report = load_workbook(spark, workbook, markdown=True)
+        list_checks = lambda _: report
     runs = [
         _stage_and_check(spark, "profiles", profile_tables(data), profile_checks, target),
+        _stage_and_check(spark, "workbook", lists, list_checks, target),
         _stage_and_check(spark, "bills", bill_tables(data), bill_checks, target),
         _stage_and_check(spark, "sessions", session_tables(data), session_checks, target),
     ]

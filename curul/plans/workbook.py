@@ -14,6 +14,7 @@ from curul.functions.parse import fix_group_code
 from curul.functions.text import slugify
 from curul.operators.filters import override_by_key
 from curul.operators.joins import resolve_ids
+from curul.plans import duckdb_sql as q
 from curul.plans.bills import LEGISLATURE_PATCHES
 from curul.plans.sessions import VOTE, distinct_marks, plenary_frame, with_roll_call_key
 from curul.sinks.tables import publish_table
@@ -113,3 +114,56 @@ def workbook_gaps(spark: SparkSession, root: str) -> DataFrame:
     for name, column in (("legislature", "legislature_slug"), ("parliamentary_group", "parliamentary_group_code")):
         listed = listed.unionByName(t[name].select(F.lit(name).alias("list_name"), F.col(column).alias("entry")))
     return entries.join(listed, ["list_name", "entry"], "left_anti")
+
+
+# Reference SQL (DuckDB) for the queries above, used by the tests.
+
+_GROUP_ID = "(SELECT min(parliamentary_group_id) FROM parliamentary_group p WHERE p.parliamentary_group_code = {code})"
+_LABEL_ID = "(SELECT min(bill_label_id) FROM bill_label l WHERE l.bill_label_list = '{kind}' AND l.bill_label_slug = nullif({slug}, ''))"
+_PATCHED = ", ".join(f"'{b}'" for b in LEGISLATURE_PATCHES)
+
+BILL_REFERENCE_IDS_SQL = f"""
+WITH b AS (
+  SELECT *, {q.slug(f"CASE WHEN id IN ({_PATCHED}) THEN 'Primera Legislatura Ordinaria 2022' ELSE legislature END")} AS ls,
+    {q.slug('last_committee')} AS cs, {q.slug('last_status')} AS ss, {q.fixed_group("trim(parliamentary_group)")} AS code
+  FROM bill
+)
+SELECT id, (SELECT min(legislature_id) FROM legislature l WHERE l.legislature_slug = nullif(b.ls, '')) AS legislature_id,
+  {_LABEL_ID.format(kind='committee', slug='b.cs')} AS last_committee_id,
+  {_LABEL_ID.format(kind='bill_status', slug='b.ss')} AS last_status_id,
+  {_GROUP_ID.format(code="nullif(b.code, '')")} AS parliamentary_group_id
+FROM b
+"""
+
+VOTE_GROUP_RESULTS_SQL = f"""
+WITH m AS (SELECT DISTINCT * FROM roll_call_mark WHERE kind = 'VOTACION'),
+k AS (SELECT {q.any_date('date')} AS d, {q.clock('time')} AS t, {q.fixed_group('parliamentary_group')} AS g, result FROM m),
+c AS (
+  SELECT d AS date, t AS time, g AS parliamentary_group, count(*) FILTER (WHERE result = 'SI') AS yes,
+    count(*) FILTER (WHERE result = 'NO') AS no, count(*) FILTER (WHERE result = 'ABST') AS abstention,
+    count(*) FILTER (WHERE result = 'AUS') AS absent, count(*) FILTER (WHERE result IN ('LE', 'LO', 'LP')) AS license, count(*) AS total
+  FROM k WHERE d IS NOT NULL AND t IS NOT NULL GROUP BY d, t, g
+)
+SELECT *, {_GROUP_ID.format(code='c.parliamentary_group')} AS parliamentary_group_id FROM c
+"""
+
+WORKBOOK_GAPS_SQL = f"""
+WITH used AS (
+  SELECT 'committee' AS list_name, unnest(string_split(committee, ';')) AS label FROM bill_tracking
+  UNION ALL SELECT 'committee', last_committee FROM bill
+  UNION ALL SELECT 'bill_status', status FROM bill_tracking UNION ALL SELECT 'bill_status', last_status FROM bill
+  UNION ALL SELECT 'legislature', legislature FROM bill UNION ALL SELECT 'legislature', legislature FROM roll_call
+  UNION ALL SELECT 'parliamentary_group', parliamentary_group FROM bill
+  UNION ALL SELECT 'parliamentary_group', parliamentary_group FROM roll_call_mark
+), e AS (
+  SELECT list_name, label,
+    CASE WHEN list_name = 'parliamentary_group' THEN {q.fixed_group('trim(label)')} ELSE {q.slug('label')} END AS entry FROM used
+), listed AS (
+  SELECT bill_label_list AS list_name, bill_label_slug AS entry FROM bill_label
+  UNION ALL SELECT 'legislature', legislature_slug FROM legislature
+  UNION ALL SELECT 'parliamentary_group', parliamentary_group_code FROM parliamentary_group
+)
+SELECT list_name, entry, count(*) AS uses, min(label) AS example FROM e
+WHERE entry <> '' AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.list_name = e.list_name AND l.entry = e.entry)
+GROUP BY list_name, entry
+"""

@@ -1,16 +1,38 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from curul.operators.checks import CheckFailed, check_unique
+from curul.plans import loading
 from curul.plans import pipelines as PL
-from curul.sinks.snapshots import latest_manifest
+from curul.sinks.snapshots import latest_manifest, read_snapshot
+from curul.sinks.tables import publish_table, read_latest
 
 
 def _data(spark, root, names):
     return {n: spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in names}
 
 
+@pytest.fixture(scope="module")
+def clean(spark, sf0001):
+    """The tables without the rows that break keys or name people who were not elected."""
+    names = sorted({*PL.PROFILE_SOURCES, *PL.BILL_SOURCES, *PL.SESSION_SOURCES})
+    t = _data(spark, sf0001, names)
+    known = t["candidate"].select("hoja_vida_id").distinct()
+    for child in ("elected", "education", "judgment", "asset", "external_record"):
+        t[child] = t[child].join(known, "hoja_vida_id", "left_semi")
+    t["bill_tracking"] = t["bill_tracking"].join(t["bill"].select(F.col("id").alias("bill_id")), "bill_id", "left_semi")
+    linked = PL.session_tables(t)
+    elected = linked["attendance_congressperson"].unionByName(linked["voting_congressperson"]).filter("congressperson_id IS NOT NULL")
+    t["roll_call_mark"] = t["roll_call_mark"].join(elected.select("congressperson").distinct(), "congressperson", "left_semi")
+    root = tempfile.mkdtemp(prefix="clean-")
+    for name, df in t.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
 def test_failed_check_keeps_previous_version(spark, sf0001):
     data = _data(spark, sf0001, PL.BILL_SOURCES)
     target = tempfile.mkdtemp(prefix="pub-")
@@ -28,6 +50,23 @@ def test_failed_check_keeps_previous_version(spark, sf0001):
     assert latest_manifest(spark, target, "bills").select("path").collect() == good
 
 
+def test_tracking_of_unknown_bills_is_set_aside(spark, sf0001):
+    data = _data(spark, sf0001, PL.BILL_SOURCES)
+    stray = data["bill_tracking"].limit(3).withColumn("bill_id", F.lit("no such bill"))
+    tables = PL.bill_tables(dict(data, bill_tracking=data["bill_tracking"].unionByName(stray)))
+    aside = tables["tracking_quarantine"]
+    assert aside.filter("bill_id = 'no such bill'").count() == 3
+    assert tables["tracking"].join(aside, "bill_id", "left_semi").isEmpty()
+
+
+def test_failed_table_check_leaves_the_old_version_newest(spark):
+    root, check = tempfile.mkdtemp(prefix="pub-"), lambda t: check_unique(t, "t", ["id"])
+    publish_table(spark.range(3), "t", root, check)
+    with pytest.raises(CheckFailed):
+        publish_table(spark.range(3).unionByName(spark.range(1)), "t", root, check)
+    assert read_latest(spark, "t", root).count() == 3
+
+
 def test_profile_build_publishes_checked_tables(spark, sf0001):
     report = PL.build_profiles(spark, sf0001).collect()
     assert {r["status"] for r in report} == {"published"}
@@ -37,9 +76,35 @@ def test_profile_build_publishes_checked_tables(spark, sf0001):
     assert rows["congressperson_counter"] == rows["congressperson"] == rows["extra_data"]
 
 
-def test_session_build_refuses_unresolved_members(spark, sf0001):
-    report = PL.build_sessions(spark, sf0001).collect()
-    statuses = {r["status"] for r in report}
-    assert len(statuses) == 1
-    status = statuses.pop()
-    assert status == "published" or "congressperson.congressperson_id" in status
+def test_session_build_refuses_unresolved_members(spark, clean):
+    data = _data(spark, clean, PL.SESSION_SOURCES)
+    stranger = data["roll_call_mark"].limit(1).withColumn("congressperson", F.lit("Nobody Known, At All"))
+    tables = PL.session_tables(dict(data, roll_call_mark=data["roll_call_mark"].unionByName(stranger)))
+    _, failed = PL._stage_and_check(spark, "sessions", tables, PL.session_checks, tempfile.mkdtemp(prefix="pub-"))
+    assert [(r["column"], r["violations"]) for r in failed] == [("congressperson_id", 1)]
+
+
+def test_refresh_publishes_everything_or_nothing(spark, clean, sf0001):
+    spark.conf.set("curul.warehouse.dir", tempfile.mkdtemp(prefix="wh-"))
+    try:
+        refused = PL.refresh_all(spark, sf0001).collect()
+        assert all("foreign_key" in r["status"] for r in refused)
+        assert all(latest_manifest(spark, PL._target(spark), g) is None for g in PL.GROUPS)
+        report = PL.refresh_all(spark, clean).collect()
+        assert {r["status"] for r in report} == {"published"}
+        assert {r["group_name"] for r in report} == set(PL.GROUPS)
+        sessions = read_snapshot(spark, latest_manifest(spark, PL._target(spark), "sessions"))
+        assert sessions["voting_parliamentary_group"].filter("parliamentary_group IS NOT NULL AND parliamentary_group_id IS NULL").isEmpty()
+    finally:
+        spark.conf.unset("curul.warehouse.dir")
+
+
+def test_renamed_tables_are_written(spark, sf0001):
+    spark.conf.set("curul.warehouse.dir", tempfile.mkdtemp(prefix="wh-"))
+    try:
+        report = {r["table_name"]: r for r in loading.rename_to_english(spark, sf0001).collect()}
+        written = read_latest(spark, "english/declared_asset")
+        assert written.count() == report["asset"]["rows"]
+        assert written.columns == ["cv_id", "asset_kind", "description", "plate", "value"]
+    finally:
+        spark.conf.unset("curul.warehouse.dir")

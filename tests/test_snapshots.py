@@ -75,3 +75,30 @@ def test_snapshot_diff_query_matches_sql(spark, sf001):
 
 def test_write_snapshot_query_matches_sql(spark, sf001):
     assert_same(P.write_snapshot(spark, sf001), duck(sf001, P.WRITE_SNAPSHOT_SQL))
+
+
+def test_the_last_publish_is_always_the_newest(spark):
+    from curul.sinks.tables import publish_table, read_latest
+
+    root = tempfile.mkdtemp(prefix="pub-")
+    for i in range(50):
+        publish_table(spark.range(i, i + 1).coalesce(1), "t", root)
+        assert read_latest(spark, "t", root).first()[0] == i
+
+
+def test_an_older_snapshot_can_be_restored(spark, sf0001):
+    snap, target = tempfile.mkdtemp(prefix="snap-"), tempfile.mkdtemp(prefix="serve-")
+    old, new = spark.range(3), spark.range(5)
+    path = S.write_snapshot({"t": old}, {"g": ["t"]}, snap).first()["path"]
+    S.write_snapshot({"t": new}, {"g": ["t"]}, snap)
+    version = path.split("version=")[1].split("/")[0]
+    assert S.restore_snapshot(spark, snap, "g", target, version).first()["rows_loaded"] == 3
+    assert S.restore_snapshot(spark, snap, "g", target).first()["rows_loaded"] == 5
+
+
+def test_remote_paths_have_one_tag_wherever_the_job_starts(monkeypatch, tmp_path):
+    from curul.session import dataset_tag
+
+    here = dataset_tag("s3a://bucket/data")
+    monkeypatch.chdir(tmp_path)
+    assert dataset_tag("s3a://bucket/data/") == here

@@ -52,3 +52,19 @@ def test_incremental_upsert_is_independent_of_batch_boundaries(spark, sf0001):
         for end in batch_ends(marks, unit):
             result = merge_batch(spark, marks, end, "t", "p", wh)
         assert_same(result, expected)
+
+
+def test_marks_scraped_later_in_the_year_are_merged_by_the_next_run(spark, sf0001, tmp_path):
+    from curul.streaming.upsert import incremental_mark_upsert
+
+    marks = spark.read.parquet(os.path.join(sf0001, "roll_call_mark.parquet"))
+    middle = marks.selectExpr("percentile_approx(ingested_at, 0.6)").first()[0]
+    target = f"{tmp_path}/roll_call_mark.parquet"
+    spark.conf.set("curul.warehouse.dir", tempfile.mkdtemp(prefix="wh-"))
+    try:
+        for part in (marks.filter(F.col("ingested_at") <= F.lit(middle)), marks):
+            part.write.mode("overwrite").parquet(target)
+            spark.catalog.refreshByPath(target)
+            assert_same(incremental_mark_upsert(spark, str(tmp_path)), latest_per_key(keyed(part)).toPandas())
+    finally:
+        spark.conf.unset("curul.warehouse.dir")
