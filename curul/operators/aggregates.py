@@ -21,11 +21,6 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def extract_headers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct projection: one row per distinct value of ``columns``."""
-    return df.select(*columns).distinct()
-
-
 def highest_level(
     df: DataFrame,
     child: DataFrame,

@@ -111,11 +111,6 @@ def rename_by_dictionary(
     return out, n_cols, n_tables
 
 
-def remap_column(df: DataFrame, col: str, pairs: Sequence[tuple[str, str]] | Mapping[str, str]) -> DataFrame:
-    """Replace known-wrong values of ``col``; rules apply in order."""
-    return df.withColumn(col, remap_values(F.col(col), pairs))
-
-
 def override_by_key(df: DataFrame, key: str, patches: Mapping[object, Mapping[str, object]]) -> DataFrame:
     """Set columns on specific rows: ``patches`` maps a key value to
     ``{column: new value}``. A patch for an absent key does nothing and the

@@ -53,19 +53,6 @@ def prune_links(links: DataFrame, nodes: DataFrame, ends: Sequence[str], node_ke
     return out
 
 
-def relabel_members(
-    df: DataFrame, members: DataFrame, on: str, col: str, rules: Sequence[tuple[str, str]]
-) -> DataFrame:
-    """For rows whose key is in ``members``, rewrite ``col`` by the first
-    matching LIKE rule ``(pattern, new label)``; other rows keep their label."""
-    flag = members.select(on).filter(F.col(on).isNotNull()).distinct().withColumn("__member", F.lit(True))
-    joined = df.join(flag, on=on, how="left")
-    expr = F.col(col)
-    for pattern, label in reversed(list(rules)):
-        expr = F.when(F.col("__member") & F.col(col).like(pattern), F.lit(label)).otherwise(expr)
-    return joined.withColumn(col, expr).drop("__member")
-
-
 def membership_flags(
     df: DataFrame, child: DataFrame, on: str, predicates: Mapping[str, Column], dtype: str = "smallint"
 ) -> DataFrame:
@@ -117,14 +104,6 @@ def relate_by_keys(target: DataFrame, ref: DataFrame, name: str, keys: Sequence[
     return resolve_ids(target, ref, keys, keys, id_col, f"{name}_id")
 
 
-def join_profiles(hub: DataFrame, satellites: Sequence[DataFrame], on: str) -> DataFrame:
-    """Inner-join the hub with each satellite on ``on``."""
-    out = hub
-    for s in satellites:
-        out = out.join(s, on=on, how="inner")
-    return out
-
-
 def cascade_changes(
     dataset: Mapping[str, DataFrame],
     fks: Sequence[tuple[str, str, str, str]],

@@ -29,6 +29,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curul.session import shared_dir
+
 # Ship this module's functions to Python workers by value, so executors need
 # only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -110,6 +112,8 @@ def co_occurrence(
         F.col(basket).cast("string").alias("basket"),
         (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("value"),
     )
+    shared_dir(df.sparkSession)
+    items = items.checkpoint()  # read twice: to size the tiles and to fill them
     sizes = items.agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("member").alias("members"),

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, parse_date, unreadable
-from curul.functions.text import label_slug, slugify
+from curul.functions.text import blank_to_null, label_slug, slugify
 from curul.operators.filters import explode_delimited, override_by_key
+from curul.operators.joins import prune_links
 from curul.operators.graph import connected_components, pagerank
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
@@ -56,7 +57,7 @@ def bill_authorship(spark: SparkSession, root: str) -> DataFrame:
 def committees_frame(tracking: DataFrame) -> DataFrame:
     """One row per committee token of each tracking row (repeats kept)."""
     exploded = explode_delimited(tracking, "committee", ";", out="__token")
-    clean = F.nullif(F.trim(F.col("__token")), F.lit(""))
+    clean = blank_to_null(F.col("__token"))
     return exploded.select(
         "bill_id", "date",
         F.col("__token").alias("committee"),
@@ -76,8 +77,7 @@ def tracking_committees(spark: SparkSession, root: str) -> DataFrame:
 def grouped_links_frame(bill: DataFrame) -> DataFrame:
     """Grouping links whose target is a known bill (repeats and self links kept)."""
     links = bill.select(F.col("id").alias("bill_id"), F.explode("grouped_with").alias("grouped_initiative"))
-    known = bill.select(F.col("id").alias("grouped_initiative")).filter(F.col("grouped_initiative").isNotNull())
-    return links.join(known, "grouped_initiative", "left_semi").select("bill_id", "grouped_initiative")
+    return prune_links(links, bill, ["grouped_initiative"], "id").select("bill_id", "grouped_initiative")
 
 
 def grouped_initiative_links(spark: SparkSession, root: str) -> DataFrame:

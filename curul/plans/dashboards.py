@@ -92,7 +92,7 @@ def tally_mismatches(spark: SparkSession, root: str) -> DataFrame:
     votes = _headers(spark, root, VOTE).select("date", "time", "yes", "no", "abstention")
     r = F.col("result")
     counted = counts_by_roll_call(
-        read_table(spark, root, "roll_call_mark"),
+        read_table(spark, root, "roll_call_mark").filter(r.isin("SI", "NO", "ABST")),
         {"marked_yes": F.count_if(r == "SI"), "marked_no": F.count_if(r == "NO"), "marked_abstention": F.count_if(r == "ABST")},
     ).drop("rows")
     j = votes.join(counted, ["date", "time"], "left")
@@ -114,7 +114,7 @@ def quorum_shortfalls(spark: SparkSession, root: str) -> DataFrame:
     """Attendance roll calls with fewer members present than the quorum."""
     calls = _headers(spark, root, ATTENDANCE).filter(F.col("quorum").isNotNull()).select("date", "time", "quorum")
     present = counts_by_roll_call(
-        read_table(spark, root, "roll_call_mark"), {"present": F.count_if(F.col("result") == "PRE")}
+        read_table(spark, root, "roll_call_mark").filter(F.col("result") == "PRE"), {"present": F.count_if(F.col("result") == "PRE")}
     ).drop("rows")
     j = calls.join(present, ["date", "time"], "left").withColumn(
         "present", F.coalesce("present", F.lit(0)).cast("bigint")

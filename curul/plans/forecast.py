@@ -20,6 +20,9 @@ driver.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -39,7 +42,7 @@ FEATURES = ["member_logit", "group_logit", "weekday_logit", "morning"]
 def attendance_calls(marks: DataFrame) -> DataFrame:
     """One row per (member, attendance roll call): absent flag, fixed group,
     weekday and time of day."""
-    m = keyed_marks(marks, ATTENDANCE).withColumn("grp", fix_group_code(F.col("parliamentary_group")))
+    m = keyed_marks(marks, ATTENDANCE, distinct=False).withColumn("grp", fix_group_code(F.col("parliamentary_group")))
     per = m.groupBy("slug", "nd", "nt").agg(
         F.min(F.coalesce(F.col("grp"), F.lit("(none)"))).alias("grp"),
         F.max((F.coalesce(F.col("result"), F.lit("")) != "PRE").cast("int")).alias("absent"),
@@ -83,26 +86,53 @@ def date_cutoffs(calls: DataFrame) -> tuple[int, int]:
     return int(q[0]), int(q[1])
 
 
+def _scorer(calls: DataFrame, until: int, split: int) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """Fit on the calls after day ``split`` and up to day ``until``, with features
+    from the days before. Returns a function that adds ``probability`` to calls,
+    given the marks to take their features from."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    window = calls.filter((F.col("day") > split) & (F.col("day") <= until))
+    train = assembler.transform(features(calls.filter(F.col("day") <= split), window))
+    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train.select("features", F.col("absent").cast("double").alias("label")))
+
+    def score(history: DataFrame, upcoming: DataFrame) -> DataFrame:
+        scored = model.transform(assembler.transform(features(history, upcoming)))
+        return scored.withColumn("probability", vector_to_array("probability")[1])
+
+    return score
+
+
 def absence_forecast_frame(marks: DataFrame) -> DataFrame:
     calls = attendance_calls(marks).withColumn("day", F.unix_date("nd")).cache()
-    c1, c2 = date_cutoffs(calls)
-    feature_win = calls.filter(F.col("day") <= c1)
-    train_win = calls.filter((F.col("day") > c1) & (F.col("day") <= c2))
-    upcoming = calls.filter(F.col("day") > c2)
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    train = assembler.transform(features(feature_win, train_win)).select("features", F.col("absent").cast("double").alias("label"))
-    model = LogisticRegression(maxIter=50, regParam=0.01).fit(train)
-    scored = model.transform(assembler.transform(features(calls.filter(F.col("day") <= c2), upcoming)))
-    return scored.select(
+    split, until = date_cutoffs(calls)
+    score = _scorer(calls, until, split)
+    return score(calls.filter(F.col("day") <= until), calls.filter(F.col("day") > until)).select(
         F.col("slug").alias("congressperson_slug"),
         F.col("nd").alias("date"),
         F.col("nt").alias("time"),
         F.col("grp").alias("parliamentary_group"),
-        vector_to_array("probability")[1].alias("probability"),
+        "probability",
         F.col("absent").cast("boolean").alias("absent"),
     )
 
 
+def forecast_upcoming(marks: DataFrame, upcoming: list[tuple[dt.date, str]]) -> DataFrame:
+    """Probability that each member will be absent from roll calls that have not
+    taken place yet, given by date and time (``HH:MM:SS``). Members count in the
+    group of their latest mark."""
+    calls = attendance_calls(marks).withColumn("day", F.unix_date("nd")).cache()
+    split, _ = date_cutoffs(calls)
+    score = _scorer(calls, calls.agg(F.max("day")).first()[0], split)
+    planned = F.array(*[F.struct(F.lit(day).alias("nd"), F.lit(time).alias("nt")) for day, time in upcoming])
+    members = calls.groupBy("slug").agg(F.max_by("grp", F.struct("nd", "nt")).alias("grp"))
+    rows = members.select("slug", "grp", F.explode(planned).alias("c")).select("slug", "grp", "c.*")
+    rows = rows.withColumns({"weekday": F.dayofweek("nd"), "morning": (F.substring("nt", 1, 2).cast("int") < 12).cast("double")})
+    return score(calls, rows).select(
+        F.col("slug").alias("congressperson_slug"), F.col("nd").alias("date"), F.col("nt").alias("time"),
+        F.col("grp").alias("parliamentary_group"), "probability",
+    )
+
+
 def absence_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Probability of absence for each member at each roll call of the
     latest tenth of attendance dates, with what happened."""

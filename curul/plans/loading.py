@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.operators.filters import like_any, rename_by_dictionary
+from curul.operators.filters import filter_like, rename_by_dictionary
 from curul.operators.joins import cascade_changes as cascade
+from curul.operators.joins import membership_flags
+from curul.operators.setops import append_sources
 from curul.plans.profiles import WITHDRAWN_PATTERNS, hub_frame
 from curul.sinks.tables import publish_table
 from curul.sources.csv import read_csv_positional, validate
@@ -78,16 +80,8 @@ def declared_inputs_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def experience_flags_frame(hub: DataFrame, experience: DataFrame) -> DataFrame:
     """Public and private experience flags per hub candidacy; 0 without a row."""
-    flags = experience.groupBy("hoja_vida_id").agg(
-        F.max(F.coalesce("experiencia_publica", F.lit(0))).alias("p"),
-        F.max(F.coalesce("experiencia_privada", F.lit(0))).alias("q"),
-    )
-    j = hub.select("hoja_vida_id").join(flags, "hoja_vida_id", "left")
-    return j.select(
-        "hoja_vida_id",
-        F.coalesce("p", F.lit(0)).cast("smallint").alias("experiencia_publica"),
-        F.coalesce("q", F.lit(0)).cast("smallint").alias("experiencia_privada"),
-    )
+    met = {c: F.col(c) == 1 for c in ("experiencia_publica", "experiencia_privada")}
+    return membership_flags(hub.select("hoja_vida_id"), experience, "hoja_vida_id", met)
 
 
 def experience_flags(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -115,10 +109,7 @@ def rename_to_english(spark: SparkSession, root: str) -> DataFrame:
                 F.col("rows").cast("bigint").alias("rows"),
             )
         )
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return append_sources(reports)
 
 
 def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +118,7 @@ def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
     names = ["candidate"] + [c for c, _, _, _ in CANDIDACY_KEYS]
     data = read_tables(spark, root, names)
     withdrawn = (
-        data["candidate"].filter(F.coalesce(like_any("expediente_estado", WITHDRAWN_PATTERNS), F.lit(False)))
+        filter_like(data["candidate"], "expediente_estado", WITHDRAWN_PATTERNS)
         .select("hoja_vida_id").distinct()
     )
     after = cascade(data, CANDIDACY_KEYS, deleted={"candidate": withdrawn})
@@ -138,7 +129,4 @@ def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
         )
         reports.append(tagged.agg(F.sum("b").cast("bigint").alias("rows_before"), F.sum("a").cast("bigint").alias("rows_after"))
                        .select(F.lit(n).alias("table_name"), "rows_before", "rows_after"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return append_sources(reports)

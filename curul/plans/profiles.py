@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from curul.functions.parse import amount_unreadable, fill_placeholder, parse_amount, parse_date
 from curul.functions.text import digits_to_int, person_slug
-from curul.operators.aggregates import concat_group, count_children, highest_level, sum_children
-from curul.operators.checks import check_foreign_key, check_unique, enforce
+from curul.operators.aggregates import concat_group, count_children, dedupe_rows, highest_level, sum_children
+from curul.operators.checks import check_foreign_key, check_unique
 from curul.operators.filters import exclude_like, filter_list_head, flag_in_list, like_any
 from curul.plans import duckdb_sql as q
 from curul.sinks.tables import publish_table
@@ -426,7 +426,7 @@ def dedupe_profile_children(spark: SparkSession, root: str) -> DataFrame:
     reports = []
     for name in PROFILE_CHILD_TABLES:
         raw = read_table(spark, root, name)
-        written = publish_table(raw.distinct(), name)
+        written = publish_table(dedupe_rows(raw), name)
         counted = raw.select(F.lit(1).alias("i"), F.lit(0).alias("o")).unionByName(
             written.select(F.lit(0).alias("i"), F.lit(1).alias("o"))
         )

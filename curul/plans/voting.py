@@ -27,18 +27,20 @@ POSITIONS = {"SI": 1, "NO": 2, "ABST": 3}
 ABSENCES = ["AUS", "FA"]
 
 
-def keyed_marks(marks: DataFrame, kind: str | None) -> DataFrame:
-    """Distinct marks with roll-call key and member slug; rows with an
+def keyed_marks(marks: DataFrame, kind: str | None, distinct: bool = True) -> DataFrame:
+    """Marks with roll-call key and member slug, exact repeats once unless the
+    caller's aggregates ignore them anyway (``distinct`` false); rows with an
     unreadable key or an empty slug are dropped. The slug is computed once
     per distinct label and joined back (labels are few, marks many)."""
-    m = with_roll_call_key(distinct_marks(marks, kind)).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-    return m.join(label_slugs(m), "congressperson")
+    rows = marks if kind is None else marks.filter(F.col("kind") == kind)
+    m = with_roll_call_key(distinct_marks(rows) if distinct else rows).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
+    return m.join(label_slugs(rows), "congressperson")
 
 
 def member_positions(marks: DataFrame) -> DataFrame:
     """One position per (member, vote); a member with two different
     positions in one vote has none there."""
-    v = keyed_marks(marks, VOTE).filter(F.col("result").isin(list(POSITIONS)))
+    v = keyed_marks(marks, VOTE, distinct=False).filter(F.col("result").isin(list(POSITIONS)))
     per = v.groupBy("slug", "nd", "nt").agg(F.min("result").alias("lo"), F.max("result").alias("hi"))
     code = F.lit(None).cast("int")
     for pos, c in POSITIONS.items():
@@ -107,7 +109,7 @@ def member_group_loyalty(spark: SparkSession, root: str) -> DataFrame:
 def group_switches(spark: SparkSession, root: str) -> DataFrame:
     """Members whose group changed over time: first and last group and the
     number of changes between consecutive (roll call, group) entries."""
-    m = keyed_marks(read_table(spark, root, "roll_call_mark"), None)
+    m = keyed_marks(read_table(spark, root, "roll_call_mark"), None, distinct=False)
     g = fix_group_code(F.col("parliamentary_group"))
     entries = m.filter(g.isNotNull()).select(
         "slug", "nd", "nt", g.alias("grp"), month_label(F.col("nd")).alias("chunk")
@@ -137,7 +139,7 @@ def group_switches(spark: SparkSession, root: str) -> DataFrame:
 
 def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive unexcused absences per member."""
-    m = keyed_marks(read_table(spark, root, "roll_call_mark"), ATTENDANCE)
+    m = keyed_marks(read_table(spark, root, "roll_call_mark"), ATTENDANCE, distinct=False)
     calls = m.groupBy("slug", "nd", "nt").agg(F.max(F.col("result").isin(ABSENCES).cast("int")).alias("a"))
     calls = calls.withColumn("chunk", month_label(F.col("nd")))
     # level 1: runs inside each (member, month) chunk

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.parse import parse_date
+from curul.session import shared_dir
 from curul.sinks.tables import merge_by_key, read_latest
 
 TRACKING_SCHEMA = "bill_id string, date string, committee string, status string, detail string, ingested_at timestamp"
@@ -45,6 +46,7 @@ def start_bill_status(
         F.min(F.when(d.isNotNull(), order)).alias("latest"), F.count(F.lit(1)).alias("tracking_rows")
     )
     ids = bill.select(F.col("id").alias("bill_id"))
+    shared_dir(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         known = batch.join(ids, "bill_id", "left_semi").select(
@@ -53,7 +55,8 @@ def start_bill_status(
             F.trim(F.col("latest.s")).alias("status"),
             F.col("tracking_rows").cast("bigint").alias("tracking_rows"),
         )
-        merge_by_key(known, table, ["id"], warehouse)
+        # the merge reads the batch twice; without a checkpoint the stateful plan would run twice
+        merge_by_key(known.checkpoint(), table, ["id"], warehouse)
 
     writer = per_bill.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,3 +10,17 @@ def test_forecast_beats_constant_rate_on_held_out_roll_calls(spark, sf001):
     # the constant forecast is even given the held-out rate itself
     brier_constant = ((y.mean() - y) ** 2).mean()
     assert brier_model < brier_constant
+
+
+def test_roll_calls_without_marks_get_a_forecast(spark, sf001):
+    import datetime as dt
+    import os
+
+    from curul.plans.forecast import attendance_calls, forecast_upcoming
+
+    marks = spark.read.parquet(os.path.join(sf001, "roll_call_mark.parquet"))
+    planned = [(dt.date(2030, 1, 8), "09:00:00"), (dt.date(2030, 1, 9), "15:30:00")]
+    got = forecast_upcoming(marks, planned).collect()
+    members = attendance_calls(marks).select("slug").distinct().count()
+    assert len(got) == 2 * members and {(r["date"], r["time"]) for r in got} == set(planned)
+    assert all(0 < r["probability"] < 1 for r in got)

@@ -165,3 +165,15 @@ def test_surrogate_keys_are_stable_and_unique(spark):
     two = add_surrogate_key(df.repartition(3).orderBy(F.rand(1)), "t", ["k"], unique=False)
     assert one.select("id").distinct().count() == 4
     assert sorted(r["id"] for r in one.collect()) == sorted(r["id"] for r in two.collect())
+
+
+def test_casts_unions_and_pattern_filters(spark):
+    from curul.operators.filters import cast_columns, filter_like
+    from curul.operators.setops import append_sources
+
+    rows = spark.createDataFrame([("1", "abc"), ("2", None)], "n string, t string")
+    typed = cast_columns(rows, {"n": "int"})
+    assert [f.dataType.simpleString() for f in typed.schema] == ["int", "string"]
+    assert [r["n"] for r in filter_like(typed, "t", ["%b%", "x%"]).collect()] == [1]
+    both = append_sources([typed, spark.createDataFrame([(3,)], "n int")])
+    assert sorted((r["n"], r["t"]) for r in both.filter("t IS NULL").collect()) == [(2, None), (3, None)]

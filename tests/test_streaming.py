@@ -68,3 +68,14 @@ def test_marks_scraped_later_in_the_year_are_merged_by_the_next_run(spark, sf000
             assert_same(incremental_mark_upsert(spark, str(tmp_path)), latest_per_key(keyed(part)).toPandas())
     finally:
         spark.conf.unset("curul.warehouse.dir")
+
+
+def test_bill_status_stream_goes_on_after_a_restart(spark, sf0001):
+    bill = spark.read.parquet(os.path.join(sf0001, "bill.parquet"))
+    tracking = spark.read.parquet(os.path.join(sf0001, "bill_tracking.parquet"))
+    run = tempfile.mkdtemp(prefix="stream-")
+    src, ck, wh = f"{run}/src", f"{run}/ck", f"{run}/wh"
+    for first, last in ((0, 2), (2, 4)):
+        _stage(tracking, src, 4, first, last)
+        start_bill_status(spark, src, bill, ck, table="s", warehouse=wh, files_per_batch=2).awaitTermination()
+    assert_same(current_status(spark, bill, "s", wh), current_status_frame(bill, tracking).toPandas())
