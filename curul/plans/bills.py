@@ -205,7 +205,10 @@ def bill_time_to_approval(spark: SparkSession, root: str) -> DataFrame:
 
 def author_productivity(spark: SparkSession, root: str) -> DataFrame:
     """Lead and co-authored bills per member slug, and the first bill date."""
-    bill = read_table(spark, root, "bill")
+    return productivity_frame(read_table(spark, root, "bill"))
+
+
+def productivity_frame(bill: DataFrame) -> DataFrame:
     authors = authorship_frame(bill).filter(valid_slug(F.col("congressperson_slug")))
     per_bill = authors.groupBy("congressperson_slug", "bill_id").agg(
         F.min("position").alias("first_position")

@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curul.functions.parse import parse_date
 from curul.operators.filters import filter_like, rename_by_dictionary
 from curul.operators.joins import cascade_changes as cascade
 from curul.operators.joins import membership_flags
 from curul.operators.setops import append_sources
 from curul.plans.profiles import WITHDRAWN_PATTERNS, hub_frame
 from curul.sinks.tables import publish_table
-from curul.sources.csv import read_csv_positional, validate
+from curul.sources.csv import read_csv_by_header, read_csv_positional, validate
 from curul.sources.parquet import read_tables
 
 # Declared schemas of the bundled CSV inputs, in file field order.
@@ -91,6 +92,12 @@ def experience_flags(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return experience_flags_frame(hub_frame(t["candidate"], t["elected"]), exp)
 
 
+def plenary_calendar(spark: SparkSession, path: str) -> DataFrame:
+    """The calendar of plenary days from a CSV file without a declared schema:
+    its text columns as stored and a typed ``date``, NULL where unreadable."""
+    return read_csv_by_header(spark, path).withColumn("date", parse_date(F.col("date")))
+
+
 def rename_to_english(spark: SparkSession, root: str) -> DataFrame:
     """Rename the raw profile tables' columns, then the tables, through the
     dictionaries, and publish them under their new names; report each table's

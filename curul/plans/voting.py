@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, month_label
+from curul.functions.text import label_slug
 from curul.operators.graph import connected_components
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
-from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, label_slugs, with_roll_call_key
+from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, label_slugs, per_label_valid, with_roll_call_key
 from curul.sources.parquet import read_table
 
 # Vote positions and their integer codes for the pair kernel.
@@ -83,29 +84,32 @@ def group_cohesion(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def member_group_loyalty(spark: SparkSession, root: str) -> DataFrame:
-    """Share of a member's yes/no votes that matched their group's majority."""
-    marks = read_table(spark, root, "roll_call_mark")
-    counts = group_vote_counts(marks)
-    majority = counts.select(
-        "parliamentary_group", "nd", "nt",
-        F.when(F.col("y") > F.col("n"), F.lit("SI")).when(F.col("n") > F.col("y"), F.lit("NO")).alias("majority"),
-    ).filter(F.col("majority").isNotNull())
-    v = keyed_marks(marks, VOTE).filter(F.col("result").isin("SI", "NO")).withColumn(
-        "parliamentary_group", fix_group_code(F.col("parliamentary_group"))
-    ).filter(F.col("parliamentary_group").isNotNull())
-    j = v.join(majority, ["parliamentary_group", "nd", "nt"])
-    per_label = j.groupBy("slug").agg(
-        F.count(F.lit(1)).alias("votes"), F.count_if(F.col("result") == F.col("majority")).alias("with_group")
+def loyalty_frame(marks: DataFrame) -> DataFrame:
+    """Per member: yes and no votes in which their group had a majority, and how
+    many matched it. Marks are counted per label once; a window over those
+    counts gives each group's majority, so the marks are read a single time."""
+    cast = distinct_marks(marks, VOTE).filter(F.col("result").isin("SI", "NO") & F.col("parliamentary_group").isNotNull())
+    counts = cast.groupBy("date", "time", "parliamentary_group", "congressperson").agg(
+        F.count_if(F.col("result") == "SI").alias("y"), F.count_if(F.col("result") == "NO").alias("n")
+    )
+    keyed = with_roll_call_key(counts).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
+    group = Window.partitionBy(fix_group_code(F.col("parliamentary_group")), "nd", "nt")
+    lead = keyed.withColumn("lead", F.sum(F.col("y") - F.col("n")).over(group)).filter("lead <> 0")
+    per_label = lead.groupBy("congressperson").agg(
+        F.sum(F.col("y") + F.col("n")).alias("votes"), F.sum(F.when(F.col("lead") > 0, F.col("y")).otherwise(F.col("n"))).alias("with_group")
     )
-    return per_label.select(
-        F.col("slug").alias("congressperson_slug"),
-        F.col("votes").cast("bigint").alias("votes"),
-        F.col("with_group").cast("bigint").alias("with_group"),
-        (F.col("with_group").cast("double") / F.col("votes").cast("double")).alias("loyalty"),
+    slugged = per_label.withColumn("slug", label_slug(F.col("congressperson"))).filter(per_label_valid(F.col("slug"), F.col("votes")))
+    return slugged.groupBy(F.col("slug").alias("congressperson_slug")).agg(
+        F.sum("votes").alias("votes"), F.sum("with_group").alias("with_group"),
+        (F.sum("with_group").cast("double") / F.sum("votes").cast("double")).alias("loyalty"),
     )
 
 
+def member_group_loyalty(spark: SparkSession, root: str) -> DataFrame:
+    """Share of a member's yes/no votes that matched their group's majority."""
+    return loyalty_frame(read_table(spark, root, "roll_call_mark"))
+
+
 def group_switches(spark: SparkSession, root: str) -> DataFrame:
     """Members whose group changed over time: first and last group and the
     number of changes between consecutive (roll call, group) entries."""

@@ -5,7 +5,7 @@ files may differ from the column names. An unquoted empty field is NULL and
 a quoted empty field is '' (the difference matters to placeholder rules).
 Any malformed row aborts the load; because Spark only parses the columns a
 plan uses, ``validate`` forces every column of every row to be parsed once.
-``multiLine`` is left off so large files still split across tasks.
+``multiLine`` is left off there so large files still split across tasks.
 """
 
 from __future__ import annotations
@@ -58,9 +58,12 @@ def read_csv_positional(
     return df.select(*out)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV letting Spark infer the column types (one extra pass)."""
-    return spark.read.options(header=True, inferSchema=True, escape='"').csv(path)
+def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV without a declared schema: columns are named by the
+    header and hold the text as it stands, line breaks and outer spaces
+    included. Only empty text is NULL; nothing is guessed to be a number."""
+    read = spark.read.options(header=True, escape='"', multiLine=True, mode="FAILFAST", nullValue=UNUSED_NULL_MARK).csv(path)
+    return read.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in read.columns])
 
 
 def validate(df: DataFrame) -> int:

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from curul.plans import insights as I
+from curul.plans import summaries as S
 from curul.plans import workbook as W
 from tests.oracle import assert_same, duck
 
@@ -17,6 +18,8 @@ CASES = [
     (I.votes_lost_by_absence, I.VOTES_LOST_BY_ABSENCE_SQL),
     (I.group_topic_support, I.GROUP_TOPIC_SUPPORT_SQL),
     (I.bill_plenary_votes, I.BILL_PLENARY_VOTES_SQL),
+    (S.member_scorecard, S.MEMBER_SCORECARD_SQL),
+    (S.legislature_report, S.LEGISLATURE_REPORT_SQL),
 ]
 
 

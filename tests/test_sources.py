@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import sqlite3
 import tempfile
@@ -5,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from curul.plans.loading import plenary_calendar
 from curul.functions.markdown import markdown_to_html
 from curul.operators.filters import rename_by_dictionary, rename_columns
 from curul.operators.joins import cascade_changes
@@ -114,3 +116,13 @@ def test_cascade_deletes_down_two_levels(spark):
     moved = cascade_changes({"parent": parent, "child": child, "grand": grand}, fks,
                             rekeyed={"parent": spark.createDataFrame([(1, 7)], "old int, new int")})
     assert sorted(r["pid"] for r in moved["child"].collect() if r["pid"] is not None) == [2, 7]
+
+
+def test_csv_by_header_keeps_text_as_it_stands(spark, tmp_path):
+    # invented rows with everything that a careless CSV reader would alter
+    (tmp_path / "days.csv").write_bytes(
+        'period,legislature,date\n"007"," a, ""b""\nñ ","2021-07-27"\n1.50,,27/07/2021\n"","x\\",soon\n'.encode()
+    )
+    rows = [tuple(r) for r in plenary_calendar(spark, str(tmp_path / "days.csv")).collect()]
+    day = dt.date(2021, 7, 27)
+    assert rows == [("007", ' a, "b"\nñ ', day), ("1.50", None, day), (None, "x\\", None)]
