@@ -43,17 +43,24 @@ def fit_dictionaries(
     of the text, of which the first ``sample_chars`` characters count. Rows
     without a text or a label take no part.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    shares = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
-    start = F.substring("text", 1, sample_chars)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().withColumn("h", F.xxhash64("text"))
+    # Texts are counted by ranges of the hash first, so that only the few ranges that hold the sample are sorted.
+    part = F.shiftright("h", 48)
+    counts = rows.groupBy("lang", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    enough = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) >= sample_texts
+    shares = counts.withColumn("last", F.when(enough, F.col("part"))).groupBy("lang").agg(
+        F.sum("n").alias("n"), F.coalesce(F.min("last"), F.max("part")).alias("last")
+    ).collect()
+    limits = labelled.sparkSession.createDataFrame([(r["lang"], r["last"]) for r in shares], "lang string, last bigint")
+    order = Window.partitionBy("lang").orderBy("h", "text")
     picked = (
-        rows.select("lang", start.alias("text"))
+        rows.join(limits, "lang").filter(part <= F.col("last"))
+        .select("lang", "h", F.substring("text", 1, sample_chars).alias("text"))
         .withColumn("k", F.row_number().over(order))
         .filter(F.col("k") <= sample_texts)
         .orderBy("lang", "k")
     )
-    samples: dict[str, list[str]] = {lang: [] for lang in sorted(shares, key=lambda x: (-shares[x], x))}
+    samples: dict[str, list[str]] = {lang: [] for n, lang in sorted((-r["n"], r["lang"]) for r in shares)}
     for row in picked.collect():
         samples[row["lang"]].append(plain(row["text"]))
     return {lang: " ".join(texts).encode("utf-8", "replace")[:dictionary_bytes] for lang, texts in samples.items()}

@@ -12,9 +12,10 @@ Everything here is DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curul.llm.common import stored
 from curul.session import shared_dir
 
 LINK = r"(?i)href\s*=\s*[\"']?(?:https?:)?//([^/\"'?#\s>]+)"
@@ -110,7 +111,9 @@ def judge_urls(
     counts = ruled.filter("r IS NOT NULL").groupBy("host").agg(
         F.count_if(F.col("r.verdict") == "allow").alias("good"), F.count_if(F.col("r.verdict") == "block").alias("bad")
     )
-    share = lambda c: F.coalesce(F.col(c) / F.nullif(F.sum(c).over(Window.partitionBy()), F.lit(0)), F.lit(0.0))
+    counts = stored(counts, "judged-hosts")
+    totals = counts.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).first()
+    share = lambda c: (F.col(c) / F.lit(totals[c] or 1)).cast("double")
     seeds = counts.select("host", share("good").alias("trust"), share("bad").alias("distrust"))
     ranks = propagate(host_edges(pages, url_col, html_col), seeds)
     bad = F.coalesce(F.col("distrust") > threshold * F.col("trust"), F.lit(False))
