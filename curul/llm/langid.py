@@ -51,10 +51,12 @@ def fit_dictionaries(
     shares = counts.withColumn("last", F.when(enough, F.col("part"))).groupBy("lang").agg(
         F.sum("n").alias("n"), F.coalesce(F.min("last"), F.max("part")).alias("last")
     ).collect()
-    limits = labelled.sparkSession.createDataFrame([(r["lang"], r["last"]) for r in shares], "lang string, last bigint")
+    if not shares:
+        return {}
+    last = F.create_map(*[F.lit(v) for r in shares for v in (r["lang"], r["last"])])[F.col("lang")]
     order = Window.partitionBy("lang").orderBy("h", "text")
     picked = (
-        rows.join(limits, "lang").filter(part <= F.col("last"))
+        rows.filter(part <= last)
         .select("lang", "h", F.substring("text", 1, sample_chars).alias("text"))
         .withColumn("k", F.row_number().over(order))
         .filter(F.col("k") <= sample_texts)
