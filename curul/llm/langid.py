@@ -39,25 +39,28 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """Sample text of each language, the most frequent language first.
 
-    The sample is bounded: ``sample_texts`` texts a language, chosen by a hash
-    of the text, of which the first ``sample_chars`` characters count. Rows
-    without a text or a label take no part.
+    The sample is bounded: ``sample_texts`` different texts a language, chosen by
+    a hash of the text, of which the first ``sample_chars`` characters count.
+    However many copies a text has, it is sampled once. Rows without a text or a
+    label take no part.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna().withColumn("h", F.xxhash64("text"))
     # Texts are counted by ranges of the hash first, so that only the few ranges that hold the sample are sorted.
     part = F.shiftright("h", 48)
-    counts = rows.groupBy("lang", part.alias("part")).agg(F.count(F.lit(1)).alias("n"))
-    enough = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) >= sample_texts
+    copies = rows.groupBy("lang", "h").agg(F.count(F.lit(1)).alias("n"))
+    counts = copies.groupBy("lang", part.alias("part")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts"))
+    enough = F.sum("texts").over(Window.partitionBy("lang").orderBy("part")) >= sample_texts
     shares = counts.withColumn("last", F.when(enough, F.col("part"))).groupBy("lang").agg(
         F.sum("n").alias("n"), F.coalesce(F.min("last"), F.max("part")).alias("last")
     ).collect()
     if not shares:
         return {}
     last = F.create_map(*[F.lit(v) for r in shares for v in (r["lang"], r["last"])])[F.col("lang")]
-    order = Window.partitionBy("lang").orderBy("h", "text")
+    order = Window.partitionBy("lang").orderBy("h")
     picked = (
         rows.filter(part <= last)
-        .select("lang", "h", F.substring("text", 1, sample_chars).alias("text"))
+        .groupBy("lang", "h")
+        .agg(F.min(F.substring("text", 1, sample_chars)).alias("text"))
         .withColumn("k", F.row_number().over(order))
         .filter(F.col("k") <= sample_texts)
         .orderBy("lang", "k")

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from curul.llm import bpe, exact_dedup, langid, line_dedup, mixing, shards, simhash
@@ -226,6 +227,16 @@ def test_language_of_held_out_documents(spark, sf001, docs, empty):
     assert langid.identify(empty, langid.fit_dictionaries(empty.withColumnRenamed("source", "lang"))).count() == 0
 
 
+def test_language_sample_takes_each_text_once(spark):
+    # texts made up for the test, each with more copies than the sample has places
+    texts = [(f"only{chr(97 + i)} some words", lang) for i in range(12) for lang in ("en", "fr")]
+    copies = spark.createDataFrame(texts, "text string, lang string").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(450))))
+    known = langid.fit_dictionaries(copies.unionByName(copies.filter("lang = 'fr'").limit(1)))
+    assert list(known) == ["fr", "en"]
+    for sample in known.values():
+        assert sorted(w for w in sample.decode().split() if w.startswith("only")) == [f"only{chr(97 + i)}" for i in range(12)]
+
+
 def test_shards_hold_every_document_in_permuted_order(spark, docs, rows, empty, tmp_path):
     ranks, length, each = shards.read_ranks(Q.tokenizer_file("byte_bpe_50k.tiktoken")), 128, 50
     index = shards.write_training_shards(docs, str(tmp_path / "a"), ranks, length=length, shard_sequences=each).collect()
