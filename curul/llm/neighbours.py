@@ -206,14 +206,15 @@ def nearest(
     among them, are candidates. Returns ``query_id``, ``rank`` (from 1),
     ``vec_id`` and ``score``, the cosine in double precision; ties go to the
     smaller id. Equal vectors are indexed once with their smallest ids, so copies
-    neither crowd the graph nor the result. Vectors that are null or zero or have
-    null or non-finite components, and rows without an id, take no part; vectors
-    meet only others of their length.
+    neither crowd the graph nor the result. Rows that repeat an id with its vector
+    count once; an id with different vectors stands for each of them. Vectors that
+    are null or zero or have null or non-finite components, and rows without an id,
+    take no part; vectors meet only others of their length.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vec_col).alias("vec"), is_query.alias("asks"))
     rows = rows.filter(usable(F.col("vec")) & F.col("id").isNotNull())
     same = F.row_number().over(Window.partitionBy("vec").orderBy("id"))
-    distinct = rows.select("id", "vec").withColumn("copy", same).filter(F.col("copy") <= count + 1)
+    distinct = rows.select("id", "vec").distinct().withColumn("copy", same).filter(F.col("copy") <= count + 1)
     distinct = distinct.groupBy("vec").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     totals = rows.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asks")).first()
     shards, blocks = math.ceil(max(totals["all"], 1) / shard_vectors), math.ceil(max(totals["asks"], 1) / query_block)
@@ -229,7 +230,7 @@ def nearest(
         "graph",
     )
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = rows.filter("asks").select(
+    asked = rows.filter("asks").select("id", "vec").distinct().select(
         "id", "vec", F.size("vec").alias("dims"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"), every(shards).alias("shard")
     )
     keys = ["dims", "shard", "block"]

@@ -44,6 +44,18 @@ def test_neighbours(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_count_repeated_rows_once(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(12)]
+    rows += [(i, rows[1][1]) for i in range(12, 15)]
+    repeated = rows + [rows[0]] + [rows[1]] * 6 + [rows[5]]
+    found = []
+    for table in (rows, repeated):
+        nearest = neighbours.nearest(spark.createDataFrame(table, "vec_id long, embedding array<float>"), F.col("vec_id").isin(0, 12))
+        found.append([tuple(r)[:3] for r in nearest.orderBy("query_id", "rank").collect()])
+    assert len(found[0]) == 10 and found[1] == found[0]
+
+
 def test_neighbours_of_the_given_table(spark, sf001):
     import os
     table = spark.read.parquet(os.path.join(sf001, "embeddings.parquet"))
