@@ -78,6 +78,19 @@ def test_exact_groups_count_repeated_rows_once_and_take_null_ids(spark):
     assert got == {(1, 1, 2), (None, 1, 2), (None, None, 1), (2, 2, 1)}
 
 
+def test_exact_groups_name_every_document(docs, rows, monkeypatch):
+    named, name = [], exact_dedup._named
+    monkeypatch.setattr(exact_dedup, "_named", lambda rows, by: named.append(rows) or name(rows, by))
+    exact_dedup.exact_groups(docs)
+    assert {r["id"] for r in named[0].select("id").collect()} == {r[0] for r in rows}
+
+
+def test_exact_groups_tell_blocks_of_one_hash_apart(docs, monkeypatch):
+    expected = sorted(exact_dedup.exact_groups(docs, block_chars=1_000).collect())
+    monkeypatch.setattr(exact_dedup, "block_hash", lambda block: F.xxhash64(block) % 3)
+    assert sorted(exact_dedup.exact_groups(docs, block_chars=1_000).collect()) == expected
+
+
 def fingerprint(text, width=4):
     lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     own = WORD.findall(lower)
