@@ -1,7 +1,7 @@
 """Corpus preparation jobs over a dataset folder.
 
 Each job is a function of the session and a folder that holds ``documents``,
-``embeddings`` and ``pages`` as Parquet tables, and applies one operator to the
+``embeddings``, ``pages``, ``benchmark`` and ``labels`` as Parquet tables, and applies one operator to the
 whole table.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.llm import bpe, exact_dedup, langid, line_dedup, mixing, neighbours, shards, simhash, url_filter
+from curul.llm import bpe, exact_dedup, langid, line_dedup, mixing, neighbours, ranked_search, shards, simhash, url_filter
 from curul.llm.common import new_path
 from curul.sources.parquet import read_table
 
@@ -96,3 +96,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(read_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find where it has leaked into the corpus."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
