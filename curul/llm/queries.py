@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.llm import bpe, exact_dedup, langid, line_dedup, mixing, neighbours, ranked_search, shards, simhash, url_filter
+from curul.llm import bpe, exact_dedup, langid, line_dedup, mixing, neighbours, ranked_search, shards, simhash, toxicity, url_filter
 from curul.llm.common import new_path
 from curul.sources.parquet import read_table
 
@@ -101,3 +101,12 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, to find where it has leaked into the corpus."""
     return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three documents in four."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit(docs.filter(~held_out), read_table(spark, root, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
