@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -104,6 +104,23 @@ def relate_by_keys(target: DataFrame, ref: DataFrame, name: str, keys: Sequence[
     return resolve_ids(target, ref, keys, keys, id_col, f"{name}_id")
 
 
+def periods(df: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """``(key, value, since, until)``: how long each key kept its value, from rows that
+    state it at times ``at`` (one row per key and time). The last period is open."""
+    order = Window.partitionBy(key).orderBy(at)
+    row = F.row_number().over(order)
+    changed = df.withColumn("__new", (row == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(order))).filter("__new")
+    return changed.select(key, value, F.col(at).alias("since"), F.lead(at).over(order).alias("until"))
+
+
+def value_as_of(df: DataFrame, held: DataFrame, key: str, at: str, value: str) -> DataFrame:
+    """``df`` with the value that each row's key had at the row's time, from
+    ``periods``; NULL before the first period and for rows without a time."""
+    h = held.select(F.col(key).alias("__key"), value, "since", "until")
+    within = (F.col(at) >= F.col("since")) & (F.col("until").isNull() | (F.col(at) < F.col("until")))
+    return df.join(h, (F.col(key) == F.col("__key")) & within, "left").drop("__key", "since", "until")
+
+
 def cascade_changes(
     dataset: Mapping[str, DataFrame],
     fks: Sequence[tuple[str, str, str, str]],

@@ -10,19 +10,19 @@ counted with the tiled co-occurrence operator, never a per-bill self-join.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, parse_date, unreadable
 from curul.functions.text import blank_to_null, label_slug, slugify
 from curul.operators.filters import explode_delimited, override_by_key
-from curul.operators.joins import prune_links
+from curul.operators.joins import periods, prune_links, value_as_of
 from curul.operators.graph import connected_components, pagerank
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
-from curul.plans.sessions import valid_slug
+from curul.plans.sessions import label_slugs, valid_slug, with_roll_call_key
 from curul.session import dataset_tag
 from curul.sinks.tables import merge_by_key, publish_table
 from curul.sources.parquet import read_table
@@ -37,15 +37,17 @@ APPROVAL_STATES = ["APROBADO", "PUBLICADO EN EL DIARIO OFICIAL"]
 TRACKING_COLUMNS = ["bill_id", "date", "committee", "status", "detail", "ingested_at"]
 
 
-def authorship_frame(bill: DataFrame) -> DataFrame:
-    """One row per author of each bill, with list position and member slug."""
-    exploded = bill.select(F.col("id").alias("bill_id"), F.posexplode("authors").alias("pos", "congressperson"))
+def authorship_frame(bill: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per author of each bill, with list position and member slug.
+    ``carried`` names columns of the bill to repeat on every row."""
+    exploded = bill.select(F.col("id").alias("bill_id"), *carried, F.posexplode("authors").alias("pos", "congressperson"))
     return exploded.select(
         "bill_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         "congressperson",
         F.when(F.col("pos") == 0, F.lit("AUTOR")).otherwise(F.lit("COAUTOR")).alias("authorship_type"),
         label_slug(F.col("congressperson")).alias("congressperson_slug"),
+        *carried,
     )
 
 
@@ -222,6 +224,60 @@ def productivity_frame(bill: DataFrame) -> DataFrame:
     )
 
 
+def group_periods(marks: DataFrame) -> DataFrame:
+    """Which parliamentary group each member belonged to, and when: the group of the
+    day's last roll call, the smallest code if that one shows several."""
+    m = with_roll_call_key(marks.filter("parliamentary_group IS NOT NULL")).select(
+        "congressperson", F.col("nd").alias("date"), F.col("nt").alias("time"), fix_group_code(F.col("parliamentary_group")).alias("group")
+    ).filter("date IS NOT NULL AND time IS NOT NULL")
+    calls = m.groupBy("congressperson", "date", "time").agg(F.min("group").alias("group"))
+    slugged = calls.join(label_slugs(calls), "congressperson")
+    # the greatest time wins, then the smallest code
+    latest = F.max_by("group", "time")
+    per_call = slugged.groupBy("slug", "date", "time").agg(F.min("group").alias("group"))
+    days = per_call.groupBy("slug", "date").agg(latest.alias("author_group"))
+    return periods(days, "slug", "date", "author_group")
+
+
+def author_groups_frame(bill: DataFrame, marks: DataFrame) -> DataFrame:
+    """Authors of bills with their group on the day of presentation, and whether it
+    differs from the group that proposed the bill."""
+    typed = bill.withColumns({
+        "presentation_date": parse_date(F.col("presentation_date")), "bill_group": fix_group_code(F.col("parliamentary_group")),
+    })
+    authors = authorship_frame(typed, ["presentation_date", "bill_group"])
+    held = group_periods(marks).withColumnRenamed("slug", "congressperson_slug")
+    found = value_as_of(authors, held, "congressperson_slug", "presentation_date", "author_group")
+    return found.select(
+        "bill_id", "position", "congressperson_slug", "presentation_date", "author_group",
+        (F.col("author_group") != F.col("bill_group")).alias("across"),
+    )
+
+
+def author_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Who signed bills across group lines."""
+    return author_groups_frame(read_table(spark, root, "bill"), read_table(spark, root, "roll_call_mark"))
+
+
+def status_paths_frame(tracking: DataFrame) -> DataFrame:
+    """How often one status follows another on the way of a bill, in how many bills,
+    and the median number of days from the start of the one to the start of the other."""
+    rows = tracking.distinct().select(
+        "bill_id", parse_date(F.col("date")).alias("date"), slugify(F.col("status")).alias("status"), F.col("status").alias("text"), "ingested_at"
+    ).filter("date IS NOT NULL AND status != ''")
+    steps = Window.partitionBy("bill_id").orderBy("date", "ingested_at", F.desc("text"))
+    stays = rows.withColumn("before", F.lag("status").over(steps)).filter("before IS NULL OR before != status")
+    changes = stays.select("bill_id", F.col("before").alias("from_status"), F.col("status").alias("to_status"), F.date_diff("date", F.lag("date").over(steps)).alias("days"))
+    return changes.filter("from_status IS NOT NULL").groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("bill_id").alias("bills"), F.median("days").alias("median_days")
+    )
+
+
+def bill_status_paths(spark: SparkSession, root: str) -> DataFrame:
+    """How bills move through Congress."""
+    return status_paths_frame(read_table(spark, root, "bill_tracking"))
+
+
 def bill_group_codes_frame(bill: DataFrame, marks: DataFrame) -> DataFrame:
     """Bills whose fixed proposing group code is not a known group code."""
     known = (
@@ -391,6 +447,40 @@ SELECT id, {q.fixed_group('parliamentary_group')} AS parliamentary_group FROM bi
 WHERE parliamentary_group IS NOT NULL AND {q.fixed_group('parliamentary_group')} NOT IN (SELECT g FROM k WHERE g IS NOT NULL)
 """
 
+AUTHOR_GROUPS_SQL = f"""
+WITH m AS (
+  SELECT {q.label_slug('congressperson')} AS slug, {q.any_date('date')} AS d, {q.clock('time')} AS t, {q.fixed_group('parliamentary_group')} AS g
+  FROM roll_call_mark WHERE parliamentary_group IS NOT NULL
+),
+a AS (
+  SELECT id AS bill_id, unnest(range(1, len(authors) + 1))::INTEGER AS position, unnest(authors) AS author,
+    {q.any_date('presentation_date')} AS presentation_date, {q.fixed_group('parliamentary_group')} AS bill_group FROM bill
+),
+s AS (SELECT *, {q.label_slug('author')} AS congressperson_slug FROM a),
+latest AS (
+  SELECT s.congressperson_slug, s.presentation_date, arg_min(m.g, (-epoch(m.d)::BIGINT, -epoch(m.t::TIME)::BIGINT, m.g)) AS author_group
+  FROM (SELECT DISTINCT congressperson_slug, presentation_date FROM s WHERE congressperson_slug <> '') s
+  JOIN m ON m.slug = s.congressperson_slug AND m.d <= s.presentation_date AND m.t IS NOT NULL GROUP BY 1, 2
+)
+SELECT bill_id, position, s.congressperson_slug, s.presentation_date, author_group, author_group <> bill_group AS across
+FROM s LEFT JOIN latest ON latest.congressperson_slug = s.congressperson_slug AND latest.presentation_date = s.presentation_date
+"""
+
+BILL_STATUS_PATHS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT *, {q.any_date('date')} AS d, {q.slug('status')} AS s FROM bill_tracking
+),
+o AS (
+  SELECT *, lag(s) OVER w AS before FROM r WHERE d IS NOT NULL AND s <> '' WINDOW w AS (PARTITION BY bill_id ORDER BY d, ingested_at, status DESC)
+),
+stays AS (
+  SELECT *, lag(d) OVER w AS since FROM o WHERE before IS NULL OR before <> s WINDOW w AS (PARTITION BY bill_id ORDER BY d, ingested_at, status DESC)
+)
+SELECT before AS from_status, s AS to_status, count(*)::BIGINT AS changes, count(DISTINCT bill_id)::BIGINT AS bills,
+  median(d - since)::DOUBLE AS median_days
+FROM stays WHERE before IS NOT NULL GROUP BY 1, 2
+"""
+
 BILL_LEGISLATURE_PATCH_SQL = f"""
 SELECT id, CASE WHEN id IN ({", ".join("'" + b + "'" for b in LEGISLATURE_PATCHES)})
   THEN 'Primera Legislatura Ordinaria 2022' ELSE legislature END AS legislature,

@@ -10,7 +10,9 @@ back, so no join multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.parse import amount_unreadable, fill_placeholder, parse_amount, parse_date
@@ -176,6 +178,18 @@ def external_record_clean(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(clean_external(rows), "data_ec")
 
 
+def sanctioned() -> Column:
+    """Whether a cleaned registry row shows a civil-service sanction."""
+    return F.col("sancion_servir_registro") != "No registra"
+
+
+def registry_risk() -> Column:
+    """Whether a cleaned registry row shows tax debt, tickets, a sanction or a bad licence state."""
+    licence = like_any("licencia_conducir", LICENCE_RISK_PATTERNS)
+    signs = [F.col("deuda_sunat") > 0, F.col("papeletas_sat") > 0, sanctioned(), licence]
+    return reduce(Column.__or__, [F.coalesce(sign, F.lit(False)) for sign in signs])
+
+
 def dirty_lists_frame(hub: DataFrame, judgment: DataFrame, external: DataFrame) -> DataFrame:
     """Risk summary per district and party over elected list heads with at
     least one risk sign (judgment, tax debt, tickets, sanction, licence)."""
@@ -187,29 +201,17 @@ def dirty_lists_frame(hub: DataFrame, judgment: DataFrame, external: DataFrame)
     counts = jud.groupBy("hoja_vida_id").agg(
         F.count_if(F.col("tipo") == "Penal").alias("penal"), F.count_if(F.col("tipo") == "Civil").alias("civil")
     )
-    ext = external.join(heads.select("hoja_vida_id"), "hoja_vida_id", "left_semi").select(
-        "hoja_vida_id",
-        parse_amount(F.col("deuda_sunat")).alias("deuda_sunat"),
-        "papeletas_sat", "licencia_conducir", "sancion_servir_registro",
-    )
+    ext = clean_external(external.join(heads.select("hoja_vida_id"), "hoja_vida_id", "left_semi"))
     rows = heads.join(ext, "hoja_vida_id").join(counts, "hoja_vida_id", "left")
     penal = F.coalesce(F.col("penal"), F.lit(0))
     civil = F.coalesce(F.col("civil"), F.lit(0))
-    sanctioned = F.col("sancion_servir_registro").isNotNull() & (F.col("sancion_servir_registro") != "No registra")
-    risk = (
-        (penal + civil > 0)
-        | (F.col("deuda_sunat") > 0)
-        | (F.col("papeletas_sat") > 0)
-        | sanctioned
-        | F.coalesce(like_any("licencia_conducir", LICENCE_RISK_PATTERNS), F.lit(False))
-    )
-    kept = rows.filter(F.coalesce(risk, F.lit(False)))
+    kept = rows.filter((penal + civil > 0) | registry_risk())
     return kept.groupBy("postula_distrito", "org_politica_nombre").agg(
         F.sum(penal).cast("bigint").alias("sentencias_penales"),
         F.sum(civil).cast("bigint").alias("sentencias_civiles"),
         F.sum("deuda_sunat").cast("decimal(22,2)").alias("deuda_sunat"),
         F.sum("papeletas_sat").cast("bigint").alias("papeletas_sat"),
-        F.count_if(sanctioned).cast("bigint").alias("sancion_servir"),
+        F.count_if(sanctioned()).cast("bigint").alias("sancion_servir"),
         concat_group("licencia_conducir", ",").alias("licencia_conducir"),
     )
 
@@ -220,6 +222,33 @@ def dirty_lists(spark: SparkSession, root: str) -> DataFrame:
     return publish_table(frame, "dirty_lists")
 
 
+def risk_profile_frame(hub: DataFrame, judgment: DataFrame, external: DataFrame) -> DataFrame:
+    """Elected people with risk signs per district and party, per district, per party
+    and overall. ``level`` tells a group without a district or party from a total."""
+    records = judgment.groupBy("hoja_vida_id").agg(
+        F.bool_or(F.col("tipo") == "Penal").alias("criminal"), F.bool_or(F.col("tipo") == "Civil").alias("civil")
+    )
+    registry = clean_external(external).groupBy("hoja_vida_id").agg(
+        F.bool_or(F.coalesce(F.col("deuda_sunat") > 0, F.lit(False))).alias("tax_debt"), F.bool_or(registry_risk()).alias("registry")
+    )
+    people = hub.join(records, "hoja_vida_id", "left").join(registry, "hoja_vida_id", "left").fillna(False)
+    at_risk = F.col("criminal") | F.col("civil") | F.col("registry")
+    grouped = people.cube("postula_distrito", "org_politica_nombre").agg(
+        F.grouping_id().alias("totalled"), F.count(F.lit(1)).alias("people"),
+        *[F.count_if(F.col(c)).alias(c) for c in ("criminal", "civil", "tax_debt")], F.count_if(at_risk).alias("at_risk"),
+    )
+    level = F.element_at(F.array(*map(F.lit, ["district_party", "district", "party", "all"])), (F.col("totalled") + 1).cast("int"))
+    # without people there is no overall row either
+    return grouped.filter("people > 0").select(
+        level.alias("level"), *grouped.drop("totalled").columns, (F.col("at_risk") / F.col("people") * 100).alias("risk_percentage")
+    )
+
+
+def risk_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many elected people carry risk signs, at every level."""
+    return risk_profile_frame(_hub(spark, root), read_table(spark, root, "judgment"), read_table(spark, root, "external_record"))
+
+
 def party_history_frame(hub: DataFrame, affiliation: DataFrame) -> DataFrame:
     """Distinct registry rows whose integer national id is a hub person's."""
     ids = hub.select(F.col("id_dni").alias("dni")).filter(F.col("dni").isNotNull()).distinct()
@@ -537,17 +566,38 @@ r AS (
 ),
 k AS (
   SELECT * FROM r WHERE coalesce(p + c > 0 OR deuda > 0 OR papeletas_sat > 0
-    OR (sancion_servir_registro IS NOT NULL AND sancion_servir_registro <> 'No registra')
+    OR sancion_servir_registro NOT IN ('', 'No registra')
     OR {" OR ".join(f"licencia_conducir LIKE '{p}'" for p in LICENCE_RISK_PATTERNS)}, false)
 )
 SELECT postula_distrito, org_politica_nombre, sum(p)::BIGINT AS sentencias_penales, sum(c)::BIGINT AS sentencias_civiles,
   sum(deuda)::DECIMAL(22,2) AS deuda_sunat, sum(papeletas_sat)::BIGINT AS papeletas_sat,
-  (count(*) FILTER (WHERE sancion_servir_registro IS NOT NULL AND sancion_servir_registro <> 'No registra'))::BIGINT
+  (count(*) FILTER (WHERE sancion_servir_registro NOT IN ('', 'No registra')))::BIGINT
     AS sancion_servir,
   string_agg(licencia_conducir, ',' ORDER BY licencia_conducir COLLATE "C") AS licencia_conducir
 FROM k GROUP BY 1, 2
 """
 
+_RISK_SQL = f"""deuda > 0 OR papeletas_sat > 0 OR sancion_servir_registro NOT IN ('', 'No registra')
+    OR {" OR ".join(f"licencia_conducir LIKE '{p}'" for p in LICENCE_RISK_PATTERNS)}"""
+
+RISK_PROFILE_SQL = f"""
+WITH {HUB_CTE.strip()},
+e AS (SELECT *, {_amount_sql('deuda_sunat')} AS deuda FROM external_record),
+p AS (
+  SELECT postula_distrito, org_politica_nombre,
+    hoja_vida_id IN (SELECT hoja_vida_id FROM judgment WHERE tipo = 'Penal') AS criminal,
+    hoja_vida_id IN (SELECT hoja_vida_id FROM judgment WHERE tipo = 'Civil') AS civil,
+    hoja_vida_id IN (SELECT hoja_vida_id FROM e WHERE deuda > 0) AS tax_debt,
+    hoja_vida_id IN (SELECT hoja_vida_id FROM e WHERE {_RISK_SQL}) AS registry
+  FROM hub
+)
+SELECT ['district_party', 'district', 'party', 'all'][1 + grouping(postula_distrito, org_politica_nombre)] AS level,
+  postula_distrito, org_politica_nombre, count(*)::BIGINT AS people, count_if(criminal)::BIGINT AS criminal,
+  count_if(civil)::BIGINT AS civil, count_if(tax_debt)::BIGINT AS tax_debt,
+  count_if(criminal OR civil OR registry)::BIGINT AS at_risk, 100.0::DOUBLE * count_if(criminal OR civil OR registry) / count(*) AS risk_percentage
+FROM p GROUP BY CUBE (postula_distrito, org_politica_nombre)
+"""
+
 PARTY_HISTORY_SQL = f"""
 WITH {HUB_CTE.strip()},
 ids AS (SELECT DISTINCT {q.digits_int('id_dni')} AS dni FROM hub)

@@ -217,6 +217,26 @@ def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def missed_votes_frame(marks: DataFrame) -> DataFrame:
+    """Votes that members missed after they had answered the day's roll call. Leave is no miss."""
+    m = keyed_marks(marks, None, distinct=False)
+    arrived = F.min(F.when((F.col("kind") == ATTENDANCE) & (F.col("result") == "PRE"), F.col("nt")))
+    arrivals = m.groupBy("slug", "nd").agg(arrived.alias("arrived")).filter("arrived IS NOT NULL")
+    votes = m.filter(F.col("kind") == VOTE).groupBy("slug", "nd", "nt").agg(
+        (F.count_if(F.col("result").isin("AUS", "SINRES")) > 0).alias("absent"), (F.count_if(F.col("result").isin(list(POSITIONS))) > 0).alias("voted")
+    )
+    after = votes.join(arrivals, ["slug", "nd"]).filter(F.col("nt") > F.col("arrived"))
+    counts = after.groupBy(F.col("slug").alias("congressperson_slug")).agg(
+        F.count_distinct("nd").alias("days"), F.count(F.lit(1)).alias("votes"), F.count_if(F.col("absent") & ~F.col("voted")).alias("missed")
+    )
+    return counts.withColumn("missed_percentage", F.col("missed") / F.col("votes") * 100)
+
+
+def present_but_not_voting(spark: SparkSession, root: str) -> DataFrame:
+    """Members who answer the roll call and then miss the votes of the same day."""
+    return missed_votes_frame(read_table(spark, root, "roll_call_mark"))
+
+
 def agreement_above_chance(pairs: DataFrame) -> DataFrame:
     """Pairs that agree far more often than pairs do on average.
 
@@ -331,3 +351,17 @@ s AS (SELECT slug, g, count(*) AS len, min(nd) AS start FROM r WHERE a GROUP BY
 SELECT slug AS congressperson_slug, max(len)::BIGINT AS longest, arg_min(start, (-len, start)) AS start_date
 FROM s GROUP BY 1
 """
+
+PRESENT_BUT_NOT_VOTING_SQL = f"""
+WITH m AS (
+  SELECT {q.label_slug('congressperson')} AS slug, {q.any_date('date')} AS d, {q.clock('time')} AS t, kind, result FROM roll_call_mark
+),
+a AS (SELECT slug, d, min(t) AS arrived FROM m WHERE kind = 'ASISTENCIA' AND result = 'PRE' GROUP BY 1, 2),
+v AS (
+  SELECT slug, d, t, count_if(result IN ('AUS', 'SINRES')) > 0 AND count_if(result IN ('SI', 'NO', 'ABST')) = 0 AS missed
+  FROM m JOIN a USING (slug, d) WHERE kind = 'VOTACION' AND t > arrived AND slug <> '' GROUP BY 1, 2, 3
+)
+SELECT slug AS congressperson_slug, count(DISTINCT d)::BIGINT AS days, count(*)::BIGINT AS votes,
+  count_if(missed)::BIGINT AS missed, count_if(missed) / count(*) * 100 AS missed_percentage
+FROM v GROUP BY 1
+"""

@@ -2,8 +2,11 @@ import datetime as dt
 
 import pytest
 
+from curul.plans import bills as B
 from curul.plans import insights as I
+from curul.plans import profiles as P
 from curul.plans import summaries as S
+from curul.plans import voting as V
 from curul.plans import workbook as W
 from tests.oracle import assert_same, duck
 
@@ -18,6 +21,11 @@ CASES = [
     (I.votes_lost_by_absence, I.VOTES_LOST_BY_ABSENCE_SQL),
     (I.group_topic_support, I.GROUP_TOPIC_SUPPORT_SQL),
     (I.bill_plenary_votes, I.BILL_PLENARY_VOTES_SQL),
+    (B.author_groups, B.AUTHOR_GROUPS_SQL),
+    (B.bill_status_paths, B.BILL_STATUS_PATHS_SQL),
+    (P.risk_profile, P.RISK_PROFILE_SQL),
+    (P.dirty_lists, P.DIRTY_LISTS_SQL),
+    (V.present_but_not_voting, V.PRESENT_BUT_NOT_VOTING_SQL),
     (S.member_scorecard, S.MEMBER_SCORECARD_SQL),
     (S.legislature_report, S.LEGISLATURE_REPORT_SQL),
 ]
