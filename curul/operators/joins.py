@@ -9,10 +9,16 @@ broadcast of a side that grows with the data.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curul.session import shared_dir
+
+#: Child table, its column, parent table, and the column of the parent that it refers to.
+ForeignKey = tuple[str, str, str, str]
+
 
 def _on(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -121,78 +127,87 @@ def value_as_of(df: DataFrame, held: DataFrame, key: str, at: str, value: str) -
     return df.join(h, (F.col(key) == F.col("__key")) & within, "left").drop("__key", "since", "until")
 
 
+def _cascaded_deletes(dataset: Mapping[str, DataFrame], fks: Sequence[ForeignKey], deleted: Mapping[str, DataFrame]) -> dict[tuple[str, str], DataFrame]:
+    """Values that vanish from each referenced column ``(table, column)``.
+
+    Rows that point to a vanished value vanish too, and with them the values that other
+    rows point to. This goes on until nothing new vanishes, however many levels there
+    are and even where tables point to each other or to themselves."""
+    keys = {(parent, column) for _, _, parent, column in fks}
+    gone: dict[tuple[str, str], DataFrame] = {}
+    fresh: dict[tuple[str, str], DataFrame] = {}
+    for table, rows in deleted.items():
+        own = sorted(column for parent, column in keys if parent == table)
+        given = rows.columns[0]
+        match = F.col(given if given in own else own[0]) == F.col("__gone")
+        hit = dataset[table].join(rows.select(F.col(given).alias("__gone")), match, "left_semi")
+        for column in own:
+            fresh[table, column] = hit.select(F.col(column).alias("key")).distinct().checkpoint()
+    while fresh:
+        for place, values in fresh.items():
+            gone[place] = gone[place].unionByName(values) if place in gone else values
+        found: dict[tuple[str, str], list[DataFrame]] = {}
+        for child, column, parent, key in fks:
+            if (parent, key) in fresh:
+                hit = dataset[child].join(fresh[parent, key], F.col(column) == F.col("key"), "left_semi")
+                for place in keys:
+                    if place[0] == child:
+                        found.setdefault(place, []).append(hit.select(F.col(place[1]).alias("key")))
+        fresh = {}
+        for place, parts in found.items():
+            values = reduce(DataFrame.unionByName, parts).distinct()
+            if place in gone:
+                values = values.join(gone[place], "key", "left_anti")
+            values = values.checkpoint()
+            if not values.isEmpty():
+                fresh[place] = values
+    return gone
+
+
+def _inherited(fks: Sequence[ForeignKey], place: tuple[str, str]) -> set[tuple[str, str]]:
+    """Columns that take over a change of column ``place``, itself included."""
+    reached, open_ends = {place}, [place]
+    while open_ends:
+        parent = open_ends.pop()
+        for child, column, *key in fks:
+            if tuple(key) == parent and (child, column) not in reached:
+                reached.add((child, column))
+                open_ends.append((child, column))
+    return reached
+
+
 def cascade_changes(
     dataset: Mapping[str, DataFrame],
-    fks: Sequence[tuple[str, str, str, str]],
+    fks: Sequence[ForeignKey],
     deleted: Mapping[str, DataFrame] | None = None,
     rekeyed: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Carry parent deletions and key changes to children along foreign keys.
+    """Carry deletions and key changes along foreign keys to all levels.
 
-    ``fks`` lists ``(child, child_col, parent, parent_col)``. ``deleted[t]``
-    holds key values removed from table ``t``; ``rekeyed[t]`` has columns
-    ``old`` and ``new``. Parents are processed before their children, so a
-    delete cascades down several levels. Both inputs are joined, never
-    collected, so they may be as large as the tables.
+    ``fks`` lists ``(child, column, parent, key)``; tables may refer to each other in a
+    cycle and to themselves. ``deleted[t]`` has one column with key values of table
+    ``t``, named like the key where ``t`` has several. ``rekeyed[t]`` has columns
+    ``old`` and ``new``. Deletions come first and go by the old keys. All changes of a
+    column apply at once, so two keys can trade places. Nothing is collected.
     """
-    deleted = dict(deleted or {})
-    rekeyed = dict(rekeyed or {})
-    out = dict(dataset)
-    order = _parents_first(list(dataset), fks)
-    parent_col_of = {}
-    for child, ccol, parent, pcol in fks:
-        parent_col_of.setdefault(parent, pcol)
-    for table in order:
-        df = out[table]
-        if table in deleted and table in parent_col_of:
-            pcol = parent_col_of[table]
-            gone = deleted[table].select(F.col(deleted[table].columns[0]).alias(pcol))
-            df = df.join(gone, on=pcol, how="left_anti")
-        if table in rekeyed and table in parent_col_of:
-            pcol = parent_col_of[table]
-            m = rekeyed[table].select(F.col("old").alias(pcol), F.col("new").alias("__new"))
-            df = df.join(m, on=pcol, how="left").withColumn(pcol, F.coalesce("__new", pcol)).drop("__new")
-            df = df.select(*out[table].columns)
-        out[table] = df
-        for child, ccol, parent, pcol in fks:
-            if parent != table:
-                continue
-            if table in deleted:
-                keys = deleted[table].select(F.col(deleted[table].columns[0]).alias(ccol))
-                removed_children = out[child].join(keys, on=ccol, how="left_semi")
-                if child in parent_col_of:
-                    child_pcol = parent_col_of[child]
-                    more = removed_children.select(child_pcol)
-                    deleted[child] = more if child not in deleted else deleted[child].unionByName(
-                        more.withColumnRenamed(child_pcol, deleted[child].columns[0])
-                    )
-                out[child] = out[child].join(keys, on=ccol, how="left_anti")
-            if table in rekeyed:
-                m = rekeyed[table].select(F.col("old").alias(ccol), F.col("new").alias("__new"))
-                cols = out[child].columns
-                out[child] = (
-                    out[child].join(m, on=ccol, how="left").withColumn(ccol, F.coalesce("__new", ccol)).select(*cols)
-                )
+    shared_dir(next(iter(dataset.values())).sparkSession)
+    gone = _cascaded_deletes(dataset, fks, deleted or {})
+    changes: dict[tuple[str, str], DataFrame] = {}
+    for table, pairs in (rekeyed or {}).items():
+        for column in {key for _, _, parent, key in fks if parent == table}:
+            for place in _inherited(fks, (table, column)):
+                own = pairs.select("old", "new")
+                changes[place] = changes[place].unionByName(own).distinct() if place in changes else own
+    out = {}
+    for table, df in dataset.items():
+        own = [((table, key), key) for key in {key for _, _, parent, key in fks if parent == table}]
+        links = [((parent, key), column) for child, column, parent, key in fks if child == table]
+        for place, column in own + links:
+            if place in gone:
+                df = df.join(gone[place], F.col(column) == F.col("key"), "left_anti")
+        for column in dataset[table].columns:
+            if (table, column) in changes:
+                pairs = changes[table, column].select(F.col("old").alias("__old"), F.col("new").alias("__new"))
+                df = df.join(pairs, F.col(column) == F.col("__old"), "left").withColumn(column, F.coalesce("__new", column)).drop("__old", "__new")
+        out[table] = df.select(*dataset[table].columns)
     return out
-
-
-def _parents_first(tables: list[str], fks: Sequence[tuple[str, str, str, str]]) -> list[str]:
-    """Topological order of tables, parents before children."""
-    children = {t: set() for t in tables}
-    indeg = {t: 0 for t in tables}
-    for child, _, parent, _ in fks:
-        if child in indeg and parent in children and child not in children[parent]:
-            children[parent].add(child)
-            indeg[child] += 1
-    ready = sorted(t for t in tables if indeg[t] == 0)
-    order = []
-    while ready:
-        t = ready.pop(0)
-        order.append(t)
-        for c in sorted(children[t]):
-            indeg[c] -= 1
-            if indeg[c] == 0:
-                ready.append(c)
-    if len(order) != len(tables):
-        raise ValueError("foreign keys form a cycle")
-    return order

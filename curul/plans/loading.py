@@ -17,6 +17,7 @@ from curul.operators.filters import filter_like, rename_by_dictionary
 from curul.operators.joins import cascade_changes as cascade
 from curul.operators.joins import membership_flags
 from curul.operators.setops import append_sources
+from curul.plans.names import identities_frame
 from curul.plans.profiles import WITHDRAWN_PATTERNS, hub_frame
 from curul.sinks.tables import publish_table
 from curul.sources.csv import read_csv_by_header, read_csv_positional, validate
@@ -120,20 +121,18 @@ def rename_to_english(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cascade_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Delete withdrawn candidacies and carry the deletion to every child
-    table along the candidacy foreign keys; report rows before and after."""
+    """Delete withdrawn candidacies, give the candidacies of one person one id, and
+    carry both to every child table along the candidacy foreign keys. Reports rows
+    before and after, and how many of the latter have a new id."""
     names = ["candidate"] + [c for c, _, _, _ in CANDIDACY_KEYS]
-    data = read_tables(spark, root, names)
-    withdrawn = (
-        filter_like(data["candidate"], "expediente_estado", WITHDRAWN_PATTERNS)
-        .select("hoja_vida_id").distinct()
-    )
-    after = cascade(data, CANDIDACY_KEYS, deleted={"candidate": withdrawn})
+    data = {n: df.withColumn("old_id", F.col("hoja_vida_id")) for n, df in read_tables(spark, root, names).items()}
+    withdrawn = filter_like(data["candidate"], "expediente_estado", WITHDRAWN_PATTERNS).select("hoja_vida_id")
+    same_person = identities_frame(data["candidate"]).filter("hoja_vida_id != person_id")
+    moved = same_person.select(F.col("hoja_vida_id").alias("old"), F.col("person_id").alias("new"))
+    after = cascade(data, CANDIDACY_KEYS, deleted={"candidate": withdrawn}, rekeyed={"candidate": moved})
     reports = []
     for n in names:
-        tagged = data[n].select(F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
-            after[n].select(F.lit(0).alias("b"), F.lit(1).alias("a"))
-        )
-        reports.append(tagged.agg(F.sum("b").cast("bigint").alias("rows_before"), F.sum("a").cast("bigint").alias("rows_after"))
-                       .select(F.lit(n).alias("table_name"), "rows_before", "rows_after"))
+        left = after[n].agg(F.count(F.lit(1)).alias("rows_after"), F.count_if(F.col("hoja_vida_id") != F.col("old_id")).alias("rows_rekeyed"))
+        before = data[n].agg(F.count(F.lit(1)).alias("rows_before"))
+        reports.append(before.join(left).select(F.lit(n).alias("table_name"), "*"))
     return append_sources(reports)

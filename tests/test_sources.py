@@ -103,6 +103,30 @@ def test_rename_is_simultaneous_and_rejects_clashes(spark):
     assert list(ds) == ["table_t"] and cols == 1 and tabs == 1
 
 
+def test_cascade_over_levels_and_cycles(spark):
+    """Parties led by members, members of parties who vouch for one another, their papers, and notes on papers."""
+    make = spark.createDataFrame
+    data = {
+        "party": make([("A", 1), ("B", 3), ("C", 5), ("D", None)], "code string, leader int"),
+        "member": make([(1, "A", None), (2, "A", 1), (3, "B", 2), (4, "B", None), (5, "C", None), (6, "C", 5), (7, None, 6)], "id int, party string, vouches int"),
+        "paper": make([(10, 1), (11, 3), (12, 6), (13, None), (14, 7)], "no int, author int"),
+        "note": make([(10, "x"), (11, "y"), (12, "z"), (12, "z"), (None, "w")], "paper int, text string"),
+    }
+    fks = [("party", "leader", "member", "id"), ("member", "party", "party", "code"), ("member", "vouches", "member", "id"),
+           ("paper", "author", "member", "id"), ("note", "paper", "paper", "no")]
+    rows = lambda frames: {n: sorted(map(tuple, df.collect()), key=str) for n, df in frames.items()}
+    left = rows(cascade_changes(data, fks, deleted={"party": make([("A",)], "code string")}))
+    # A's members go, then 3 whom they vouched for, then B which 3 leads, with all its members
+    assert left == {
+        "party": [("C", 5), ("D", None)], "member": [(5, "C", None), (6, "C", 5), (7, None, 6)],
+        "paper": [(12, 6), (13, None), (14, 7)], "note": [(12, "z"), (12, "z"), (None, "w")],
+    }
+    swapped = make([(5, 6), (6, 5)], "old int, new int")
+    moved = rows(cascade_changes(data, fks, deleted={"party": make([("A",)], "code string")}, rekeyed={"member": swapped}))
+    assert moved["party"] == [("C", 6), ("D", None)] and moved["paper"] == [(12, 5), (13, None), (14, 7)]
+    assert moved["member"] == [(5, "C", 6), (6, "C", None), (7, None, 5)]
+
+
 def test_cascade_deletes_down_two_levels(spark):
     parent = spark.createDataFrame([(1,), (2,), (3,)], "id int")
     child = spark.createDataFrame([(10, 1), (20, 2), (30, None)], "cid int, pid int")
