@@ -22,9 +22,10 @@ MANIFEST = "part string, path string, rows bigint, digest string"
 
 
 def content_digest(columns: Sequence[str]) -> Column:
-    """Digest of a set of rows: two sums of row hashes, as hash functions alone would
-    let repeated rows cancel out."""
-    sums = [F.sum(F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})).cast("decimal(20,0)")) for seed in (1, 2)]
+    """Digest of a set of rows: two sums of row hashes, since repeated rows would cancel
+    out in other combinations. Null flags keep a null from being skipped."""
+    fields = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *fields).cast("decimal(20,0)")) for seed in (1, 2)]
     return F.concat_ws(":", *[F.coalesce(s, F.lit(0)).cast("string") for s in sums])
 
 
@@ -48,34 +49,45 @@ def read_parts(spark: SparkSession, base: str, only: Iterable[str] | None = None
     return spark.read.parquet(*paths) if paths else None
 
 
-def replace_parts(df: DataFrame, base: str, part: str, compared: Sequence[str] | None = None) -> dict[str, tuple[str, int, str]]:
+def replace_parts(
+    df: DataFrame, base: str, part: str, compared: Sequence[str] | None = None, only: Iterable[str] = ()
+) -> dict[str, tuple[str, int, str]]:
     """Write the rows of ``df`` in place of the parts that its column ``part`` names.
-    Parts it has no row of stay. The digests cover the columns ``compared``, all but
-    ``part`` by default. Returns the new manifest."""
+    Other parts stay, except those in ``only``: they are emptied. The digests cover the
+    columns ``compared``, by default all but ``part``. Returns the new manifest."""
     spark = df.sparkSession
-    parts = read_manifest(spark, base)
+    parts = {p: entry for p, entry in read_manifest(spark, base).items() if p not in set(only)}
     columns = [c for c in df.columns if c != part]
     target = f"{base}/data/{new_version()}"
-    df.repartition(part, F.pmod(F.xxhash64(*columns), F.lit(8))).withColumn("__part", F.col(part)).write.partitionBy("__part").parquet(target)
-    written = spark.read.parquet(target).groupBy(part).agg(F.count(F.lit(1)).alias("rows"), content_digest(compared or columns).alias("digest"))
-    new = {r[part]: (f"{target}/__part={r[part]}", r["rows"], r["digest"]) for r in written.collect()}
+    _write(df.repartition(part, F.pmod(F.xxhash64(*columns), F.lit(8))), target, part)
+    written = spark.read.schema(df.schema).parquet(target)
+    digests = written.groupBy(part).agg(F.count(F.lit(1)).alias("rows"), content_digest(compared or columns).alias("digest"))
+    new = {str(r[part]): (_place(target, r[part]), r["rows"], r["digest"]) for r in digests.collect()}
     write_manifest(spark, base, parts | new)
     return parts | new
 
 
-def copy_changes(spark: SparkSession, source: str, target: str, part: str) -> dict[str, str]:
+def _write(df: DataFrame, target: str, part: str) -> None:
+    # the parts keep the column itself, as each is read on its own
+    df.withColumn("__part", F.col(part)).write.partitionBy("__part").parquet(target)
+
+
+def _place(target: str, part: object) -> str:
+    return f"{target}/__part={part}"
+
+
+def copy_changes(spark: SparkSession, source: str, target: str, part: str) -> list[tuple[str, int, int, str]]:
     """Make the table at ``target`` equal to the one at ``source``, copying only the
-    parts whose digests differ. Returns what was done to each part: ``create``,
-    ``replace``, ``keep`` or ``delete``."""
+    parts whose digests differ. Returns for every part its rows before and after and
+    what was done: ``create``, ``replace``, ``keep`` or ``delete``."""
     new, old = read_manifest(spark, source), read_manifest(spark, target)
-    done = {p: "create" if p not in old else "keep" if old[p][1:] == new[p][1:] else "replace" for p in new}
-    changed = [p for p, action in done.items() if action != "keep"]
-    kept = {p: old[p] for p, action in done.items() if action == "keep"}
-    copied = {}
+    changed = [p for p in new if p not in old or old[p][1:] != new[p][1:]]
+    result = {p: old[p] for p in new if p not in changed}
     if changed:
         place = f"{target}/data/{new_version()}"
-        read_parts(spark, source, changed).withColumn("__part", F.col(part)).write.partitionBy("__part").parquet(place)
-        copied = {p: (f"{place}/__part={p}", *new[p][1:]) for p in changed}
-    if changed or old.keys() - new.keys():
-        write_manifest(spark, target, kept | copied)
-    return done | {p: "delete" for p in old.keys() - new.keys()}
+        _write(read_parts(spark, source, changed), place, part)
+        result |= {p: (_place(place, p), *new[p][1:]) for p in changed}
+    if result != old:
+        write_manifest(spark, target, result)
+    actions = {p: "keep" if p not in changed else "replace" if p in old else "create" for p in new} | {p: "delete" for p in old.keys() - new.keys()}
+    return [(p, old[p][1] if p in old else 0, new[p][1] if p in new else 0, action) for p, action in sorted(actions.items())]

@@ -8,12 +8,10 @@ key the row with the greatest ``ingested_at`` wins, ties going to the
 smaller result with NULL last; the rule is a min over a struct, so the
 outcome is the same whatever the batch boundaries or the order of rows.
 
-The table is partitioned by roll-call month. A batch only rewrites the
-months it touches: the current rows of those months are read (the join on
-the partition column lets Spark prune the others), merged with the batch,
-written to a staging folder, and then swapped in with a dynamic partition
-overwrite, so the write never reads the path it replaces. A run that stops
-before recording its progress is simply merged again.
+The table is kept in parts, one for each roll-call month. A batch reads and
+writes only the months it touches, and readers see them all at once. A run that
+stops at any point leaves the table as it was; what it didn't record is merged
+again.
 """
 
 from __future__ import annotations
@@ -23,14 +21,16 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
+from curul.functions.parse import month_label
 from curul.plans.sessions import label_slugs, with_roll_call_key
-from curul.session import new_version, warehouse_dir
-from curul.sinks.tables import assert_not_reading, publish_table, read_latest
+from curul.sinks.parts import read_parts, replace_parts
+from curul.sinks.tables import publish_table, read_latest, table_root
 
 KEY = ["date", "time", "congressperson_slug"]
-CURRENT_COLUMNS = ["date", "time", "congressperson_slug", "kind", "parliamentary_group", "result", "ingested_at"]
+CURRENT_SCHEMA = (
+    "date date, time string, congressperson_slug string, kind string, parliamentary_group string, result string, ingested_at timestamp"
+)
+CURRENT_COLUMNS = [field.split()[0] for field in CURRENT_SCHEMA.split(", ")]
 
 
 def keyed(marks: DataFrame) -> DataFrame:
@@ -67,12 +67,10 @@ def last_merged(spark: SparkSession, progress: str, warehouse: str | None = None
     return None if p is None else p.agg(F.max("merged_until")).first()[0]
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current-marks table at ``path`` with its month column, if any."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def current_marks(spark: SparkSession, table: str = "current_marks", warehouse: str | None = None) -> DataFrame:
+    """The merged table; empty before the first merge."""
+    found = read_parts(spark, table_root(spark, table, warehouse))
+    return spark.createDataFrame([], CURRENT_SCHEMA) if found is None else found.select(*CURRENT_COLUMNS)
 
 
 def merge_batch(
@@ -88,27 +86,23 @@ def merge_batch(
     the batch touches. Then record the greatest ``ingested_at`` of the batch as
     merged. Marks of that very instant are merged again next time, since more of
     them may follow; a repeat changes nothing. Returns the whole table."""
-    base = (warehouse or warehouse_dir(spark)).rstrip("/")
-    target = f"{base}/{table}"
+    target = table_root(spark, table, warehouse)
     since = last_merged(spark, progress, warehouse)
     batch = marks if until is None else marks.filter(F.col("ingested_at") <= F.lit(until))
     if since is not None:
         batch = batch.filter(F.col("ingested_at") >= F.lit(since))
     newest = batch.agg(F.max("ingested_at")).first()[0]
-    rows = keyed(batch).withColumn("mes", F.date_format("date", "yyyy-MM"))
-    current = read_current(spark, target)
+    rows = keyed(batch)
+    months = [r["mes"] for r in rows.select(month_label(F.col("date")).alias("mes")).distinct().collect()]
+    current = read_parts(spark, target, months)
     if current is not None:
-        touched = rows.select("mes").distinct()
-        rows = rows.unionByName(current.join(touched, "mes", "left_semi").select(*CURRENT_COLUMNS, "mes"))
-    merged = latest_per_key(rows).withColumn("mes", F.date_format("date", "yyyy-MM"))
-    staging = f"{base}/{table}_staging/version=v{new_version()}"
-    merged.write.mode("overwrite").partitionBy("mes").parquet(staging)
-    staged = spark.read.parquet(staging)
-    assert_not_reading(staged, target)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(target)
+        rows = rows.unionByName(current.select(*CURRENT_COLUMNS))
+    merged = latest_per_key(rows).withColumn("mes", month_label(F.col("date")))
+    # a mark that was only scraped again is no change
+    replace_parts(merged, target, "mes", compared=[c for c in CURRENT_COLUMNS if c != "ingested_at"])
     if newest is not None:
         publish_table(spark.createDataFrame([Row(merged_until=newest)], "merged_until timestamp"), progress, warehouse)
-    return spark.read.parquet(target).select(*CURRENT_COLUMNS)
+    return current_marks(spark, table, warehouse)
 
 
 _SPANS = {"year": "1 YEAR", "quarter": "3 MONTH", "month": "1 MONTH", "week": "7 DAY", "day": "1 DAY"}
@@ -140,4 +134,4 @@ def incremental_mark_upsert(spark: SparkSession, root: str) -> DataFrame:
     for end in batch_ends(marks):
         if done is None or end >= done:
             merge_batch(spark, marks, end, table, progress)
-    return spark.read.parquet(f"{warehouse_dir(spark)}/{table}").select(*CURRENT_COLUMNS)
+    return current_marks(spark, table)
