@@ -19,9 +19,12 @@ from curul.plans.sessions import (
     counts_by_roll_call,
     distinct_marks,
     headers_frame,
+    label_slugs,
     per_label_valid,
     valid_slug,
 )
+from curul.session import dataset_tag
+from curul.sinks.tables import publish_table, read_latest
 from curul.sources.parquet import read_table
 
 LATE_AFTER_SECONDS = 7 * 86400
@@ -180,6 +183,44 @@ def approx_monthly_members(spark: SparkSession, root: str, rsd: float = 0.01) ->
     )
 
 
+def member_sketches(marks: DataFrame) -> DataFrame:
+    """Per month, a theta sketch of the members who took part in a roll call."""
+    took_part = marks.filter(F.col("result").isin("PRE", "SI", "NO", "ABST"))
+    months = took_part.groupBy(month_label(parse_date(F.col("date"))).alias("mes"), "congressperson").agg(F.count(F.lit(1)).alias("n"))
+    members = months.filter("mes IS NOT NULL").join(label_slugs(months), "congressperson")
+    return members.groupBy("mes").agg(F.theta_sketch_agg("slug", 14).alias("members"))
+
+
+def add_to_sketches(marks: DataFrame, table: str = "member_sketches", warehouse: str | None = None) -> DataFrame:
+    """Add new marks to the stored sketches, which keep each member once however often
+    a mark is added. Older marks are not read again."""
+    new = member_sketches(marks)
+    stored = read_latest(marks.sparkSession, table, warehouse)
+    if stored is not None:
+        new = new.unionByName(stored).groupBy("mes").agg(F.theta_union_agg("members", 14).alias("members"))
+    return publish_table(new, table, warehouse)
+
+
+def overlap_frame(sketches: DataFrame) -> DataFrame:
+    """Members active in both and in either of two months, for every pair of months.
+    Each month is joined to the later ones by name, so the work is that of the result."""
+    start = F.to_date(F.concat("mes", F.lit("-01")))
+    last = sketches.agg(F.max(start)).first()[0]
+    later = F.filter(F.sequence(start, F.lit(last), F.expr("INTERVAL 1 MONTH")), lambda d: d > start)
+    first = sketches.select(F.col("mes").alias("month_a"), F.col("members").alias("a"), F.explode(F.transform(later, month_label)).alias("mes"))
+    pairs = first.join(sketches, "mes")
+    return pairs.select(
+        "month_a", F.col("mes").alias("month_b"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "members")).alias("in_both"),
+        F.theta_sketch_estimate(F.theta_union("a", "members", F.lit(14))).alias("in_either"),
+    )
+
+
+def monthly_member_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How far the active membership carries over from any month to any later one."""
+    return overlap_frame(add_to_sketches(read_table(spark, root, "roll_call_mark"), f"member_sketches_{dataset_tag(root)}"))
+
+
 # Reference SQL (DuckDB) for the dashboard queries, used by the tests.
 
 MONTHLY_ROLL_CALLS_SQL = f"""

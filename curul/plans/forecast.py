@@ -20,7 +20,6 @@ driver.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
@@ -32,6 +31,8 @@ from pyspark.sql import functions as F
 from curul.functions.parse import fix_group_code
 from curul.plans.sessions import ATTENDANCE
 from curul.plans.voting import keyed_marks
+from curul.session import shared_dir
+from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_table
 
 PRIOR_MARKS = 20.0
@@ -46,12 +47,19 @@ def attendance_calls(marks: DataFrame) -> DataFrame:
     per = m.groupBy("slug", "nd", "nt").agg(
         F.min(F.coalesce(F.col("grp"), F.lit("(none)"))).alias("grp"),
         F.max((F.coalesce(F.col("result"), F.lit("")) != "PRE").cast("int")).alias("absent"),
+        F.max(F.coalesce(F.col("result") == "F", F.lit(False))).alias("dead"),
     )
     return per.withColumn("weekday", F.dayofweek("nd")).withColumn(
         "morning", (F.substring("nt", 1, 2).cast("int") < 12).cast("double")
     )
 
 
+def dated_calls(marks: DataFrame) -> DataFrame:
+    """``attendance_calls`` with the day's number, written once for the passes that follow."""
+    shared_dir(marks.sparkSession)
+    return attendance_calls(marks).withColumn("day", F.unix_date("nd")).checkpoint()
+
+
 def _logit(p):
     q = F.least(F.greatest(p, F.lit(1e-4)), F.lit(1 - 1e-4))
     return F.log(q / (F.lit(1.0) - q))
@@ -103,7 +111,7 @@ def _scorer(calls: DataFrame, until: int, split: int) -> Callable[[DataFrame, Da
 
 
 def absence_forecast_frame(marks: DataFrame) -> DataFrame:
-    calls = attendance_calls(marks).withColumn("day", F.unix_date("nd")).cache()
+    calls = dated_calls(marks)
     split, until = date_cutoffs(calls)
     score = _scorer(calls, until, split)
     return score(calls.filter(F.col("day") <= until), calls.filter(F.col("day") > until)).select(
@@ -116,20 +124,29 @@ def absence_forecast_frame(marks: DataFrame) -> DataFrame:
     )
 
 
-def forecast_upcoming(marks: DataFrame, upcoming: list[tuple[dt.date, str]]) -> DataFrame:
-    """Probability that each member will be absent from roll calls that have not
-    taken place yet, given by date and time (``HH:MM:SS``). Members count in the
-    group of their latest mark."""
-    calls = attendance_calls(marks).withColumn("day", F.unix_date("nd")).cache()
+def forecast_error(scored: DataFrame) -> DataFrame:
+    """Mean squared error of forecasts for roll calls whose outcome is known by now,
+    beside that of forecasting the same rate for everyone."""
+    outcome = F.col("absent").cast("double")
+    return scored.agg(F.avg((F.col("probability") - outcome) ** 2).alias("error"), F.var_pop(outcome).alias("constant_error"))
+
+
+def forecast_upcoming(marks: DataFrame, agenda: DataFrame) -> DataFrame:
+    """Probability that each member will be absent from the roll calls of an ``agenda``
+    (``date``, and ``time`` as ``HH:MM:SS``) that have not taken place yet. Members
+    count in the group of their latest mark; the deceased are left out. The error on
+    the latest roll calls that did take place is published as ``forecast_error``."""
+    publish_table(forecast_error(absence_forecast_frame(marks)), "forecast_error")
+    calls = dated_calls(marks)
     split, _ = date_cutoffs(calls)
     score = _scorer(calls, calls.agg(F.max("day")).first()[0], split)
-    planned = F.array(*[F.struct(F.lit(day).alias("nd"), F.lit(time).alias("nt")) for day, time in upcoming])
-    members = calls.groupBy("slug").agg(F.max_by("grp", F.struct("nd", "nt")).alias("grp"))
+    # an agenda reaches some weeks ahead
+    planned = F.array(*[F.struct(F.lit(r["date"]).alias("nd"), F.lit(r["time"]).alias("nt")) for r in agenda.select("date", "time").distinct().collect()])
+    members = calls.groupBy("slug").agg(F.max_by("grp", F.struct("nd", "nt")).alias("grp"), F.max("dead").alias("dead")).filter("NOT dead")
     rows = members.select("slug", "grp", F.explode(planned).alias("c")).select("slug", "grp", "c.*")
     rows = rows.withColumns({"weekday": F.dayofweek("nd"), "morning": (F.substring("nt", 1, 2).cast("int") < 12).cast("double")})
     return score(calls, rows).select(
-        F.col("slug").alias("congressperson_slug"), F.col("nd").alias("date"), F.col("nt").alias("time"),
-        F.col("grp").alias("parliamentary_group"), "probability",
+        F.col("nd").alias("date"), F.col("nt").alias("time"), F.col("slug").alias("congressperson_slug"), F.col("probability").alias("absence_probability")
     )
 
 

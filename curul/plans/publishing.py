@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from curul.operators.setops import snapshot_diff as diff_rows
 from curul.session import dataset_tag, warehouse_dir
 from curul.sinks import snapshots
+from curul.sinks.parts import copy_changes
 from curul.sources.parquet import read_tables
 
 # Table groups published together.
@@ -90,3 +91,11 @@ UNION ALL SELECT 'bills', 'bill_tracking', count(*)::BIGINT FROM bill_tracking
 UNION ALL SELECT 'sessions', 'roll_call', count(*)::BIGINT FROM roll_call
 UNION ALL SELECT 'sessions', 'roll_call_mark', count(*)::BIGINT FROM roll_call_mark
 """
+
+
+def sync_changed_months(spark: SparkSession, source: str, serving: str) -> DataFrame:
+    """Bring the serving copy of the merged marks up to date, copying only the months
+    that differ in anything but the time of scraping. The copy stays complete if the
+    job stops midway. Returns ``(mes, rows_before, rows_after, action)``."""
+    done = copy_changes(spark, source, serving, "mes")
+    return spark.createDataFrame(done, "mes string, rows_before bigint, rows_after bigint, action string")

@@ -7,6 +7,8 @@ anti-join per foreign key (the parent side reduced to distinct keys).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from curul.operators.checks import (
     orphans,
     union_reports,
 )
+from curul.operators.keys import minimal_keys
 from curul.plans import duckdb_sql as q
 from curul.plans.profiles import HUB_CTE, elected_candidacies, hub_frame
 from curul.plans.sessions import with_roll_call_key
@@ -143,6 +146,25 @@ CANDIDATE_SPEC = {
 }
 
 
+UNKEYED_TABLES = [
+    "elected", "education", "judgment", "asset", "affiliation", "experience", "roll_call_mark", "legislature", "bill_label", "parliamentary_group",
+]
+
+
+def table_keys_frame(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Minimal keys and near-keys of each table. When a row was read doesn't identify it."""
+    found = []
+    for name, df in tables.items():
+        total, keys = minimal_keys(df.drop("ingested_at"))
+        found += [(name, ",".join(columns), "near_key" if violations else "key", violations, total) for columns, violations in keys]
+    return spark.createDataFrame(found, "table_name string, columns string, kind string, violations bigint, rows bigint")
+
+
+def table_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that identify a row, or almost do, in the tables without declared keys."""
+    return table_keys_frame(spark, {n: read_table(spark, root, n) for n in UNKEYED_TABLES})
+
+
 def candidate_conformance(spark: SparkSession, root: str) -> DataFrame:
     """Candidate values breaking the typed hub table's rules, per column."""
     report = check_conformance(read_table(spark, root, "candidate"), "candidate", CANDIDATE_SPEC)
