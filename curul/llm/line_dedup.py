@@ -4,8 +4,8 @@ Every run of lines that holds at least ``min_words`` words is a window. From
 each window the line with the smallest hash is selected as a fingerprint
 (winnowing), so two texts that share a window surely share a fingerprint. Only
 windows around fingerprints that occur more than once are compared. A window
-seen before is joined to its first position in the corpus, and the match is
-extended line by line in both directions as far as the two texts agree. The
+seen before is joined to its last position in the same text or else to its first one
+in the corpus, and the match is extended line by line in both directions as far as the two texts agree. The
 later copy of the run is deleted; the first occurrence of every line stays.
 """
 
@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -128,8 +128,13 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     shared = stored(spans.join(marks, "mark", "left_semi").select("id", "h", "first", "stop", "key").distinct(), "windows")
 
     place = F.struct("id", "h", "first")
-    origin = shared.groupBy("key").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = shared.join(origin.select("key", "source"), "key").filter(place != F.col("source"))
+    origin = shared.groupBy("key").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # A window that a text repeats is compared with the one before it. However often a line
+    # stands in a row, all its windows then share one shift.
+    before = F.lag("first").over(Window.partitionBy("key", "id", "h").orderBy("first"))
+    later = shared.withColumn("before", before).join(origin.select("key", "origin"), "key")
+    source = F.when(F.col("before").isNull(), F.col("origin")).otherwise(F.struct("id", "h", F.col("before").alias("first")))
+    later = later.withColumn("source", source).filter(place != F.col("source"))
     matches = later.groupBy(
         "id", "h", F.col("source.id").alias("source_id"), F.col("source.h").alias("source_h"),
         (F.col("first") - F.col("source.first")).alias("shift"),

@@ -16,6 +16,7 @@ reaches, and its commit protocol keeps files of lost executors out.
 from __future__ import annotations
 
 import base64
+import re
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -28,12 +29,14 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curul.llm.bpe import SPACE
 from curul.llm.common import slices, stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(sys.modules["curul.llm.common"])
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = re.compile(f"[{SPACE}]{{10000,}}")
 ROUNDS = 6
 #: Sequences that are kept and compressed together between the two steps.
 BUNDLE = 512
@@ -63,6 +66,19 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a text. A very long run of white space, which would exhaust the stack
+    of the encoder's pattern, is handed over as the one piece that it is: all of the run
+    at the end of the text, else all but its last character."""
+    ids, done = [], 0
+    for run in LONG_RUN.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done:run.start()])
+        ids += encoding._encode_single_piece(text[run.start():stop])
+        done = stop
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def _pack_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], length: int, names: list[str]) -> Iterator[pa.RecordBatch]:
     """Bundles of sequences from the documents of one partition, in their order.
     The last sequence is filled up with end-of-text tokens."""
@@ -89,7 +105,7 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], le
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(batch.schema.field(0).type)]
         ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for doc, text in zip(ids, texts):
-            tokens = encoding.encode_ordinary(text or "")
+            tokens = encode(encoding, text or "")
             tokens.append(end)
             opens.append((at + waiting, doc))
             kept.append(np.array(tokens, dtype=np.uint16))

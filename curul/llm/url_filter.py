@@ -61,7 +61,8 @@ def propagate(
 
     ``seeds`` holds ``host``, ``trust`` and ``distrust``, each column summing to
     1 or 0. Ranks are computed until less than ``tolerance`` of all rank can
-    still move. Rank that reaches a host without links ends there.
+    still move. Rank that reaches a host without links ends there. Hosts that are
+    more links away from every seed than passes were made, 35 by default, have none.
     """
     shared_dir(edges.sparkSession)
     ways = edges.select("src", "dst", "weight", F.lit(True).alias("good")).unionByName(

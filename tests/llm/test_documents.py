@@ -132,12 +132,14 @@ def brute_lines(rows, least):
     split = {i: text.split("\n") for i, text in rows if text is not None}
     seen, out = {}, {}
     for i in sorted(split):
-        lines, gone = split[i], set()
+        lines, gone, own = split[i], set(), {}
         for first in range(len(lines)):
             stop = next((e for e in range(first + 1, len(lines) + 1) if sum(len(x.split()) for x in lines[first:e]) >= least), None)
             if stop is None:
                 break
-            source, at = seen.setdefault("\n".join(lines[first:stop]), (i, first))
+            window = "\n".join(lines[first:stop])
+            source, at = own.get(window) or seen.setdefault(window, (i, first))
+            own[window] = i, first
             if (source, at) == (i, first):
                 continue
             low, high, other = first, stop, split[source]
@@ -164,6 +166,14 @@ def test_repeated_lines(spark, docs, rows, empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
 
 
+def test_a_line_repeated_100_000_times(spark):
+    """Made-up pages: one line over and over, two lines in turn, and one of them again."""
+    texts = ["spam spam\n" * 100_000, "spam spam\nand eggs\n" * 50_000 + "end", "intro\n" + "spam spam\n" * 100_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert [got[i] for i in range(3)] == ["spam spam\n", "spam spam\nand eggs\nend", "intro"]
+
+
 def test_mix(docs, rows, empty):
     got = mixing.mix(docs, block_words=64).collect()
     size = {i: len(WORD.findall(text or "")) for i, text, *_ in rows}
@@ -256,20 +266,33 @@ def test_shards_hold_every_document_in_permuted_order(spark, docs, rows, empty,
     slots = sorted(r["slot"] for r in index)
     assert slots == list(range(len(index)))
     names = {token: b for b, token in ranks.items()}
-    end, firsts, tokens = max(ranks.values()) + 1, {}, 0
+    end, records, opens = max(ranks.values()) + 1, {}, {}
     for r in index:
         (file,) = (tmp_path / "a" / f"shard={r['shard']}").glob("part-*")
         record = file.read_bytes()[r["byte"]:r["byte"] + 2 * length + 1]
         assert len(record) == 2 * length + 1 and record.endswith(b"\n")
-        ids = np.frombuffer(record[:-1], "<u2")
-        tokens += int((ids == end).sum())
-        firsts[r["slot"]] = (r["doc_id"], b"".join(names[int(i)] for i in ids[:np.append(np.flatnonzero(ids == end), length)[0]]))
+        records[r["slot"]], opens[r["slot"]] = np.frombuffer(record[:-1], "<u2"), r["doc_id"]
+    order = shards.permuted(np.arange(len(index)), len(index), key=1).tolist()
+    # back in the order of writing, the tokens spell every document
+    stream = np.concatenate([records[slot] for slot in order])
+    stops = np.flatnonzero(stream == end)
+    spelt = [b"".join(names[int(i)] for i in part if i != end) for part in np.split(stream, stops + 1)]
     text = {i: (t or "").encode() for i, t, *_ in rows}
-    assert all(part in text[doc] for doc, part in firsts.values())
-    assert tokens >= len(rows)
+    assert sorted(filter(None, spelt)) == sorted(filter(None, text.values())) and len(stops) >= len(rows)
+    for place, slot in enumerate(order):
+        assert text[opens[slot]] == spelt[np.searchsorted(stops, place * length)]
     assert shards.write_training_shards(empty, str(tmp_path / "b"), ranks).count() == 0
 
 
+def test_shards_take_long_runs_of_spaces(spark, tmp_path):
+    ranks = shards.read_ranks(Q.tokenizer_file("byte_bpe_50k.tiktoken"))
+    encoding = shards.tiktoken.Encoding("ranks", pat_str=shards.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + " " * 10_500 + "b", " \n" * 6_000, "x\n" + "\t" * 11_000 + "\n\u3000 9  ", " " * 12_000 + "!" + "\n" * 12_000 + "é"):
+        assert shards.encode(encoding, text) == encoding.encode_ordinary(text)
+    table = spark.createDataFrame([(1, "a" + " " * 2_000_000 + "b"), (2, "\n" * 2_000_000)], "doc_id long, text string")
+    assert shards.write_training_shards(table, str(tmp_path / "a"), ranks).count() > 0
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 17, 1_000, 4_097])
 def test_permutation_is_one_to_one(size):
     out = shards.permuted(np.arange(size), size, key=3)

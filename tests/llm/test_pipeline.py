@@ -54,6 +54,16 @@ def test_mix_repeats_documents_and_cuts_one_a_source(spark, docs):
     assert abs(size(mixed) - size(docs.dropDuplicates(["doc_id"]).collect())) <= 3
 
 
+def test_rows_without_an_id_have_their_own_share(spark):
+    rng = np.random.default_rng(9)
+    texts = [sentence(rng, ["red", "green", "blue"], int(n)) for n in rng.integers(3, 400, 60)] + ["same text here"] * 5
+    rows = [(i if i % 3 else None, t, "en", "ab"[i % 2], len(t), 7, "x", "y") for i, t in enumerate(texts)]
+    mixed = P.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA).repartition(3), "").collect()
+    assert abs(sum(len(r["text"].split()) for r in mixed) - sum(len(t.split()) for t in texts)) <= 2
+    copies = Counter(next(t for t in texts if t.startswith(r["text"])) for r in mixed)
+    assert all(n <= 3 * texts.count(t) for t, n in copies.items())
+
+
 def test_tokens_of_the_last_stage(spark, docs):
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     whole = {r["doc_id"]: r["text"] for r in docs.collect()}
