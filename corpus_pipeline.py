@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.llm import bpe, langid, line_dedup, mixing, simhash
@@ -48,13 +48,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: each document as often as the source weights ask for,
     the last time perhaps in part. Documents that the mix does not reach, and
-    those without words, go. Rows that share an id are repeated alike."""
-    mix = mixing.mix(docs).groupBy(F.col("doc_id").alias("mix_id")).agg(F.max(F.struct("taken", "size")).alias("mix"))
-    taken, size = F.col("mix.taken"), F.col("mix.size")
+    those without words, go. Every row has its own share, also without an id."""
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64("text", "source"))
+    # rows that agree in all of this can stand for one another; they are told apart by number
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    taken, size = F.col("taken"), F.col("size")
     times = F.when(size > 0, F.ceil(taken / size)).otherwise(0)
-    row = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = row.join(mix, F.col("row.doc_id").eqNullSafe(F.col("mix_id"))).filter(times > 0)
-    copies = joined.select("row", "mix", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias("copy"))
+    mix = mixing.mix(docs.select(key.alias("key"), "text", "source"), id_col="key").select("key", "size", "taken", number.alias("number"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key")).withColumn("number", number)
+    joined = rows.join(mix.filter(times > 0), ["key", "number"])
+    copies = joined.select("row", "size", "taken", F.explode(F.sequence(F.lit(1).cast("long"), times)).alias("copy"))
     left = taken - (F.col("copy") - 1) * size
     words = F.regexp_extract_all("row.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     text = F.when(left >= size, F.col("row.text")).otherwise(F.array_join(F.slice(words, 1, left.cast("int")), ""))
