@@ -35,6 +35,11 @@ def check_not_null(df: DataFrame, table: str, cols: Iterable[str]) -> DataFrame:
     return _report(df, table, [("not_null", c, F.col(c).isNull()) for c in cols])
 
 
+def check_empty(df: DataFrame, table: str, check: str, column: str) -> DataFrame:
+    """Every row of ``df``, a list of offenders found elsewhere, is a violation."""
+    return _report(df, table, [(check, column, F.lit(True))])
+
+
 def check_resolved(df: DataFrame, table: str, id_col: str, source_col: str) -> DataFrame:
     """Rows whose source text is present but whose looked-up id is NULL."""
     return _report(df, table, [("resolved", id_col, F.col(source_col).isNotNull() & F.col(id_col).isNull())])

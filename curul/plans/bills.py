@@ -321,11 +321,12 @@ def coauthorship_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coauthorship_components(spark: SparkSession, root: str) -> DataFrame:
-    """Connected groups of co-signing members, labelled by their smallest slug."""
-    bill = read_table(spark, root, "bill")
-    members = author_members(bill).select("member").distinct()
-    edges = coauthorship_pairs_frame(bill).select(F.col("member_a").alias("src"), F.col("member_b").alias("dst"))
-    comp = connected_components(edges, members)
+    """Connected groups of co-signing members, labelled by their smallest slug.
+    Each author is linked to the first one of the bill, which connects the same members
+    as all pairs would."""
+    signed = author_members(read_table(spark, root, "bill"))
+    first = signed.groupBy("bill_id").agg(F.min("member").alias("dst"))
+    comp = connected_components(signed.join(first, "bill_id").select(F.col("member").alias("src"), "dst").distinct())
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return comp.join(sizes, "component").select(F.col("id").alias("congressperson_slug"), "component", "size")
 

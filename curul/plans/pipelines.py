@@ -12,17 +12,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, parse_date
 from curul.functions.text import slugify
-from curul.operators.checks import check_foreign_key, check_not_null, check_resolved, check_unique, union_reports
-from curul.operators.filters import stable_uuid, with_defaults
+from curul.operators.checks import check_empty, check_foreign_key, check_not_null, check_resolved, check_unique, union_reports
+from curul.operators.filters import flag_in_list, stable_uuid, with_defaults
 from curul.operators.joins import keep_matching, relate_by_keys, resolve_ids
 from curul.plans import bills as B
 from curul.plans import profiles as P
 from curul.plans import sessions as S
+from curul.plans.loading import experience_flags_frame
 from curul.plans.members import resolve_labels
 from curul.plans.quality import quality_report
 from curul.plans.workbook import group_results_frame, with_group_id, with_plenary_legislature, with_reference_ids
@@ -57,21 +58,33 @@ def _report(staged: StagedGroup, failed: list[Row], commit: bool = True) -> Data
     return staged.manifest().select("group_name", "table_name", "rows", F.lit(status).alias("status"))
 
 
+def counter_table(df: DataFrame, entity: str, id_col: str, slug: Column) -> DataFrame:
+    """One zero counter per row of ``df``, for the serving layer."""
+    named = df.select(id_col, slug.alias(f"{entity}_slug")).distinct()
+    return with_defaults(named, [id_col, f"{entity}_slug"], {f"{entity}_counts": (0, "int")})
+
+
 def profile_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     hub = P.hub_frame(data["candidate"], data["elected"])
     extra = P.extra_data_frame(hub, data["education"], data["judgment"], data["asset"])
+    vacancy = flag_in_list(hub.select("hoja_vida_id", "org_politica_nombre"), "org_politica_nombre", P.VACANCY_PARTIES, "vacancia")
+    flags = vacancy.drop("org_politica_nombre").join(experience_flags_frame(hub, data["experience"]), "hoja_vida_id")
     ext = data["external_record"].join(hub.select("hoja_vida_id"), "hoja_vida_id", "left_semi")
-    counters = with_defaults(hub.withColumnRenamed("hoja_vida_id", "cv_id"), ["cv_id", "person_slug"],
-                             {"congressperson_counts": (0, "int")})
+    people = hub.withColumnRenamed("hoja_vida_id", "cv_id")
     return {
         "congressperson": hub,
-        "extra_data": extra,
+        "candidacy": P.merged_frame(data["candidate"]),
+        "extra_data": extra.join(flags, "hoja_vida_id"),
+        **{child: P.hub_children(data[child], hub) for child in ("education", "judgment", "asset")},
         "data_ec": P.clean_external(ext),
         "data_ec_quarantine": P.external_quarantine(ext),
         "dirty_lists": P.dirty_lists_frame(hub, data["judgment"], data["external_record"]),
         "affiliation": P.party_history_frame(hub, data["affiliation"]),
         "location": P.district_frame(data["district"], hub),
-        "congressperson_counter": counters,
+        "congressperson_counter": counter_table(people, "congressperson", "cv_id", F.col("person_slug")),
+        "parliamentary_group_counter": counter_table(
+            data["parliamentary_group"], "parliamentary_group", "parliamentary_group_id", F.col("parliamentary_group_slug")),
+        "location_counter": counter_table(data["district"], "location", "ubigeo", slugify(F.col("location_name"))),
     }
 
 
@@ -83,13 +96,15 @@ def profile_checks(t: Mapping[str, DataFrame]) -> DataFrame:
         check_foreign_key(t["extra_data"], "extra_data", "hoja_vida_id", hub, "hoja_vida_id"),
         check_foreign_key(t["data_ec"], "data_ec", "hoja_vida_id", hub, "hoja_vida_id"),
         check_foreign_key(t["affiliation"], "affiliation", "dni", hub, "id_dni"),
+        *[check_foreign_key(t[child], child, "hoja_vida_id", hub, "hoja_vida_id") for child in ("education", "judgment", "asset")],
         check_foreign_key(t["congressperson_counter"], "congressperson_counter", "cv_id", hub, "hoja_vida_id"),
+        check_foreign_key(t["location_counter"], "location_counter", "ubigeo", t["location"], "ubigeo"),
     ])
 
 
-PROFILE_SOURCES = ["candidate", "elected", "education", "judgment", "asset", "external_record", "affiliation", "district"]
+PROFILE_SOURCES = ["candidate", "elected", "education", "judgment", "asset", "external_record", "affiliation", "district", "experience", "parliamentary_group"]
 WORKBOOK_LISTS = ["legislature", "bill_label", "parliamentary_group"]
-BILL_SOURCES = ["bill", "bill_tracking", "candidate", "elected", *WORKBOOK_LISTS]
+BILL_SOURCES = ["bill", "bill_tracking", "roll_call_mark", "candidate", "elected", *WORKBOOK_LISTS]
 SESSION_SOURCES = ["roll_call", "roll_call_mark", "candidate", "elected", "legislature", "parliamentary_group"]
 
 
@@ -130,6 +145,8 @@ def bill_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         "tracking_quarantine": tracking.join(known, "bill_id", "left_anti"),
         "authorship": authors,
         "grouped_initiative": B.grouped_links_frame(bill),
+        # bills whose group code no mark knows, which keep the group from being published
+        "unknown_group_code": B.bill_group_codes_frame(bill, data["roll_call_mark"]),
     }
 
 
@@ -141,6 +158,7 @@ def bill_checks(t: Mapping[str, DataFrame]) -> DataFrame:
         check_not_null(bill, "bill", ["legislature_id"]),
         check_resolved(bill.withColumn("last_committee", F.nullif("last_committee", F.lit(""))), "bill", "last_committee_id", "last_committee"),
         check_resolved(unknown_group, "bill", "parliamentary_group_id", "parliamentary_group"),
+        check_empty(t["unknown_group_code"], "bill", "known_code", "parliamentary_group"),
         check_foreign_key(t["tracking"], "tracking", "bill_id", bill, "id"),
         check_foreign_key(t["authorship"], "authorship", "bill_id", bill, "id"),
         check_foreign_key(t["grouped_initiative"], "grouped_initiative", "bill_id", bill, "id"),
@@ -166,7 +184,8 @@ def session_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     headers = relate_by_keys(headers, plenary, "plenary_session", ["date"])
     linked = S.linked_marks_frame(marks, rc)
     members = resolve_labels(marks.select("congressperson"), hub)
-    linked = linked.join(members.select("congressperson", F.col("hoja_vida_id").alias("congressperson_id")), "congressperson", "left")
+    members = members.select("congressperson", F.col("hoja_vida_id").alias("congressperson_id"), F.col("method").alias("congressperson_match"))
+    linked = linked.join(members, "congressperson", "left")
     linked = linked.withColumn("parliamentary_group", fix_group_code(F.col("parliamentary_group")))
     linked = with_group_id(relate_by_keys(linked, ids, "roll_call", ["date", "time"]), data["parliamentary_group"], F.col("parliamentary_group"))
     results = relate_by_keys(group_results_frame(marks, data["parliamentary_group"]), ids, "roll_call", ["date", "time"])
@@ -191,7 +210,8 @@ def session_checks(t: Mapping[str, DataFrame]) -> DataFrame:
     return union_reports([
         check_unique(headers, "roll_call", ["id"]),
         check_unique(t["plenary_session"], "plenary_session", ["id"]),
-        check_resolved(marks, "congressperson", "congressperson_id", "congressperson"),
+        # a label that only resembles a member's name must be settled first
+        check_resolved(marks.withColumn("exact", F.nullif("congressperson_match", F.lit("tokens"))), "congressperson", "exact", "congressperson"),
         check_not_null(marks, "congressperson", ["roll_call_id"]),
         check_resolved(t["voting_parliamentary_group"], "voting_parliamentary_group", "parliamentary_group_id", "parliamentary_group"),
     ])
@@ -199,7 +219,7 @@ def session_checks(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def build_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild and publish the session group; it is not published while any
-    mark names a member that resolves to no elected candidacy."""
+    mark names a member by another name than that of an elected candidacy."""
     data = read_tables(spark, root, SESSION_SOURCES)
     staged, failed = _stage_and_check(spark, "sessions", session_tables(data), session_checks, _target(spark))
     return _report(staged, failed)

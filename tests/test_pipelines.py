@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from curul.operators.checks import CheckFailed, check_unique
 from curul.plans import loading
 from curul.plans import pipelines as PL
+from curul.plans import profiles as P
 from curul.sinks.snapshots import latest_manifest, read_snapshot
 from curul.sinks.tables import publish_table, read_latest
 
@@ -25,7 +26,7 @@ def clean(spark, sf0001):
         t[child] = t[child].join(known, "hoja_vida_id", "left_semi")
     t["bill_tracking"] = t["bill_tracking"].join(t["bill"].select(F.col("id").alias("bill_id")), "bill_id", "left_semi")
     linked = PL.session_tables(t)
-    elected = linked["attendance_congressperson"].unionByName(linked["voting_congressperson"]).filter("congressperson_id IS NOT NULL")
+    elected = linked["attendance_congressperson"].unionByName(linked["voting_congressperson"]).filter("congressperson_match = 'exact'")
     t["roll_call_mark"] = t["roll_call_mark"].join(elected.select("congressperson").distinct(), "congressperson", "left_semi")
     root = tempfile.mkdtemp(prefix="clean-")
     for name, df in t.items():
@@ -74,6 +75,18 @@ def test_profile_build_publishes_checked_tables(spark, sf0001):
     hub = spark.read.parquet(os.path.join(sf0001, "elected.parquet")).select("hoja_vida_id").distinct().count()
     assert 0 < rows["congressperson"] <= hub
     assert rows["congressperson_counter"] == rows["congressperson"] == rows["extra_data"]
+    t = read_snapshot(spark, latest_manifest(spark, PL._target(spark), "profiles"))
+    raw = _data(spark, sf0001, PL.PROFILE_SOURCES)
+    flags = {r["hoja_vida_id"]: r for r in t["extra_data"].collect()}
+    worked = {r[0] for r in raw["experience"].filter("experiencia_publica = 1").collect()}
+    assert {i for i, r in flags.items() if r["experiencia_publica"]} == worked & flags.keys() != set()
+    assert {r["hoja_vida_id"]: int(r["org_politica_nombre"] in P.VACANCY_PARTIES) for r in t["congressperson"].collect()} == {i: r["vacancia"] for i, r in flags.items()}
+    assert t["candidacy"].count() == raw["candidate"].select("hoja_vida_id").distinct().count()
+    for child in ("education", "judgment", "asset"):
+        expected = {tuple(r) for r in raw[child].collect() if r["hoja_vida_id"] in flags}
+        assert sorted(map(tuple, t[child].collect()), key=str) == sorted(expected, key=str)
+    assert t["location_counter"].count() == raw["district"].count()
+    assert {tuple(r)[1:] for r in t["parliamentary_group_counter"].collect()} == {(r["parliamentary_group_slug"], 0) for r in raw["parliamentary_group"].collect()}
 
 
 def test_session_build_refuses_unresolved_members(spark, clean):
@@ -81,7 +94,21 @@ def test_session_build_refuses_unresolved_members(spark, clean):
     stranger = data["roll_call_mark"].limit(1).withColumn("congressperson", F.lit("Nobody Known, At All"))
     tables = PL.session_tables(dict(data, roll_call_mark=data["roll_call_mark"].unionByName(stranger)))
     _, failed = PL._stage_and_check(spark, "sessions", tables, PL.session_checks, tempfile.mkdtemp(prefix="pub-"))
-    assert [(r["column"], r["violations"]) for r in failed] == [("congressperson_id", 1)]
+    assert [(r["check"], r["violations"]) for r in failed] == [("resolved", 1)]
+    # a label without the second surname still finds its member, but needs a correction
+    label = data["roll_call_mark"].filter("congressperson LIKE '% %,%'").first()["congressperson"]
+    short = data["roll_call_mark"].limit(1).withColumn("congressperson", F.lit(label.split()[0] + "," + label.split(",")[1]))
+    tables = PL.session_tables(dict(data, roll_call_mark=data["roll_call_mark"].unionByName(short)))
+    assert tables["voting_congressperson"].unionByName(tables["attendance_congressperson"]).filter("congressperson_match = 'tokens'").count() == 1
+    assert [r["violations"] for r in PL.session_checks(tables).collect() if r["violations"]] == [1]
+
+
+def test_bill_build_refuses_group_codes_that_no_mark_knows(spark, sf0001):
+    data = _data(spark, sf0001, PL.BILL_SOURCES)
+    code = data["bill"].filter("parliamentary_group NOT LIKE 'A%' AND parliamentary_group NOT LIKE 'CD%'").first()["parliamentary_group"]
+    marks = data["roll_call_mark"].filter(F.col("parliamentary_group") != code)
+    failed = [r for r in PL.bill_checks(PL.bill_tables(dict(data, roll_call_mark=marks))).collect() if r["violations"]]
+    assert [r["check"] for r in failed] == ["known_code"]
 
 
 def test_refresh_publishes_everything_or_nothing(spark, clean, sf0001):
