@@ -44,7 +44,8 @@ def nearest_texts(labels: DataFrame, names: DataFrame, max_distance: int = 2) ->
             df.select(c, F.explode(shortened(F.col(c), distance)).alias("key")).select(c, F.xxhash64("key").alias("key"))
             for df, c in ((rest, "label"), (known, "name"))
         )
-        pairs = near.join(far, "key").filter(F.levenshtein("label", "name", distance) >= 0)
+        # the texts are small but their keys are not: Spark would judge by the former and broadcast
+        pairs = near.hint("merge").join(far, "key").filter(F.levenshtein("label", "name", distance) >= 0)
         matches = pairs.select("label", "name").distinct().withColumn("distance", F.lit(distance)).checkpoint()
         found.append(matches)
         rest = rest.join(matches, "label", "left_anti")
