@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from curul.session import shared_dir
 
+TEXTS_PER_TASK = 5_000
+
 
 def shortened(text: Column, deletions: int) -> Column:
     """The different texts left after deleting up to ``deletions`` characters."""
@@ -27,6 +29,11 @@ def shortened(text: Column, deletions: int) -> Column:
     return found
 
 
+def _spread(texts: DataFrame, column: str) -> DataFrame:
+    """Few enough texts in each task for their keys, which take hundreds of times the room."""
+    return texts.repartition(texts.count() // TEXTS_PER_TASK + 1, column)
+
+
 def nearest_texts(labels: DataFrame, names: DataFrame, max_distance: int = 2) -> DataFrame:
     """``(label, name, distance)``: for each label of ``labels`` the names of ``names``
     at the smallest edit distance, if that is at most ``max_distance``.
@@ -37,11 +44,11 @@ def nearest_texts(labels: DataFrame, names: DataFrame, max_distance: int = 2) ->
     """
     shared_dir(labels.sparkSession)
     rest = labels.select(F.col(labels.columns[0]).alias("label")).dropna().distinct()
-    known = names.select(F.col(names.columns[0]).alias("name")).dropna().distinct()
+    known = names.select(F.col(names.columns[0]).alias("name")).dropna().distinct().checkpoint()
     found = []
     for distance in range(max_distance + 1):
         near, far = (
-            df.select(c, F.explode(shortened(F.col(c), distance)).alias("key")).select(c, F.xxhash64("key").alias("key"))
+            _spread(df, c).select(c, F.explode(shortened(F.col(c), distance)).alias("key")).select(c, F.xxhash64("key").alias("key"))
             for df, c in ((rest, "label"), (known, "name"))
         )
         # the texts are small but their keys are not: Spark would judge by the former and broadcast
