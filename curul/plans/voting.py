@@ -358,7 +358,8 @@ WITH m AS (
 ),
 a AS (SELECT slug, d, min(t) AS arrived FROM m WHERE kind = 'ASISTENCIA' AND result = 'PRE' GROUP BY 1, 2),
 v AS (
-  SELECT slug, d, t, count_if(result IN ('AUS', 'SINRES')) > 0 AND count_if(result IN ('SI', 'NO', 'ABST')) = 0 AS missed
+  SELECT slug, d, t, count(*) FILTER (WHERE result IN ('AUS', 'SINRES')) > 0
+    AND count(*) FILTER (WHERE result IN ('SI', 'NO', 'ABST')) = 0 AS missed
   FROM m JOIN a USING (slug, d) WHERE kind = 'VOTACION' AND t > arrived AND slug <> '' GROUP BY 1, 2, 3
 )
 SELECT slug AS congressperson_slug, count(DISTINCT d)::BIGINT AS days, count(*)::BIGINT AS votes,
