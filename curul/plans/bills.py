@@ -24,7 +24,8 @@ from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
 from curul.plans.sessions import label_slugs, valid_slug, with_roll_call_key
 from curul.session import dataset_tag
-from curul.sinks.tables import merge_by_key, publish_table
+from curul.sinks.merges import merge_by_key
+from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_table
 
 # Bills whose legislature the source records wrongly, with the correct value.

@@ -1,9 +1,7 @@
 """Writing result tables.
 
 Published tables are never overwritten in place: each write goes to a new
-version folder. Where a given folder is replaced, a write is refused if the
-folder holds any file the plan reads, because Spark would delete the input
-before the job finished reading it.
+version folder, so a job may read the table that it replaces.
 """
 
 from __future__ import annotations
@@ -16,29 +14,6 @@ from curul.operators.checks import enforce
 from curul.session import new_version, warehouse_dir
 
 
-def _norm(path: str) -> str:
-    return path.replace("file://", "").replace("file:", "").rstrip("/")
-
-
-def assert_not_reading(df: DataFrame, target: str) -> None:
-    """Raise if ``target`` is, or contains, a file that ``df`` reads."""
-    t = _norm(target)
-    for f in df.inputFiles():
-        if _norm(f) == t or _norm(f).startswith(t + "/"):
-            raise ValueError(f"refusing to write to {target}: the plan reads {f}")
-
-
-def replace_table(df: DataFrame, target: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``target``, replacing what is there, unless the plan
-    reads from ``target``. Returns the target."""
-    assert_not_reading(df, target)
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    return target
-
-
 def table_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder holding every version of table ``name``."""
     return f"{(root or warehouse_dir(spark)).rstrip('/')}/{name}"
@@ -97,15 +72,3 @@ def read_latest(spark: SparkSession, name: str, root: str | None = None) -> Data
     base = table_root(spark, name, root)
     version = newest_version(spark, base)
     return None if version is None else spark.read.parquet(f"{base}/version={version}")
-
-
-def merge_by_key(df: DataFrame, name: str, key: list[str], root: str | None = None) -> DataFrame:
-    """Merge ``df`` into table ``name`` by key: its rows replace the stored
-    rows with the same key, new keys are inserted, other stored rows are kept.
-    The result is written as a new version, so a run that stops half way
-    leaves the previous version current, and running again is harmless."""
-    current = read_latest(df.sparkSession, name, root)
-    merged = df if current is None else df.unionByName(
-        current.select(*df.columns).join(df.select(*key), key, "left_anti")
-    )
-    return publish_table(merged, name, root)

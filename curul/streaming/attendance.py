@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curul.functions.text import label_slug
 from curul.operators.aggregates import ATTENDANCE_CODES, status_metrics_from_counts
 from curul.plans.sessions import ATTENDANCE, MARK_COLUMNS, per_label_valid
-from curul.sinks.tables import merge_by_key, read_latest
+from curul.sinks.merges import merge_by_key, read_merged
 
 MARK_SCHEMA = (
     "date string, time string, kind string, congressperson string, parliamentary_group string, "
@@ -51,17 +51,15 @@ def start_attendance_metrics(
     sums = ["count", *ATTENDANCE_CODES]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # read twice below; keeps the stateful plan from running again
-        labels = merge_by_key(batch, f"{table}_labels", ["congressperson"], warehouse)
-        slugged = labels.withColumn("congressperson_slug", label_slug(F.col("congressperson"))).filter(
-            per_label_valid(F.col("congressperson_slug"), F.col("count"))
-        )
-        changed = batch.select(label_slug(F.col("congressperson")).alias("congressperson_slug")).distinct()
-        members = slugged.join(changed, "congressperson_slug", "left_semi").groupBy("congressperson_slug").agg(
+        slugged = batch.withColumn("congressperson_slug", label_slug(F.col("congressperson")))
+        slugged = slugged.filter(per_label_valid(F.col("congressperson_slug"), F.col("count"))).persist()  # read twice
+        labels = merge_by_key(slugged, f"{table}_labels", ["congressperson"], warehouse)
+        changed = slugged.select("congressperson_slug").distinct()
+        members = labels.join(changed, "congressperson_slug", "left_semi").groupBy("congressperson_slug").agg(
             *[F.sum(c).alias(c) for c in sums]
         )
         merge_by_key(status_metrics_from_counts(members, "congressperson_slug"), table, ["congressperson_slug"], warehouse)
-        batch.unpersist()
+        slugged.unpersist()
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -70,4 +68,4 @@ def start_attendance_metrics(
 
 def current_metrics(spark: SparkSession, table: str = METRICS_TABLE, warehouse: str | None = None) -> DataFrame | None:
     """The metrics table as last merged by the stream."""
-    return read_latest(spark, table, warehouse)
+    return read_merged(spark, table, ["congressperson_slug"], warehouse)

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.parse import parse_date
-from curul.session import shared_dir
-from curul.sinks.tables import merge_by_key, read_latest
+from curul.sinks.merges import merge_by_key, read_merged
 
 TRACKING_SCHEMA = "bill_id string, date string, committee string, status string, detail string, ingested_at timestamp"
 TRACKING_COLUMNS = ["bill_id", "date", "committee", "status", "detail", "ingested_at"]
@@ -46,7 +45,6 @@ def start_bill_status(
         F.min(F.when(d.isNotNull(), order)).alias("latest"), F.count(F.lit(1)).alias("tracking_rows")
     )
     ids = bill.select(F.col("id").alias("bill_id"))
-    shared_dir(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         known = batch.join(ids, "bill_id", "left_semi").select(
@@ -55,8 +53,7 @@ def start_bill_status(
             F.trim(F.col("latest.s")).alias("status"),
             F.col("tracking_rows").cast("bigint").alias("tracking_rows"),
         )
-        # the merge reads the batch twice; without a checkpoint the stateful plan would run twice
-        merge_by_key(known.checkpoint(), table, ["id"], warehouse)
+        merge_by_key(known, table, ["id"], warehouse)
 
     writer = per_bill.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -66,7 +63,7 @@ def start_bill_status(
 def current_status(spark: SparkSession, bill: DataFrame, table: str = STATUS_TABLE, warehouse: str | None = None) -> DataFrame:
     """One row per bill: the streamed status, or NULLs and 0 rows for a bill
     no tracking row has named yet."""
-    status = read_latest(spark, table, warehouse)
+    status = read_merged(spark, table, ["id"], warehouse)
     base = bill.select("id")
     if status is None:
         return base.select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from curul.plans import dashboards, refresh
 from curul.plans.publishing import sync_changed_months
+from curul.sinks.merges import merge_by_key, read_merged
 from curul.sinks.parts import read_manifest, read_parts, replace_parts
 from curul.streaming import upsert
 from curul.streaming.alerts import alerts_frame, current_alerts, start_absence_alerts
@@ -109,3 +110,23 @@ def test_member_overlap_is_near_the_exact_counts(spark, sf001, tmp_path):
     for r in got:
         a, b = active[r["month_a"]], active[r["month_b"]]
         assert abs(r["in_both"] - len(a & b)) <= 0.05 * len(a | b) and abs(r["in_either"] - len(a | b)) <= 0.05 * len(a | b)
+
+
+def test_merges_by_key_write_only_what_they_bring(spark, tmp_path):
+    rng, expected = random.Random(4), {}
+    kind, root = "k string, n int, v string", str(tmp_path)
+    for step, size in enumerate([400, 3, 0, 5, 1, 60, 2, 500, 1]):
+        rows = {(f"k{rng.randrange(900)}", rng.randrange(2)): rng.choice([None, f"v{step}"]) for _ in range(size)}
+        expected |= rows
+        merged = merge_by_key(spark.createDataFrame([(*k, v) for k, v in rows.items()], kind), "t", ["k", "n"], root)
+        assert merged.columns == ["k", "n", "v"]
+        assert {(r["k"], r["n"]): r["v"] for r in merged.collect()} == expected and merged.count() == len(expected)
+    layers = read_manifest(spark, f"{root}/t")
+    sizes = [layers[at][1] for at in sorted(layers)]
+    assert len(sizes) == 2 and sizes[1] == 1 and sizes[0] >= len(expected) - 1
+    assert read_merged(spark, "none", ["k"], root) is None
+
+
+def test_an_empty_first_merge_leaves_an_empty_table(spark, tmp_path):
+    merged = merge_by_key(spark.createDataFrame([], "k string, v int"), "t", ["k"], str(tmp_path))
+    assert merged.columns == ["k", "v"] and merged.collect() == []
