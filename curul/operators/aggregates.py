@@ -107,21 +107,12 @@ ATTENDANCE_CODES = {
 }
 
 
-def status_metrics(df: DataFrame, key: str, status: str = "result", codes: Mapping[str, str] = ATTENDANCE_CODES) -> DataFrame:
-    """Attendance counts and percentages per key.
+def status_metrics_from_counts(agg: DataFrame, key: str) -> DataFrame:
+    """Attendance counts and percentages per key, from the number of its rows per code.
 
     ``count`` counts every row, NULL and unknown codes included, so the four
-    percentages may add up to less than 100. Codes match exactly.
+    percentages may add up to less than 100.
     """
-    s = F.col(status)
-    agg = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("count"), *[F.count_if(s == code).alias(name) for name, code in codes.items()]
-    )
-    return status_metrics_from_counts(agg, key)
-
-
-def status_metrics_from_counts(agg: DataFrame, key: str) -> DataFrame:
-    """Derived totals and percentages from per-code counts."""
     lic = F.col("license_illness") + F.col("license_official") + F.col("license_personal")
     oth = F.col("fault") + F.col("dead")
 

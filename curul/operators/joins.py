@@ -43,11 +43,12 @@ def keep_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str], keep
     return matched.unionByName(df.filter(_any_null(keys)))
 
 
-def drop_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Anti-join: rows whose key is not NULL and does not occur in ``other``."""
+def drop_matching(df: DataFrame, other: DataFrame, on: str | Sequence[str], keep_null_keys: bool = False) -> DataFrame:
+    """Anti-join: rows whose key does not occur in ``other``. Rows with a NULL key
+    are dropped too by default."""
     keys = _on(on)
     parent = other.select(*keys).filter(~_any_null(keys))
-    return df.filter(~_any_null(keys)).join(parent, on=keys, how="left_anti")
+    return (df if keep_null_keys else df.filter(~_any_null(keys))).join(parent, on=keys, how="left_anti")
 
 
 def prune_links(links: DataFrame, nodes: DataFrame, ends: Sequence[str], node_key: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from curul.functions.parse import epoch_seconds, month_label, normalise_time, parse_date
 from curul.functions.text import label_slug
-from curul.operators.aggregates import capped_result, count_by, monthly_counts, monthly_outcomes
+from curul.operators.aggregates import absence_rate, capped_result, count_by, monthly_counts, monthly_outcomes
 from curul.plans import duckdb_sql as q
 from curul.plans.sessions import (
     ATTENDANCE,
@@ -53,11 +53,7 @@ def monthly_panel_capped(spark: SparkSession, root: str) -> DataFrame:
 def absence_rate_by_group(spark: SparkSession, root: str) -> DataFrame:
     """100 - pooled present share per raw group code (NULL is a group)."""
     att = distinct_marks(read_table(spark, root, "roll_call_mark"), ATTENDANCE)
-    return att.groupBy("parliamentary_group").agg(
-        (100.0 - 100.0 * F.count_if(F.col("result") == "PRE").cast("double") / F.count(F.lit(1)).cast("double")).alias(
-            "porcentaje"
-        )
-    )
+    return absence_rate(att, "parliamentary_group", F.col("result") == "PRE")
 
 
 def absence_rate_by_member(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from curul.functions.parse import amount_unreadable, fill_placeholder, parse_amount, parse_date
 from curul.functions.text import digits_to_int, person_slug
-from curul.operators.aggregates import concat_group, count_children, dedupe_rows, highest_level, sum_children
+from curul.operators.aggregates import concat_group, count_children, count_into_dimension, dedupe_rows, highest_level, sum_children
 from curul.operators.checks import check_foreign_key, check_unique
-from curul.operators.filters import exclude_like, filter_list_head, flag_in_list, like_any
+from curul.operators.filters import classify_by_pattern, exclude_like, filter_list_head, flag_in_list, like_any
+from curul.operators.joins import drop_matching
 from curul.plans import duckdb_sql as q
 from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_table
@@ -81,15 +82,13 @@ def hub_frame(candidate: DataFrame, elected: DataFrame) -> DataFrame:
     """The hub: one row per elected, non-withdrawn candidacy with typed id,
     elected post and person slug."""
     rows = one_row_per_candidacy(elected_candidacies(candidate, elected))
-    cargo = F.col("cargo_nombre")
-    electo = F.when(cargo.contains("PARLAMENTO"), F.lit(ANDEAN_POST)).when(
-        cargo.contains("CONGRESISTA"), F.lit(CONGRESS_POST)
-    )
+    posts = [("%CONGRESISTA%", CONGRESS_POST), ("%PARLAMENTO%", ANDEAN_POST)]
+    rows = classify_by_pattern(rows, "cargo_nombre", posts, "cargo_electo")
     return rows.select(
         "hoja_vida_id",
         digits_to_int(F.col("id_dni")).alias("id_dni"),
         "id_nombres", "id_apellido_paterno", "id_apellido_materno", "id_sexo", "cargo_nombre",
-        electo.alias("cargo_electo"),
+        "cargo_electo",
         "org_politica_nombre", "postula_distrito", "postula_ubigeo", "posicion", "expediente_estado",
         person_slug(F.col("id_nombres"), F.col("id_apellido_paterno"), F.col("id_apellido_materno")).alias("person_slug"),
     )
@@ -267,15 +266,8 @@ def party_history(spark: SparkSession, root: str) -> DataFrame:
 
 def district_frame(district: DataFrame, hub: DataFrame) -> DataFrame:
     """Districts with the number of hub members who ran there (NULL if none)."""
-    counts = (
-        hub.select(digits_to_int(F.col("postula_ubigeo")).alias("__u"))
-        .filter(F.col("__u").isNotNull())
-        .groupBy("__u")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("count_seats"))
-    )
-    return district.join(counts, district["ubigeo"] == counts["__u"], "left").select(
-        "ubigeo", "location_name", "lat", "lng", "seats", "count_seats"
-    )
+    counted = count_into_dimension(district, hub, "ubigeo", digits_to_int(F.col("postula_ubigeo")), "count_seats")
+    return counted.select("ubigeo", "location_name", "lat", "lng", "seats", "count_seats")
 
 
 def district_seat_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -309,9 +301,7 @@ def merged_frame(candidate: DataFrame) -> DataFrame:
     """Both loads appended without repeats, vice-presidential posts relabelled."""
     congress = candidate.filter(F.col("fuente") == CONGRESS_LOAD)
     andean = candidate.filter(F.col("fuente") == ANDEAN_LOAD)
-    congress_ids = congress.select("hoja_vida_id").filter(F.col("hoja_vida_id").isNotNull()).distinct()
-    extra = andean.join(congress_ids, "hoja_vida_id", "left_anti")
-    merged = congress.unionByName(extra)
+    merged = congress.unionByName(drop_matching(andean, congress, "hoja_vida_id", keep_null_keys=True))
     vp_in_congress = (
         congress.filter(F.col("cargo_nombre").contains("VICEPRESIDENTE"))
         .select("hoja_vida_id").distinct().withColumn("__vp_congress", F.lit(True))

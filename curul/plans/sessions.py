@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.parse import fix_group_code, normalise_time, parse_date, share
+from curul.functions.parse import fix_group_code, normalise_time, parse_date
 from curul.functions.text import trim_suffix_chars
 from curul.functions.text import label_slug, slugify
-from curul.operators.aggregates import ATTENDANCE_CODES, mean_of_shares, status_metrics_from_counts
+from curul.operators.aggregates import ATTENDANCE_CODES, mean_of_shares, row_shares, status_metrics_from_counts
 from curul.operators.checks import check_unique, enforce
-from curul.operators.filters import stable_uuid
+from curul.operators.filters import cast_columns, stable_uuid
 from curul.plans import duckdb_sql as q
 from curul.plans.profiles import HUB_CTE as _HUB_CTE
 from curul.sinks.tables import publish_table
@@ -246,11 +246,8 @@ def group_shares_frame(marks: DataFrame) -> DataFrame:
         by_group=True,
     ).withColumnRenamed("rows", "total")
     parts = ["present", "absent", "license", "other"]
-    return counts.select(
-        "date", "time", "parliamentary_group",
-        *[F.col(p).cast("bigint").alias(p) for p in parts], F.col("total").cast("bigint").alias("total"),
-        *[share(F.col(p), F.col("total")).alias(f"{p}_percentage") for p in parts],
-    )
+    typed = cast_columns(counts, dict.fromkeys([*parts, "total"], "bigint"))
+    return row_shares(typed.select("date", "time", "parliamentary_group", *parts, "total"), parts, "total")
 
 
 def group_roll_call_shares(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from curul.functions.parse import fix_group_code
 from curul.functions.text import slugify
 from curul.operators.filters import override_by_key
-from curul.operators.joins import resolve_ids
+from curul.operators.joins import resolve_ids, resolve_ids_where
 from curul.plans import duckdb_sql as q
 from curul.plans.bills import LEGISLATURE_PATCHES
 from curul.plans.sessions import VOTE, distinct_marks, plenary_frame, with_roll_call_key
@@ -56,9 +56,9 @@ def bill_reference_ids(spark: SparkSession, root: str) -> DataFrame:
 def with_plenary_legislature(plenary: DataFrame, legislature: DataFrame) -> DataFrame:
     """Add ``legislature_id`` to plenary days of the current period (those that
     have a legislature slug); the year in the label counts."""
-    keyed = plenary.withColumn("__slug", F.when(F.col("legislature_slug").isNotNull(), _entry(F.col("legislature"))))
+    current = F.col("legislature_slug").isNotNull()
     listed = legislature.select(F.col("legislature_slug").alias("__listed"), "legislature_id")
-    return resolve_ids(keyed, listed, "__slug", "__listed", "legislature_id", "legislature_id").drop("__slug")
+    return resolve_ids_where(plenary, listed, _entry(F.col("legislature")), "__listed", "legislature_id", "legislature_id", current)
 
 
 def plenary_legislature_ids(spark: SparkSession, root: str) -> DataFrame:

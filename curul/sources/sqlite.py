@@ -1,21 +1,26 @@
 """Parallel scan of many multi-table SQLite files.
 
-A Python data source: the driver reads only each file's table schema and
-rowid range; every input partition is one rowid range of one file, read by
-an executor with the standard ``sqlite3`` module. Files must sit on storage
-every executor can reach. Text-typed columns stay text.
+A Python data source: the driver reads only each file's table schema and looks
+up a few row ids in its index; every input partition is one range of row ids of
+one file, read by an executor with the standard ``sqlite3`` module and handed to
+Spark in Arrow batches. Files must sit on storage every executor can reach.
+Text-typed columns stay text.
 """
 
 from __future__ import annotations
 
 import glob
+import heapq
+import math
 import sqlite3
 import sys
 from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -43,6 +48,39 @@ def table_schema(path: str, table: str) -> str:
     return ", ".join(f"`{c[1]}` {spark_type_of(c[2])}" for c in cols)
 
 
+#: Rows of an Arrow batch, and the fewest bytes that a row is taken to fill in a file.
+BATCH_ROWS, LEAST_ROW_BYTES = 10_000, 16
+
+
+def rowid_ranges(con: sqlite3.Connection, table: str, rows: int) -> list[tuple[int, int]]:
+    """Ranges that hold every row id of a table, each with at most ``rows`` ids where
+    the file's size allows for that many ranges. The widest range is halved again and
+    again, and each half shrunk to the ids in it, so gaps between ids make no ranges."""
+    first, last = con.execute(f'SELECT min(rowid), max(rowid) FROM "{table}"').fetchone()
+    if first is None:
+        return []
+    size = con.execute("PRAGMA page_count").fetchone()[0] * con.execute("PRAGMA page_size").fetchone()[0]
+    most = math.ceil(size / LEAST_ROW_BYTES / rows)
+    widest = [(first - last, first, last)]
+    while len(widest) < most and -widest[0][0] >= rows:
+        _, lo, hi = heapq.heappop(widest)
+        middle = (lo + hi) // 2
+        left = con.execute(f'SELECT max(rowid) FROM "{table}" WHERE rowid <= ?', (middle,)).fetchone()[0]
+        right = con.execute(f'SELECT min(rowid) FROM "{table}" WHERE rowid > ?', (middle,)).fetchone()[0]
+        heapq.heappush(widest, (lo - left, lo, left))
+        heapq.heappush(widest, (right - hi, right, hi))
+    return sorted((lo, hi) for _, lo, hi in widest)
+
+
+def _column(values: Sequence, kind: pa.DataType) -> pa.Array:
+    """Values as SQLite stored them, whatever the column's declared type, in Spark's type for it."""
+    if pa.types.is_string(kind):
+        values = [v if v is None or isinstance(v, str) else str(v) for v in values]
+    elif pa.types.is_boolean(kind):
+        values = [None if v is None else bool(v) for v in values]
+    return pa.array(values, kind)
+
+
 class RowidRange(InputPartition):
     def __init__(self, path: str, lo: int, hi: int):
         self.path, self.lo, self.hi = path, lo, hi
@@ -64,31 +102,21 @@ class SqliteReader(DataSourceReader):
                 ).fetchone()[0]
                 if not exists:
                     continue
-                lo, hi = con.execute(f'SELECT min(rowid), max(rowid) FROM "{self.table}"').fetchone()
-            if lo is None:
-                continue
-            start = lo
-            while start <= hi:
-                end = min(hi, start + self.rows_per_partition - 1)
-                parts.append(RowidRange(path, start, end))
-                start = end + 1
+                parts += [RowidRange(path, lo, hi) for lo, hi in rowid_ranges(con, self.table, self.rows_per_partition)]
         return parts
 
-    def read(self, partition: RowidRange | None) -> Iterator[tuple]:
+    def read(self, partition: RowidRange | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # no file holds the table
             return
         names = ", ".join(f'"{f.name}"' for f in self.schema.fields)
-        bools = [i for i, f in enumerate(self.schema.fields) if f.dataType.typeName() == "boolean"]
+        schema = to_arrow_schema(self.schema)
         with sqlite3.connect(f"file:{partition.path}?mode=ro", uri=True) as con:
-            cur = con.execute(
+            found = con.execute(
                 f'SELECT {names} FROM "{self.table}" WHERE rowid BETWEEN ? AND ?', (partition.lo, partition.hi)
             )
-            for row in cur:
-                if bools:
-                    row = list(row)
-                    for i in bools:
-                        row[i] = None if row[i] is None else bool(row[i])
-                yield tuple(row)
+            while rows := found.fetchmany(BATCH_ROWS):
+                columns = [_column(values, field.type) for values, field in zip(zip(*rows), schema)]
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
 class SqliteDataSource(DataSource):

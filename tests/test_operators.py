@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from curul.functions.parse import fill_placeholder, parse_amount, share
 from curul.functions.text import label_slug, person_slug, slugify, trim_suffix_chars
 from curul.operators.aggregates import (
+    ATTENDANCE_CODES,
     absence_rate,
     count_children,
     count_into_dimension,
@@ -15,7 +16,7 @@ from curul.operators.aggregates import (
     mean_of_shares,
     monthly_outcomes,
     row_shares,
-    status_metrics,
+    status_metrics_from_counts,
     sum_children,
 )
 from curul.operators.checks import check_not_null, check_resolved
@@ -130,9 +131,9 @@ def test_dimension_counts_stay_null(spark):
 
 
 def test_attendance_metrics_and_shares(spark):
-    codes = ["PRE", "PRE", "PRE", "PRE", "AUS", "LE", "FA", "XX"]
-    df = spark.createDataFrame([("m", c) for c in codes], "k string, result string")
-    r = status_metrics(df, "k").first()
+    # eight marks of one member, the last with an unknown code
+    df = spark.createDataFrame([("m", 8)], "k string, count int").select("*", *[F.lit(n).alias(c) for c, n in zip(ATTENDANCE_CODES, [4, 1, 1, 0, 0, 1, 0])])
+    r = status_metrics_from_counts(df, "k").first()
     assert (r["count"], r["present_percentage"], r["absent_percentage"], r["license_percentage"], r["other_percentage"]) == (8, 50.0, 12.5, 12.5, 12.5)
     rows = spark.createDataFrame([("g", 1, 2), ("g", 8, 8), ("g", 0, 0)], "g string, present int, total int")
     m = mean_of_shares(row_shares(rows, ["present"], "total"), "g", ["present"], "total").first()

@@ -72,3 +72,19 @@ def test_attendance_restatements(spark, tmp_path):
           [mark("A, B", "PRE", 2024, 1, 30), mark("C, D", "AUS", 2024, 1, 30), mark("C, D", "PRE", 2024, 2, 8), mark("E, F", "AUS", 2024, 3, 1)])
     (row,) = I.attendance_restatements(spark, str(tmp_path)).collect()
     assert tuple(row) == ("2024-01", 2, 3, 50.0, pytest.approx(200 / 3), 16.666667)
+
+
+def test_legislature_of_plenary_days(spark):
+    days = spark.createDataFrame([
+        (1, "Primera Legislatura Ordinaria 2021", "primera-legislatura-ordinaria"),
+        (2, " PRIMERA legislatura ordinaria 2022", "primera-legislatura-ordinaria"),
+        (3, "Primera Legislatura Ordinaria 2021", None),  # outside the current period
+        (4, "Segunda Legislatura Ordinaria 2021", "segunda-legislatura-ordinaria"),
+        (5, "2021", ""), (6, None, None), (7, "?", ""),
+    ], "day int, legislature string, legislature_slug string")
+    listed = spark.createDataFrame([
+        ("9", "primera-legislatura-ordinaria-2021"), ("10", "primera-legislatura-ordinaria-2021"),
+        ("2", "primera-legislatura-ordinaria-2022"), ("3", ""), ("4", None),
+    ], "legislature_id string, legislature_slug string")
+    found = {r["day"]: r["legislature_id"] for r in W.with_plenary_legislature(days, listed).collect()}
+    assert found == {1: "10", 2: "2", 3: None, 4: None, 5: None, 6: None, 7: None}

@@ -12,7 +12,7 @@ from curul.operators.filters import rename_by_dictionary, rename_columns
 from curul.operators.joins import cascade_changes
 from curul.sources.csv import read_csv_positional, validate
 from curul.sources.sheets import apply_column_types, load_workbook, read_sheet
-from curul.sources.sqlite import read_sqlite
+from curul.sources.sqlite import read_sqlite, rowid_ranges
 
 
 def _write(path, text):
@@ -93,6 +93,18 @@ def test_sqlite_round_trip(spark):
     assert read_sqlite(spark, os.path.join(d, "*.sqlite"), "other").count() == 0
 
 
+def test_sqlite_ranges_follow_the_rows_and_not_the_ids(spark, tmp_path):
+    ids = [-5, *range(1, 1001), 10**6, 2**62]
+    with sqlite3.connect(tmp_path / "gaps.sqlite") as con:
+        con.execute("CREATE TABLE t (id INTEGER PRIMARY KEY, flag BOOLEAN, price NUMERIC, name TEXT)")
+        con.executemany("INSERT INTO t VALUES (?, ?, ?, ?)", [(i, i % 2 if i % 3 else None, 1.5, "x" * 20) for i in ids])
+        ranges = rowid_ranges(con, "t", 300)
+        assert len(ranges) < 12 and all(sum(lo <= i <= hi for i in ids) <= 300 for lo, hi in ranges)
+        assert all(sum(lo <= i <= hi for lo, hi in ranges) == 1 for i in ids)
+    rows = read_sqlite(spark, str(tmp_path / "*.sqlite"), "t", rows_per_partition=300).collect()
+    assert {tuple(r) for r in rows} == {(i, bool(i % 2) if i % 3 else None, "1.5", "x" * 20) for i in ids} and len(rows) == len(ids)
+
+
 def test_rename_is_simultaneous_and_rejects_clashes(spark):
     df = spark.createDataFrame([(1, 2)], "a int, b int")
     out, n = rename_columns(df, {"a": "b", "b": "c"})
