@@ -9,6 +9,7 @@ collects the (tiny) report and raises when a listed check failed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,6 +96,23 @@ def check_foreign_key(
     )
 
 
+def orphans_by_table(children: Mapping[str, DataFrame], key: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
+    """``(table, child_value, rows)``: the non-NULL values of column ``key`` that match no
+    parent row, for several tables with one parent. The parent is read once, and
+    children are counted by value before they meet it."""
+    values = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("table"), key) for name, df in children.items()])
+    counted = values.groupBy("table", key).agg(F.count(F.lit(1)).alias("rows"))
+    return orphans(counted, parent, key, parent_key or key).select("table", F.col("__ck").alias("child_value"), "rows")
+
+
+def check_foreign_keys(children: Mapping[str, DataFrame], key: str, parent: DataFrame) -> DataFrame:
+    """``check_foreign_key`` for several tables with one parent, on a column of the same name."""
+    bad = orphans_by_table(children, key, parent)
+    sums = bad.agg(*[F.sum(F.when(F.col("table") == name, F.col("rows"))).alias(name) for name in children])
+    rows = F.array(*[F.struct(F.lit(name).alias("table"), F.coalesce(name, F.lit(0)).alias("violations")) for name in children])
+    return sums.select(F.inline(rows)).select(F.lit("foreign_key").alias("check"), "table", F.lit(key).alias("column"), "violations")
+
+
 def conformance_rules(spec: Mapping[str, Mapping[str, object]]) -> list[tuple[str, str, Column]]:
     """Violation predicates from a column spec such as
     ``{'id_sexo': {'max_length': 1}, 'posicion': {'type': 'smallint'},

@@ -18,10 +18,11 @@ from curul.operators.checks import (
     _report,
     check_conformance,
     check_foreign_key,
+    check_foreign_keys as check_references,
     check_not_null,
     check_unique,
     key_violations,
-    orphans,
+    orphans_by_table,
     union_reports,
 )
 from curul.operators.keys import minimal_keys
@@ -44,13 +45,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     t = {n: read_table(spark, root, n) for n in PROFILE_CHILDREN + ["candidate", "bill", "bill_tracking", "roll_call", "roll_call_mark"]}
     cand, marks = t["candidate"], t["roll_call_mark"]
     parts = [
-        check_not_null(cand, "candidate", ["id_dni"]),
         check_not_null(marks, "roll_call_mark", ["result", "parliamentary_group"]),
         check_unique(t["bill"], "bill", ["id"], primary=True),
         check_unique(cand, "candidate", ["hoja_vida_id", "fuente"], primary=True),
     ]
-    for child in PROFILE_CHILDREN:
-        parts.append(check_foreign_key(t[child], child, "hoja_vida_id", cand, "hoja_vida_id"))
+    parts.append(check_references({child: t[child] for child in PROFILE_CHILDREN}, "hoja_vida_id", cand))
     parts.append(check_foreign_key(t["bill_tracking"], "bill_tracking", "bill_id", t["bill"], "id"))
     mk = with_roll_call_key(marks).select(F.struct("nd", "nt").alias("k"), "nd", "nt")
     hk = with_roll_call_key(t["roll_call"]).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull()).select(
@@ -62,11 +61,10 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
             child_key=F.col("k"),
         )
     )
-    length_items = [
-        ("length", c, F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))) for c, n in CANDIDATE_LENGTHS.items()
-    ]
-    length_items.append(("digits", "id_dni", F.col("id_dni").isNotNull() & ~F.col("id_dni").rlike("^[0-9]{8}$")))
-    parts.append(_report(cand, "candidate", length_items))
+    value_items = [("not_null", "id_dni", F.col("id_dni").isNull())]
+    value_items += [("length", c, F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))) for c, n in CANDIDATE_LENGTHS.items()]
+    value_items.append(("digits", "id_dni", F.col("id_dni").isNotNull() & ~F.col("id_dni").rlike("^[0-9]{8}$")))
+    parts.append(_report(cand, "candidate", value_items))
     return union_reports(parts)
 
 
@@ -85,22 +83,15 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Child values without a parent row, per declared foreign key."""
-    cand = read_table(spark, root, "candidate")
-    bill = read_table(spark, root, "bill")
-    parts = []
-    for child in ["education", "judgment", "asset", "external_record", "elected"]:
-        bad = orphans(read_table(spark, root, child), cand, "hoja_vida_id", "hoja_vida_id")
-        parts.append(bad.groupBy(F.col("__ck").cast("string").alias("child_value")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(child).alias("child_table"), "child_value", "rows"))
-    tracking = read_table(spark, root, "bill_tracking")
-    bad = orphans(tracking, bill, "bill_id", "id")
-    parts.append(bad.groupBy(F.col("__ck").alias("child_value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                 .select(F.lit("bill_tracking").alias("child_table"), "child_value", "rows"))
-    links = bill.select(F.explode("grouped_with").alias("grouped_with"))
-    bad = orphans(links, bill, "grouped_with", "id")
-    parts.append(bad.groupBy(F.col("__ck").alias("child_value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                 .select(F.lit("bill").alias("child_table"), "child_value", "rows"))
-    return union_reports(parts)
+    t = {name: read_table(spark, root, name) for name in [*PROFILE_CHILDREN, "candidate", "bill", "bill_tracking"]}
+    links = t["bill"].select(F.explode("grouped_with").alias("bill_id"))
+    found = [
+        orphans_by_table({name: t[name] for name in PROFILE_CHILDREN}, "hoja_vida_id", t["candidate"]),
+        orphans_by_table({"bill_tracking": t["bill_tracking"], "bill": links}, "bill_id", t["bill"], "id"),
+    ]
+    return union_reports([
+        bad.select(F.col("table").alias("child_table"), F.col("child_value").cast("string").alias("child_value"), "rows") for bad in found
+    ])
 
 
 def member_resolution_frame(marks: DataFrame, hub: DataFrame) -> DataFrame:

@@ -144,37 +144,27 @@ def group_switches(spark: SparkSession, root: str) -> DataFrame:
 def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive unexcused absences per member."""
     m = keyed_marks(read_table(spark, root, "roll_call_mark"), ATTENDANCE, distinct=False)
-    calls = m.groupBy("slug", "nd", "nt").agg(F.max(F.col("result").isin(ABSENCES).cast("int")).alias("a"))
-    calls = calls.withColumn("chunk", month_label(F.col("nd")))
-    # level 1: runs inside each (member, month) chunk
+    missed = F.coalesce(F.col("result").isin(ABSENCES), F.lit(False)).cast("int")
+    calls = m.groupBy("slug", "nd", "nt").agg(F.max(missed).alias("a")).withColumn("chunk", month_label(F.col("nd")))
+    # level 1: runs inside each (member, month) chunk; a run's group also holds the attended call before it
     w = Window.partitionBy("slug", "chunk").orderBy("nd", "nt")
-    wall = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    c = calls.withColumn("i", F.row_number().over(w)).withColumn("n", F.count(F.lit(1)).over(wall))
+    c = calls.withColumn("i", F.row_number().over(w))
     c = c.withColumn("run_id", F.col("i") - F.sum("a").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = (
-        c.filter(F.col("a") == 1)
-        .groupBy("slug", "chunk", "run_id")
-        .agg(F.count(F.lit(1)).alias("len"), F.min("i").alias("first_i"), F.max("i").alias("last_i"),
-             F.min_by("nd", "i").alias("start"), F.first("n").alias("n"))
+    absent = F.col("a") == 1
+    runs = c.groupBy("slug", "chunk", "run_id").agg(
+        F.sum("a").alias("len"), F.min(F.when(absent, F.col("i"))).alias("first_i"), F.max(F.when(absent, F.col("i"))).alias("last_i"),
+        F.min(F.when(absent, F.col("nd"))).alias("start"), F.count(F.lit(1)).alias("calls"), F.min("nd").alias("since"),
     )
-    chunk_n = c.groupBy("slug", "chunk").agg(F.count(F.lit(1)).alias("n"), F.min("nd").alias("chunk_start"))
-    summary = (
-        runs.groupBy("slug", "chunk")
-        .agg(
-            F.max(F.when(F.col("first_i") == 1, F.col("len"))).alias("prefix"),
-            F.max(F.when(F.col("last_i") == F.col("n"), F.col("len"))).alias("suffix"),
-            F.max_by("start", F.struct("len", F.lit(0) - F.unix_date("start"))).alias("best_start"),
-            F.max("len").alias("best"),
-            F.max_by("start", "last_i").alias("suffix_start"),
-        )
-    )
-    s = chunk_n.join(summary, ["slug", "chunk"], "left").select(
-        "slug", "chunk", "n", "chunk_start",
-        F.coalesce("prefix", F.lit(0)).alias("prefix"),
-        F.coalesce("suffix", F.lit(0)).alias("suffix"),
-        F.coalesce("best", F.lit(0)).alias("best"),
-        "best_start", "suffix_start",
+    per_chunk = runs.groupBy("slug", "chunk").agg(
+        F.sum("calls").alias("n"), F.min("since").alias("chunk_start"),
+        F.coalesce(F.max(F.when(F.col("first_i") == 1, F.col("len"))), F.lit(0)).alias("prefix"),
+        F.max_by(F.struct("last_i", "len"), "last_i").alias("last_run"),
+        F.max_by("start", F.struct("len", F.lit(0) - F.unix_date("start"))).alias("best_start"),
+        F.max("len").alias("best"),
+        F.max_by("start", "last_i").alias("suffix_start"),
     )
+    suffix = F.when(F.col("last_run.last_i") == F.col("n"), F.col("last_run.len")).otherwise(0)
+    s = per_chunk.withColumn("suffix", suffix).drop("last_run")
     s = s.withColumn("full", F.col("prefix") == F.col("n"))
     # level 2: a streak may cross chunk boundaries; carry the run open at the
     # end of each chunk into the next one
