@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from curul.operators.similarity import nearest_texts
+from curul.operators.similarity import nearest_texts, piece_keys
 from curul.plans import names
 
 
@@ -30,6 +30,32 @@ def test_nearest_texts_equal_all_pairs(spark):
     assert len(rows) == len(set(rows)) and set(rows) == expected
 
 
+def test_long_texts_equal_all_pairs(spark):
+    rng = random.Random(5)
+
+    def changed(text):
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", "a", "ñ", "b"]) + text[at + rng.randrange(2):]
+        return text
+
+    known = {"".join(rng.choice("abñ-") for _ in range(rng.randrange(8, 34))) for _ in range(60)}
+    known |= {changed(text) for text in known}
+    labels = {changed(rng.choice(sorted(known))) for _ in range(300)}
+    expected = set()
+    for label in labels:
+        distance = {name: edits(label, name) for name in known}
+        least = min(distance.values())
+        expected |= {(label, name, d) for name, d in distance.items() if d == least <= 2}
+    got = nearest_texts(spark.createDataFrame([(t,) for t in labels], "t string"), spark.createDataFrame([(t,) for t in known], "n string"))
+    assert {tuple(r) for r in got.collect()} == expected
+
+
+def test_a_text_has_few_keys(spark):
+    text = spark.createDataFrame([("maria-elena-quispe-mamani" * 2,)], "t string")
+    assert piece_keys(text, "t", 2, True).count() + piece_keys(text, "t", 2, False).count() <= 60
+
+
 def test_corrected_names(spark):
     known = spark.createDataFrame([("rosa-paz-soto",), ("rosa-paz-sota",), ("juan-cruz-vera",)], "name string")
     labels = [("rosa-paz-sot",), ("jaun-cruz-vera",), ("juan-cruz-vera",), ("ana-luz",)]
