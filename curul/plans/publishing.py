@@ -37,7 +37,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     cutoff and the full table, with their signed copy count."""
     marks = read_tables(spark, root, ["roll_call_mark"])["roll_call_mark"]
     earlier = marks.filter(F.col("ingested_at") < F.lit(EARLIER_SNAPSHOT_CUTOFF + "+00:00").cast("timestamp"))
-    return diff_rows(earlier, marks)
+    return diff_rows(earlier, marks, by=["date"])
 
 
 def publish_if_changed(spark: SparkSession, root: str) -> DataFrame:

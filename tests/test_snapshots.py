@@ -69,6 +69,15 @@ def test_snapshot_diff_small_case(spark):
     assert got == {("a", 1)}
 
 
+def test_snapshot_diff_by_columns_equals_a_full_comparison(spark):
+    earlier = [(None, 1), (None, 1), ("a", 1), ("a", None), ("b", 2), ("c", 3), ("c", 4), ("e", 1)]
+    later = [(None, 1), ("a", None), ("a", 1), ("b", 2), ("b", 2), ("c", 4), ("c", 5), ("d", None)]
+    frames = [spark.createDataFrame(rows, "k string, v int") for rows in (earlier, later)]
+    got = {tuple(r) for r in snapshot_diff(*frames, by=["k"]).collect()}
+    assert got == {(None, 1, -1), ("b", 2, 1), ("c", 3, -1), ("c", 5, 1), ("d", None, 1), ("e", 1, -1)}
+    assert snapshot_diff(frames[0], frames[0], by=["k"]).isEmpty()
+
+
 def test_snapshot_diff_query_matches_sql(spark, sf001):
     assert_same(P.snapshot_diff(spark, sf001), duck(sf001, P.SNAPSHOT_DIFF_SQL))
 
