@@ -21,6 +21,7 @@ from curul.operators.graph import connected_components
 from curul.operators.pairs import co_occurrence
 from curul.plans import duckdb_sql as q
 from curul.plans.sessions import ATTENDANCE, VOTE, distinct_marks, label_slugs, per_label_valid, with_roll_call_key
+from curul.session import shared_dir
 from curul.sources.parquet import read_table
 
 # Vote positions and their integer codes for the pair kernel.
@@ -32,10 +33,10 @@ def keyed_marks(marks: DataFrame, kind: str | None, distinct: bool = True) -> Da
     """Marks with roll-call key and member slug, exact repeats once unless the
     caller's aggregates ignore them anyway (``distinct`` false); rows with an
     unreadable key or an empty slug are dropped. The slug is computed once
-    per distinct label and joined back (labels are few, marks many)."""
+    per distinct label and broadcast (labels are few, marks many)."""
     rows = marks if kind is None else marks.filter(F.col("kind") == kind)
     m = with_roll_call_key(distinct_marks(rows) if distinct else rows).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-    return m.join(label_slugs(rows), "congressperson")
+    return m.join(F.broadcast(label_slugs(rows)), "congressperson")
 
 
 def member_positions(marks: DataFrame) -> DataFrame:
@@ -51,8 +52,9 @@ def member_positions(marks: DataFrame) -> DataFrame:
     )
 
 
-def agreement_frame(marks: DataFrame) -> DataFrame:
-    pairs = co_occurrence(member_positions(marks), "slug", "vote", "position")
+def agreement_frame(positions: DataFrame) -> DataFrame:
+    """Shared votes of each pair of members, and how often they agreed, from ``member_positions``."""
+    pairs = co_occurrence(positions, "slug", "vote", "position")
     return pairs.select(
         "member_a", "member_b", "common", "agree",
         (F.col("agree").cast("double") / F.col("common").cast("double")).alias("agreement"),
@@ -61,7 +63,7 @@ def agreement_frame(marks: DataFrame) -> DataFrame:
 
 def vote_agreement_pairs(spark: SparkSession, root: str) -> DataFrame:
     """For each pair of members, shared votes and how often they agreed."""
-    return agreement_frame(read_table(spark, root, "roll_call_mark"))
+    return agreement_frame(member_positions(read_table(spark, root, "roll_call_mark")))
 
 
 def group_vote_counts(marks: DataFrame) -> DataFrame:
@@ -245,8 +247,11 @@ def vote_blocs(spark: SparkSession, root: str) -> DataFrame:
     """Voting blocs: members linked when they agree more often than chance
     explains; a bloc is a connected component of that graph, labelled by its
     smallest slug. Members without such a link are a bloc of one."""
-    marks = read_table(spark, root, "roll_call_mark")
-    return blocs_frame(agreement_frame(marks), member_positions(marks).select(F.col("slug").alias("id")).distinct())
+    shared_dir(spark)
+    positions = member_positions(read_table(spark, root, "roll_call_mark")).checkpoint()
+    # read several times, and tiny next to the votes they are counted from
+    pairs = agreement_frame(positions).checkpoint()
+    return blocs_frame(pairs, positions.select(F.col("slug").alias("id")).distinct().checkpoint())
 
 
 def blocs_frame(pairs: DataFrame, members: DataFrame) -> DataFrame:

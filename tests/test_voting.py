@@ -32,3 +32,13 @@ def test_planted_blocs_are_found(spark):
     assert {(r["congressperson_slug"], r["bloc"], r["size"]) for r in got} == {
         (m, m if m[0] == "z" else f"{m[0]}0", 1 if m[0] == "z" else 6) for m in votes
     }
+
+
+def test_blocs_count_pairs_once(spark, sf001, monkeypatch):
+    taken = []
+    monkeypatch.setattr(V, "blocs_frame", lambda pairs, members: taken.extend([pairs, members]))
+    V.vote_blocs(spark, sf001)
+    assert taken[0].count() and taken[1].count()
+    for frame in taken:
+        plan = frame._jdf.queryExecution().toString()
+        assert "FlatMapGroupsInPandas" not in plan and "roll_call_mark" not in plan
