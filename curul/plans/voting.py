@@ -27,6 +27,7 @@ from curul.sources.parquet import read_table
 # Vote positions and their integer codes for the pair kernel.
 POSITIONS = {"SI": 1, "NO": 2, "ABST": 3}
 ABSENCES = ["AUS", "FA"]
+MARKS_PER_TASK = 250_000
 
 
 def keyed_marks(marks: DataFrame, kind: str | None, distinct: bool = True) -> DataFrame:
@@ -145,9 +146,12 @@ def group_switches(spark: SparkSession, root: str) -> DataFrame:
 
 def absence_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Longest run of consecutive unexcused absences per member."""
-    m = keyed_marks(read_table(spark, root, "roll_call_mark"), ATTENDANCE, distinct=False)
-    missed = F.coalesce(F.col("result").isin(ABSENCES), F.lit(False)).cast("int")
-    calls = m.groupBy("slug", "nd", "nt").agg(F.max(missed).alias("a")).withColumn("chunk", month_label(F.col("nd")))
+    marks = read_table(spark, root, "roll_call_mark")
+    missed = F.coalesce(F.col("result").isin(ABSENCES), F.lit(False)).cast("int").alias("missed")
+    m = keyed_marks(marks, ATTENDANCE, distinct=False).select("slug", month_label(F.col("nd")).alias("chunk"), "nd", "nt", missed)
+    # dealt once, for all that follows within a chunk, to so many tasks that each has few marks to sort
+    tasks = marks.filter(F.col("kind") == ATTENDANCE).count() // MARKS_PER_TASK + 1
+    calls = m.repartition(tasks, "slug", "chunk").groupBy("slug", "chunk", "nd", "nt").agg(F.max("missed").alias("a"))
     # level 1: runs inside each (member, month) chunk; a run's group also holds the attended call before it
     w = Window.partitionBy("slug", "chunk").orderBy("nd", "nt")
     c = calls.withColumn("i", F.row_number().over(w))

@@ -34,6 +34,13 @@ def test_planted_blocs_are_found(spark):
     }
 
 
+def test_streaks_dealt_to_many_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(V, "MARKS_PER_TASK", 500)
+    got = V.absence_streaks(spark, sf001)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert_same(got, duck(sf001, V.ABSENCE_STREAKS_SQL))
+
+
 def test_blocs_count_pairs_once(spark, sf001, monkeypatch):
     taken = []
     monkeypatch.setattr(V, "blocs_frame", lambda pairs, members: taken.extend([pairs, members]))
