@@ -89,30 +89,13 @@ def _tile_counts(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def co_occurrence(
-    df: DataFrame,
-    member: str,
-    basket: str,
-    value: str | None = None,
-    rows_per_tile: int = 200_000,
-    members_per_block: int = 512,
-    cells_per_tile: int = 16_000_000,
-) -> DataFrame:
-    """For each pair member_a < member_b (string order) sharing at least one
-    basket: ``common`` = shared baskets and ``agree`` = shared baskets where
-    both have the same ``value`` (an integer code, 0 meaning none).
-
-    Input rows must be one per (member, basket). Block counts are derived
-    from the row, member and basket counts (one small action) so that a tile
-    holds at most about ``rows_per_tile`` rows and its dense member-by-basket
-    matrices at most about ``cells_per_tile`` cells.
+def _tiles(items: DataFrame, rows_per_tile: int, members_per_block: int, cells_per_tile: int) -> DataFrame:
+    """The rows (member, basket, value) of ``items``, each once for every tile that
+    needs it. Block counts are derived from the row, member and basket counts (one
+    small action) so that a tile holds at most about ``rows_per_tile`` rows and its
+    dense member-by-basket matrices at most about ``cells_per_tile`` cells.
     """
-    items = df.select(
-        F.col(member).alias("member"),
-        F.col(basket).cast("string").alias("basket"),
-        (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("value"),
-    )
-    shared_dir(df.sparkSession)
+    shared_dir(items.sparkSession)
     items = items.checkpoint()  # read twice: to size the tiles and to fill them
     sizes = items.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -137,7 +120,65 @@ def co_occurrence(
         "member", "basket", "value", "__mb", "__cb",
         F.least("__mb", "__other").alias("__bi"), F.greatest("__mb", "__other").alias("__bj"),
     )
+    return spread
+
+
+def co_occurrence(
+    df: DataFrame,
+    member: str,
+    basket: str,
+    value: str | None = None,
+    rows_per_tile: int = 200_000,
+    members_per_block: int = 512,
+    cells_per_tile: int = 16_000_000,
+) -> DataFrame:
+    """For each pair member_a < member_b (string order) sharing at least one
+    basket: ``common`` = shared baskets and ``agree`` = shared baskets where
+    both have the same ``value`` (an integer code, 0 meaning none).
+
+    Input rows must be one per (member, basket). For the sizes see ``_tiles``.
+    """
+    items = df.select(
+        F.col(member).alias("member"),
+        F.col(basket).cast("string").alias("basket"),
+        (F.col(value).cast("long") if value else F.lit(0).cast("long")).alias("value"),
+    )
+    spread = _tiles(items, rows_per_tile, members_per_block, cells_per_tile)
     partial = spread.groupBy("__cb", "__bi", "__bj").applyInPandas(_tile_counts, PAIR_SCHEMA)
     return partial.groupBy("member_a", "member_b").agg(
         F.sum("common").cast("bigint").alias("common"), F.sum("agree").cast("bigint").alias("agree")
     )
+
+
+def _tile_products(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Partial sums of products of one tile, for each pair and each member with itself."""
+    bi, bj = int(pdf["__bi"].iat[0]), int(pdf["__bj"].iat[0])
+    members, first, m_idx = np.unique(pdf["member"].to_numpy(dtype=object), return_index=True, return_inverse=True)
+    _, b_idx = np.unique(pdf["basket"].to_numpy(dtype=object), return_inverse=True)
+    table = np.zeros((len(members), int(b_idx.max()) + 1))
+    table[m_idx, b_idx] = pdf["value"].to_numpy()
+    total = table @ table.T
+    block = pdf["__mb"].to_numpy()[first]
+    in_i, in_j = block == bi, block == bj
+    # each pair is counted by the one tile whose (bi, bj) matches its member blocks
+    own = np.outer(in_i, in_j) | np.outer(in_j, in_i)
+    a, b = np.nonzero(np.triu(own & ((total != 0) | np.eye(len(members), dtype=bool))))
+    return pd.DataFrame({"member_a": members[a], "member_b": members[b], "total": total[a, b]})
+
+
+def product_sums(
+    df: DataFrame,
+    member: str,
+    basket: str,
+    value: str,
+    rows_per_tile: int = 200_000,
+    members_per_block: int = 512,
+    cells_per_tile: int = 16_000_000,
+) -> DataFrame:
+    """``(member_a, member_b, total)``: the products of the two members' values, summed
+    over the baskets they share, for each pair member_a <= member_b. Pairs without a
+    row have a sum of 0. Input rows must be one per (member, basket)."""
+    items = df.select(F.col(member).alias("member"), F.col(basket).cast("string").alias("basket"), F.col(value).cast("double").alias("value"))
+    spread = _tiles(items, rows_per_tile, members_per_block, cells_per_tile)
+    partial = spread.groupBy("__cb", "__bi", "__bj").applyInPandas(_tile_products, "member_a string, member_b string, total double")
+    return partial.groupBy("member_a", "member_b").agg(F.sum("total").alias("total"))

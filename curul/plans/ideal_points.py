@@ -1,10 +1,11 @@
 """Placing members on one scale by their voting record.
 
 The scale is the leading singular vector of the table of positions (members by
-votes, each vote centred on its mean). It is found by block iteration: several
-trial scales at once are carried from members to votes and back, which is two
-joins with pre-aggregated sums, and the best combination of them is taken. Only
-sums over pairs of trial scales, a few thousand numbers, reach Spark's driver.
+votes, each vote centred on its mean). The votes are read once, for the sum of
+products of each pair of members. The rest is block iteration over these pairs,
+whatever the number of votes: several trial scales at once are carried over them,
+and the best combination is taken. Only sums over pairs of trial scales, a few
+thousand numbers, reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from curul.operators.pairs import product_sums
 from curul.plans.sessions import VOTE
 from curul.plans.voting import keyed_marks
 from curul.session import shared_dir
@@ -84,11 +86,12 @@ def leading_scale(cells: DataFrame) -> DataFrame:
     scales, reached = cells.select("member").distinct().select("member", start.alias("v")).checkpoint(), None
     if scales.isEmpty():
         return scales.select("member", F.lit(0.0).alias("score"))
+    half = product_sums(cells, "member", "vote", "x").checkpoint()
+    pairs = half.toDF("member", "other", "total").unionByName(half.filter("member_a < member_b").toDF("other", "member", "total"))
     width = TRIALS
     while True:
-        sums = lambda: F.array(*[F.sum(F.col("x") * F.col("v")[i]) for i in range(width)]).alias("v")
-        votes = cells.join(scales, "member").groupBy("vote").agg(sums())
-        back = cells.join(votes, "vote").groupBy("member").agg(sums())
+        sums = F.array(*[F.sum(F.col("total") * F.col("v")[i]) for i in range(width)]).alias("v")
+        back = pairs.join(scales.withColumnRenamed("member", "other"), "other").groupBy("member").agg(sums)
         both = scales.withColumnRenamed("v", "old").join(back.withColumnRenamed("v", "new"), "member").checkpoint()
         inner = products(both, width)
         # an orthonormal basis of the old scales, and within it the combination that spreads votes most

@@ -1,7 +1,7 @@
 import itertools
 import random
 
-from curul.operators.pairs import co_occurrence
+from curul.operators.pairs import co_occurrence, product_sums
 
 
 def test_tiled_pairs_equal_brute_force_across_many_tiles(spark):
@@ -27,3 +27,18 @@ def test_tiled_pairs_equal_brute_force_across_many_tiles(spark):
             c, g = expected.get((a, b), (0, 0))
             expected[(a, b)] = (c + 1, g + (marks[a] == marks[b]))
     assert got == expected
+
+
+def test_product_sums_equal_a_matrix_product_over_many_tiles(spark):
+    # made-up values
+    rng = random.Random(8)
+    cells = {(f"m{m}", f"v{v}"): rng.choice([-1.5, 0.0, 0.5, 2.0]) for m in range(17) for v in range(40) if rng.random() < 0.4}
+    expected = {}
+    for (a, v), x in cells.items():
+        for (b, w), y in cells.items():
+            if v == w and a <= b:
+                expected[a, b] = expected.get((a, b), 0.0) + x * y
+    df = spark.createDataFrame([(m, v, x) for (m, v), x in cells.items()], "m string, v string, x double")
+    got = {(r[0], r[1]): r[2] for r in product_sums(df, "m", "v", "x", rows_per_tile=30, members_per_block=4).collect()}
+    assert {(m, m) for m, _ in cells} <= set(got) <= set(expected)
+    assert all(abs(got.get(pair, 0.0) - total) < 1e-9 for pair, total in expected.items())
