@@ -36,7 +36,8 @@ CURRENT_COLUMNS = [field.split()[0] for field in CURRENT_SCHEMA.split(", ")]
 def keyed(marks: DataFrame) -> DataFrame:
     """Marks with their merge key; unreadable keys and empty slugs dropped."""
     m = with_roll_call_key(marks).filter(F.col("nd").isNotNull() & F.col("nt").isNotNull())
-    m = m.join(label_slugs(m).withColumnRenamed("slug", "congressperson_slug"), "congressperson")
+    # labels are few, marks many
+    m = m.join(F.broadcast(label_slugs(marks).withColumnRenamed("slug", "congressperson_slug")), "congressperson")
     return m.select(
         F.col("nd").alias("date"), F.col("nt").alias("time"), "congressperson_slug", "kind",
         "parliamentary_group", "result", "ingested_at",

@@ -79,3 +79,8 @@ def test_bill_status_stream_goes_on_after_a_restart(spark, sf0001):
         _stage(tracking, src, 4, first, last)
         start_bill_status(spark, src, bill, ck, table="s", warehouse=wh, files_per_batch=2).awaitTermination()
     assert_same(current_status(spark, bill, "s", wh), current_status_frame(bill, tracking).toPandas())
+
+
+def test_labels_are_broadcast_to_the_marks(spark, sf001):
+    marks = spark.read.parquet(f"{sf001}/roll_call_mark.parquet")
+    assert "strategy=broadcast" in keyed(marks)._jdf.queryExecution().toString()
