@@ -59,7 +59,8 @@ def latest_order() -> Column:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The first row of each key in ``latest_order``."""
-    best = rows.groupBy(*KEY).agg(F.min(latest_order()).alias("b"))
+    # hardly any rows share a key: dealt first, they are sorted once and not also before the shuffle
+    best = rows.repartition(*KEY).groupBy(*KEY).agg(F.min(latest_order()).alias("b"))
     return best.select(*KEY, "b.kind", "b.parliamentary_group", "b.result", "b.ingested_at")
 
 

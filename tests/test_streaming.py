@@ -84,3 +84,8 @@ def test_bill_status_stream_goes_on_after_a_restart(spark, sf0001):
 def test_labels_are_broadcast_to_the_marks(spark, sf001):
     marks = spark.read.parquet(f"{sf001}/roll_call_mark.parquet")
     assert "strategy=broadcast" in keyed(marks)._jdf.queryExecution().toString()
+
+
+def test_marks_are_dealt_by_key_before_they_are_sorted(spark, sf001):
+    marks = spark.read.parquet(f"{sf001}/roll_call_mark.parquet")
+    assert "REPARTITION_BY_COL" in latest_per_key(keyed(marks))._jdf.queryExecution().toString()
