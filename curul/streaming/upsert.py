@@ -21,7 +21,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.parse import month_label
+from curul.functions.parse import month_label, parse_date
 from curul.plans.sessions import label_slugs, with_roll_call_key
 from curul.sinks.parts import read_parts, replace_parts
 from curul.sinks.tables import publish_table, read_latest, table_root
@@ -95,7 +95,8 @@ def merge_batch(
         batch = batch.filter(F.col("ingested_at") >= F.lit(since))
     newest = batch.agg(F.max("ingested_at")).first()[0]
     rows = keyed(batch)
-    months = [r["mes"] for r in rows.select(month_label(F.col("date")).alias("mes")).distinct().collect()]
+    dates = batch.select("date").distinct().select(month_label(parse_date(F.col("date"))).alias("mes"))
+    months = [r["mes"] for r in dates.dropna().distinct().collect()]
     current = read_parts(spark, target, months)
     if current is not None:
         rows = rows.unionByName(current.select(*CURRENT_COLUMNS))
