@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from curul.operators import keys
 from curul.operators.keys import minimal_keys
 
 
@@ -30,3 +31,12 @@ def test_keys_equal_a_count_of_all_sets(spark):
         total, found = minimal_keys(spark.createDataFrame(rows, "d long, a long, c string, b long"))
         assert total == len(set(rows))
         assert len(found) == len(set(found)) and set(found) == (all_sets(rows, names, 0.01) if rows else set())
+
+
+def test_larger_sets_are_counted_on_the_rows_that_agree_in_a_part(spark, monkeypatch):
+    counted, count = {}, keys._violations
+    monkeypatch.setattr(keys, "_violations", lambda frames: counted.update({s: df.count() for s, df in frames.items()}) or count(frames))
+    rows = [(max(i, 4), i % 7, i % 5) for i in range(1000)]
+    total, found = minimal_keys(spark.createDataFrame(rows, "a int, b int, c int"))
+    assert total == 1000 and set(found) == {(("a",), 5), (("a", "b"), 0), (("a", "c"), 0)}
+    assert counted == {("a",): 1000, ("a", "b"): 5, ("a", "c"): 5}
