@@ -9,6 +9,7 @@ from curul.functions.parse import parse_date
 from curul.functions.text import all_digits, person_slug
 from curul.operators.graph import connected_components
 from curul.operators.similarity import nearest_texts
+from curul.session import shared_dir
 from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_table
 
@@ -30,11 +31,14 @@ def corrected_names(labels: DataFrame, known: DataFrame) -> DataFrame:
     ``ambiguous_names``, a row for each name they may mean, to be settled by hand.
     A label without a name near enough has neither name nor distance.
     """
+    shared_dir(labels.sparkSession)
+    # slugs are dear and read several times
+    labels, known = labels.select(F.col(labels.columns[0]).alias("label")).distinct().checkpoint(), known.checkpoint()
     matches = nearest_texts(labels, known)
     found = matches.groupBy("label", "distance").agg(F.count(F.lit(1)).alias("known_names"), F.min("name").alias("name"))
     several = found.filter("known_names > 1").select("label")
     publish_table(matches.join(several, "label", "left_semi"), "ambiguous_names")
-    every = labels.select(F.col(labels.columns[0]).alias("label")).distinct().join(found, "label", "left")
+    every = labels.join(found, "label", "left")
     count = F.coalesce("known_names", F.lit(0)).cast("long")
     return every.select("label", F.when(count == 1, F.col("name")).alias("name"), "distance", count.alias("known_names"))
 
