@@ -29,6 +29,7 @@ from curul.plans.quality import quality_report
 from curul.plans.workbook import group_results_frame, with_group_id, with_plenary_legislature, with_reference_ids
 from curul.session import warehouse_dir
 from curul.sinks.snapshots import StagedGroup, stage_group
+from curul.sinks.tables import publish_table
 from curul.sources.parquet import read_tables
 from curul.sources.sheets import load_workbook
 
@@ -174,6 +175,9 @@ def build_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables of the session group. The marks, by far the largest input, are
+    linked once and written to the working table session_mark, from which all
+    tables of marks and of their counts are then made."""
     rc, marks = data["roll_call"], data["roll_call_mark"]
     hub = P.hub_frame(data["candidate"], data["elected"])
     headers = S.headers_frame(rc)
@@ -182,12 +186,16 @@ def session_tables(data: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     plenary = with_plenary_legislature(S.plenary_frame(rc), data["legislature"])
     plenary = plenary.withColumn("id", stable_uuid("plenary_session", F.col("date")))
     headers = relate_by_keys(headers, plenary, "plenary_session", ["date"])
-    linked = S.linked_marks_frame(marks, rc)
+    raw = F.struct("date", "time", "parliamentary_group").alias("raw")
+    linked = S.linked_marks_frame(S.flag_repeats(marks), rc, keep=[raw, "repeated"])
     members = resolve_labels(marks.select("congressperson"), hub)
     members = members.select("congressperson", F.col("hoja_vida_id").alias("congressperson_id"), F.col("method").alias("congressperson_match"))
-    linked = linked.join(members, "congressperson", "left")
+    linked = linked.join(F.broadcast(members), "congressperson", "left")
     linked = linked.withColumn("parliamentary_group", fix_group_code(F.col("parliamentary_group")))
     linked = with_group_id(relate_by_keys(linked, ids, "roll_call", ["date", "time"]), data["parliamentary_group"], F.col("parliamentary_group"))
+    linked = publish_table(linked, "session_mark")
+    marks = linked.select("raw.*", "kind", "congressperson", "result", "ingested_at", "repeated")
+    linked = linked.drop("raw", "repeated")
     results = relate_by_keys(group_results_frame(marks, data["parliamentary_group"]), ids, "roll_call", ["date", "time"])
     shares = relate_by_keys(S.group_shares_frame(marks), ids, "roll_call", ["date", "time"])
     means = S.mean_of_shares(shares, "parliamentary_group", ["present", "absent", "license", "other"], "total")

@@ -15,7 +15,9 @@ by member moves only partial counts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.parse import fix_group_code, normalise_time, parse_date
@@ -70,12 +72,24 @@ def with_roll_call_key(df: DataFrame) -> DataFrame:
     return df.withColumn("nd", parse_date(F.col("date"))).withColumn("nt", normalise_time(F.col("time")))
 
 
+def flag_repeats(marks: DataFrame) -> DataFrame:
+    """Marks with their roll-call key and ``repeated``, which is false for one of
+    several equal rows. The marks of a roll call come together in one sorted
+    partition, so joining them by that key moves and sorts them no more."""
+    # rows compress better with the columns first that neighbours share
+    shared = ["nd", "nt", "date", "time", "kind", "ingested_at", "result", "parliamentary_group"]
+    keyed = with_roll_call_key(marks).select(*shared, "congressperson").repartition("nd", "nt")
+    equal = Window.partitionBy("nd", "nt", *MARK_COLUMNS).orderBy("nd")
+    return keyed.withColumn("repeated", F.row_number().over(equal) > 1)
+
+
 def distinct_marks(marks: DataFrame, kind: str | None = None) -> DataFrame:
-    """Marks of one kind (or all), exact repeats once."""
-    m = marks.select(*MARK_COLUMNS)
-    if kind is not None:
-        m = m.filter(F.col("kind") == kind)
-    return m.distinct()
+    """Marks of one kind (or all), exact repeats once. Marks that say which of
+    them are ``repeated`` need not be compared again."""
+    m = marks if kind is None else marks.filter(F.col("kind") == kind)
+    if "repeated" in marks.columns:
+        return m.filter(~F.col("repeated")).select(*MARK_COLUMNS)
+    return m.select(*MARK_COLUMNS).distinct()
 
 
 def _sort_key(cols: list[str], types: dict[str, str]) -> Column:
@@ -141,9 +155,10 @@ def roll_call_ids(spark: SparkSession, root: str) -> DataFrame:
     return ids
 
 
-def linked_marks_frame(marks: DataFrame, roll_call: DataFrame) -> DataFrame:
+def linked_marks_frame(marks: DataFrame, roll_call: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Every mark (repeats kept) with its normalised key and whether a header
-    exists for it. The header side is reduced to distinct keys first."""
+    exists for it. The header side is reduced to distinct keys first. Marks may
+    come with their key, see ``flag_repeats``; ``keep`` adds columns of theirs."""
     keys = (
         with_roll_call_key(roll_call.select("date", "time"))
         .select(F.col("nd").alias("hd"), F.col("nt").alias("ht"))
@@ -151,13 +166,14 @@ def linked_marks_frame(marks: DataFrame, roll_call: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("header_found", F.lit(True))
     )
-    m = with_roll_call_key(marks)
+    m = marks if {"nd", "nt"} <= set(marks.columns) else with_roll_call_key(marks)
     joined = m.join(keys, (F.col("nd") == F.col("hd")) & (F.col("nt") == F.col("ht")), "left")
     return joined.select(
         F.col("nd").alias("date"),
         F.col("nt").alias("time"),
         "kind", "congressperson", "parliamentary_group", "result", "ingested_at",
         F.coalesce(F.col("header_found"), F.lit(False)).alias("header_found"),
+        *keep,
     )
 
 

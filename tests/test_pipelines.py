@@ -1,5 +1,6 @@
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from curul.operators.checks import CheckFailed, check_unique
 from curul.plans import loading
 from curul.plans import pipelines as PL
 from curul.plans import profiles as P
+from curul.plans.sessions import MARK_COLUMNS
 from curul.sinks.snapshots import latest_manifest, read_snapshot
 from curul.sinks.tables import publish_table, read_latest
 
@@ -103,6 +105,22 @@ def test_session_build_refuses_unresolved_members(spark, clean):
     assert [r["violations"] for r in PL.session_checks(tables).collect() if r["violations"]] == [1]
 
 
+def test_session_build_moves_the_marks_once(spark, sf0001):
+    data = _data(spark, sf0001, PL.SESSION_SOURCES)
+    call = data["roll_call"].filter("kind = 'VOTACION'").first()
+    at, later = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    # marks made up for the test; the second repeats the first, the third was only scraped again
+    rows = [(call["date"], call["time"], "VOTACION", "Uno Dos, Ana", "FP", *rest) for rest in [("SI", at), ("SI", at), ("SI", later), (None, at)]]
+    rows += [("no date", "no time", "VOTACION", "Uno Dos, Ana", None, "NO", at)] * 2
+    marks = spark.createDataFrame(rows, ", ".join(f"{c} {'timestamp' if c == 'ingested_at' else 'string'}" for c in MARK_COLUMNS))
+    tables = PL.session_tables(dict(data, roll_call_mark=marks))
+    linked = tables["voting_congressperson"]
+    assert sorted((r["header_found"], r["roll_call_id"] is not None) for r in linked.collect()) == [(False, False)] * 2 + [(True, True)] * 4
+    assert [(r["yes"], r["total"]) for r in tables["voting_parliamentary_group"].collect()] == [(2, 3)]
+    for name in ("attendance_congressperson", "voting_congressperson"):
+        assert "Exchange" not in tables[name]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bill_build_refuses_group_codes_that_no_mark_knows(spark, sf0001):
     data = _data(spark, sf0001, PL.BILL_SOURCES)
     code = data["bill"].filter("parliamentary_group NOT LIKE 'A%' AND parliamentary_group NOT LIKE 'CD%'").first()["parliamentary_group"]
